@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.operators import quality, sketches
 from feedlens.operators.cleaning import clean_geo, clean_pin, clean_user
 from feedlens.plans import reports
 from feedlens.session import use_utc
@@ -147,3 +148,65 @@ def run_poster_user_match_counts(spark: SparkSession, tables_dir: str) -> DataFr
 def run_top_category_by_country_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_category_by_country_dedup(cleaned_pin(spark, tables_dir),
                                                  cleaned_geo(spark, tables_dir))
+
+
+def raw_feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three landed feeds as stored, uncleaned."""
+    use_utc(spark)
+    return (read_table(spark, tables_dir, "pin_feed"), read_table(spark, tables_dir, "geo_feed"),
+            read_table(spark, tables_dir, "user_feed"))
+
+
+def run_missing_companion_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.missing_companion_messages(*raw_feeds(spark, tables_dir))
+
+
+def run_feed_source_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.feed_source_drift(read_table(spark, tables_dir, "pin_feed"),
+                                     read_table(spark, tables_dir, "pin_source"))
+
+
+def run_follower_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.follower_parse_failures(read_table(spark, tables_dir, "pin_feed"))
+
+
+def run_timestamp_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.timestamp_parse_failures(read_table(spark, tables_dir, "geo_feed"),
+                                            read_table(spark, tables_dir, "user_feed"))
+
+
+def run_invalid_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invalid_coordinates(read_table(spark, tables_dir, "geo_feed"))
+
+
+def run_feed_column_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.feed_column_quality(*raw_feeds(spark, tables_dir))
+
+
+def run_duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_deliveries(*raw_feeds(spark, tables_dir))
+
+
+def run_approx_distinct_posters_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_posters_by_country(cleaned_pin(spark, tables_dir),
+                                                       cleaned_geo(spark, tables_dir))
+
+
+def run_approx_follower_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_follower_quantiles_by_category(cleaned_pin(spark, tables_dir))
+
+
+def run_heavy_hitter_posters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_posters(cleaned_pin(spark, tables_dir))
+
+
+def run_median_followers_by_age_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_median_followers_by_age(spark, tables_dir)
+
+
+def run_median_followers_by_join_year_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_median_followers_by_join_year(spark, tables_dir)
+
+
+def run_median_followers_by_age_and_year_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_median_followers_by_age_and_year(spark, tables_dir)
