@@ -13,6 +13,7 @@ from feedlens.operators import quality, sketches
 from feedlens.operators.cleaning import clean_geo, clean_pin, clean_user
 from feedlens.plans import reports
 from feedlens.session import use_utc
+from feedlens.streaming import monitors
 from feedlens.sources.tables import read_table
 
 
@@ -210,3 +211,7 @@ def run_median_followers_by_join_year_exact(spark: SparkSession, tables_dir: str
 
 def run_median_followers_by_age_and_year_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_median_followers_by_age_and_year(spark, tables_dir)
+
+
+def run_stream_repeat_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitors.repeat_payloads(read_table(spark, tables_dir, "stream_records"))
