@@ -8,8 +8,9 @@ cleans what it needs and returns the report as a DataFrame, unexecuted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlens.operators import quality, sketches
+from feedlens.operators import classify, quality, sketches
 from feedlens.operators.cleaning import clean_geo, clean_pin, clean_user
 from feedlens.plans import reports
 from feedlens.session import use_utc
@@ -215,3 +216,14 @@ def run_median_followers_by_age_and_year_exact(spark: SparkSession, tables_dir:
 
 def run_stream_repeat_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitors.repeat_payloads(read_table(spark, tables_dir, "stream_records"))
+
+
+def run_impute_missing_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classify.impute_missing_category(cleaned_pin(spark, tables_dir))
+
+
+def run_category_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the category model: posts whose key is a multiple
+    of 5 are kept out of training and scored."""
+    pins = cleaned_pin(spark, tables_dir)
+    return classify.holdout_accuracy(pins, (F.col("ind") % 5) == 0)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.session import new_work_dir, use_utc
+from feedlens.session import checkpoint_root, new_work_dir, use_utc
 from feedlens.sources import publish, sampling
 from feedlens.sources.tables import read_table
 
@@ -61,6 +61,7 @@ def drawn_messages(sources: dict[str, DataFrame], app: str, kind: str,
 def _send(spark: SparkSession, messages: DataFrame, sender) -> DataFrame:
     """Materialise the messages once (cutting lineage, so a lost executor does
     not redraw them), send them, and return what was sent."""
+    checkpoint_root(spark)
     sent = messages.checkpoint()
     publish.publish(sent, sender)
     return sent

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.session import checkpoint_root
+
 # Offsets a producer draws: 0 to 11000 inclusive, under seed 100.
 DEFAULT_SEED = 100
 DEFAULT_OFFSETS = 11001
@@ -33,6 +35,7 @@ _LOW_33_BITS = (1 << 33) - 1
 def key_positions(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """``key`` and ``position``: zero-based rank of each row in ascending key order."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = (df.select(key).repartitionByRange(n, key).sortWithinPartitions(key)
               .withColumn("_id", F.monotonically_increasing_id()))
