@@ -48,32 +48,36 @@ def weighted_lower_quantile(df: DataFrame, group: Sequence[str], value: str,
     group has none).  ``weight`` names a bigint count per row (None: 1 each)."""
     group = list(group)
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
-    base = df.groupBy(*group, F.col(value).alias("_v")).agg(F.sum(w).alias("_w"))
-    groups = base.select(*group).distinct()
-    known = base.where(F.col("_v").isNotNull())
+    base = (df.groupBy(*group, F.col(value).alias("_v")).agg(F.sum(w).alias("_w"))
+              .withColumn("_b", F.shiftright(F.col("_v"), _BITS)))
+    by_group = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
 
+    # Level 1: weight per 16-bit bucket; NULL values form a NULL bucket that
+    # keeps all-NULL groups in the result but adds no weight.
+    buckets = base.groupBy(*group, "_b").agg(F.sum("_w").alias("_bw"))
+    known_w = F.when(F.col("_b").isNotNull(), F.col("_bw")).otherwise(F.lit(0).cast("bigint"))
     q_dec = F.lit(Decimal(str(q))).cast("decimal(12,6)")
-    totals = (known.groupBy(*group).agg(F.sum("_w").alias("_total"))
-                   .withColumn("_target", F.greatest(
-                       F.lit(1).cast("bigint"), F.ceil(F.col("_total") * q_dec).cast("bigint"))))
-
-    # Level 1: which 16-bit bucket holds the target rank.
-    by_group = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
-    buckets = (known.groupBy(*group, F.shiftright(F.col("_v"), _BITS).alias("_b"))
-                    .agg(F.sum("_w").alias("_bw")))
-    running = buckets.withColumn(
-        "_cum", F.sum("_bw").over(by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)))
-    chosen = (_join_groups(running, totals, group)
-              .where((F.col("_cum") >= F.col("_target"))
-                     & (F.col("_cum") - F.col("_bw") < F.col("_target")))
-              .select(*group, "_b", (F.col("_target") - (F.col("_cum") - F.col("_bw"))).alias("_need")))
+    ranked = (buckets
+              .withColumn("_total", F.sum(known_w).over(by_group))
+              .withColumn("_cum", F.sum(known_w).over(
+                  by_group.orderBy(F.col("_b").asc_nulls_first())
+                          .rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_target", F.greatest(F.lit(1).cast("bigint"),
+                                                F.ceil(F.col("_total") * q_dec).cast("bigint"))))
+    holds_target = (F.col("_b").isNotNull() & (F.col("_cum") >= F.col("_target"))
+                    & (F.col("_cum") - F.col("_bw") < F.col("_target")))
+    all_null = F.col("_b").isNull() & (F.col("_total") == 0)
+    chosen = (ranked.where(holds_target | all_null)
+                    .select(*group, "_b",
+                            (F.col("_target") - (F.col("_cum") - F.col("_bw"))).alias("_need")))
 
-    # Level 2: the value inside that bucket.
-    inside = known.withColumn("_b", F.shiftright(F.col("_v"), _BITS))
-    inside = _join_groups(inside, chosen, group + ["_b"])
-    ranked = inside.withColumn(
-        "_cum", F.sum("_w").over(by_group.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)))
-    picked = (ranked.where((F.col("_cum") >= F.col("_need"))
-                           & (F.col("_cum") - F.col("_w") < F.col("_need")))
-                    .select(*group, F.col("_v").alias(out)))
-    return _join_groups(groups, picked, group, "left")
+    # Level 2: the value inside the chosen bucket (none for all-NULL groups).
+    inside = _join_groups(chosen, base.where(F.col("_v").isNotNull()).drop("_b")
+                          .withColumn("_b", F.shiftright(F.col("_v"), _BITS)),
+                          group + ["_b"], "left")
+    running = inside.withColumn("_cum", F.sum("_w").over(
+        by_group.orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)))
+    picked = running.where(F.col("_v").isNull()
+                           | ((F.col("_cum") >= F.col("_need"))
+                              & (F.col("_cum") - F.col("_w") < F.col("_need"))))
+    return picked.select(*group, F.col("_v").alias(out))

@@ -9,9 +9,12 @@ starts at a Parquet scan with column pruning and filter pushdown.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from feedlens.operators.cleaning import clean_geo, clean_pin, clean_user
 from feedlens.plans import reports
@@ -48,18 +51,33 @@ def store_cleaned_feeds(pin_raw: DataFrame, geo_raw: DataFrame, user_raw: DataFr
     return stored
 
 
+def _store_counted(df: DataFrame, path: str, table_name: str | None) -> int:
+    """Write a table and return its row count, observed during the write."""
+    seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, table_name=table_name)
+    return int(seen.get.get("rows", 0))
+
+
 def all_reports(pin_raw: DataFrame, geo_raw: DataFrame, user_raw: DataFrame,
-                output_root: str, register: bool = False) -> DataFrame:
+                output_root: str, register: bool = False, parallel: int = 4) -> DataFrame:
     """Run the ten reports over one set of cleaned feeds; store each as a table
-    named after it (``output_root/<report>``) and return ``report, rows``."""
+    named after it (``output_root/<report>``) and return ``report, rows``.
+
+    The reports are independent Spark jobs over the stored cleaned feeds, so
+    up to ``parallel`` of them are submitted at once and share the cluster.
+    """
     spark = pin_raw.sparkSession
     use_utc(spark)
     feeds = store_cleaned_feeds(pin_raw, geo_raw, user_raw, output_root)
-    counts = []
-    for name, build, inputs in REPORTS:
-        path = write_table(build(*[feeds[i] for i in inputs]), f"{output_root.rstrip('/')}/{name}",
-                           table_name=name if register else None)
-        counts.append((name, spark.read.parquet(path).count()))
+
+    def run(report):
+        name, build, inputs = report
+        rows = _store_counted(build(*[feeds[i] for i in inputs]),
+                              f"{output_root.rstrip('/')}/{name}", name if register else None)
+        return name, rows
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(run, REPORTS))
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
