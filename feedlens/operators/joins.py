@@ -81,3 +81,31 @@ def distinct_join(left: DataFrame, right: DataFrame, key: str,
     ld = left.where(F.col(key).isNotNull()).select(key, *left_values).distinct()
     rd = right.where(F.col(key).isNotNull()).select(key, *right_values).distinct()
     return ld.join(rd, key)
+
+
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a canonical JSON encoding of the whole row (NULL kept apart
+    from '' and every column named), standing in for the row when counting
+    distinct rows: the shuffle then carries 32 bytes instead of the row."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]),
+                            {"ignoreNullFields": "false"}), 256)
+
+
+def distinct_row_counts(df: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Per (key, values): the number of distinct whole rows carrying them
+    (rows equal in every column, NULL equal to NULL, count once)."""
+    versions = (df.where(F.col(key).isNotNull())
+                  .select(key, *values, row_digest(df).alias("_digest"))
+                  .distinct())
+    return versions.groupBy(key, *values).agg(F.count(F.lit(1)).alias(ROWS))
+
+
+def distinct_joined_counts(left: DataFrame, right: DataFrame, key: str,
+                           left_values: Sequence[str], right_values: Sequence[str],
+                           count_name: str = "rows") -> DataFrame:
+    """``joined_counts`` after dropping exact repeated rows from each side."""
+    lc = distinct_row_counts(left, key, left_values).withColumnRenamed(ROWS, "_l")
+    rc = distinct_row_counts(right, key, right_values).withColumnRenamed(ROWS, "_r")
+    return (lc.join(rc, key)
+              .groupBy(*left_values, *right_values)
+              .agg(F.sum(F.col("_l") * F.col("_r")).alias(count_name)))

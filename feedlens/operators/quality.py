@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import (is_sentinel, parse_feed_time, parse_followers_literal,
                                 parse_followers_scaled)
+from feedlens.operators.joins import row_digest
 from feedlens.schemas import CORRUPT_COLUMN, PIN_COLUMNS
 
 # Text columns profiled per feed, in report order.
@@ -129,7 +130,8 @@ def feed_column_quality(pin_raw: DataFrame, geo_raw: DataFrame, user_raw: DataFr
 
 def _duplicates(raw: DataFrame, feed: str, key: str) -> DataFrame:
     rows = raw.where(F.col(key).isNotNull())
-    versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = (rows.select(key, row_digest(raw).alias("_digest"))
+                    .groupBy(key, "_digest").agg(F.count(F.lit(1)).alias("_copies")))
     per_key = versions.groupBy(F.col(key).alias("post_key")).agg(
         F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
     return per_key.where(F.col("copies") > 1).select(
@@ -139,8 +141,10 @@ def _duplicates(raw: DataFrame, feed: str, key: str) -> DataFrame:
 def duplicate_deliveries(pin_raw: DataFrame, geo_raw: DataFrame, user_raw: DataFrame) -> DataFrame:
     """Keys delivered more than once per feed: copies and distinct versions.
 
-    Rows are first counted per distinct full row, then per key, so a key sent
-    very often reaches the second shuffle as one row per version.
+    Rows are first counted per key and digest of the whole row (SHA-256 of a
+    canonical encoding, so the shuffle carries 32 bytes instead of the row),
+    then per key, so a key sent very often reaches the second shuffle as one
+    row per version.
     """
     return (_duplicates(pin_raw, "pin", "index").unionByName(_duplicates(geo_raw, "geo", "ind"))
                                                  .unionByName(_duplicates(user_raw, "user", "ind")))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import (age_band_catch_all, age_band_strict, in_year_range,
                                 split_tags, utc_year)
-from feedlens.operators.joins import distinct_join, joined_counts, weighted_pairs
+from feedlens.operators.joins import (distinct_join, distinct_joined_counts, joined_counts,
+                                      weighted_pairs)
 from feedlens.operators.quantiles import weighted_lower_quantile
 from feedlens.operators.ranking import top_one, top_with_ties
 
@@ -211,8 +212,13 @@ def poster_user_match_counts(pin: DataFrame, user: DataFrame) -> DataFrame:
 
 def top_category_by_country_dedup(pin: DataFrame, geo: DataFrame) -> DataFrame:
     """``top_category_by_country`` after dropping exact repeated rows from each
-    cleaned feed (NULL equal to NULL); differing copies of a key still count."""
-    return top_category_by_country(pin.dropDuplicates(), geo.dropDuplicates())
+    cleaned feed (NULL equal to NULL); differing copies of a key still count.
+
+    Repeats are recognised by a digest of the whole row, so only key, value
+    and digest are shuffled."""
+    counts = distinct_joined_counts(pin, geo, "ind", ["category"], ["country"], "category_count")
+    return top_with_ties(counts.select("country", "category", "category_count"), ["country"],
+                         [F.col("category_count").desc()])
 
 
 def enrich_posts_with_location(pin: DataFrame, geo: DataFrame) -> DataFrame:

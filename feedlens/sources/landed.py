@@ -141,3 +141,17 @@ def clean_landed_feeds(spark: SparkSession, landing_root: str, output_root: str)
                         int(written)))
     return spark.createDataFrame(
         results, "feed string, lines_read bigint, malformed_lines bigint, rows_written bigint")
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                    keep_corrupt: bool = True) -> DataFrame:
+    """Any JSON-lines files by path or glob.  With ``schema`` there is no
+    inference pass; without it Spark samples the files to infer one (whole
+    numbers become bigint, times stay text).  Malformed lines are kept with
+    their text in ``_corrupt_record`` when ``keep_corrupt``."""
+    reader = spark.read.option("mode", "PERMISSIVE")
+    if keep_corrupt:
+        reader = reader.option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+    if schema is not None:
+        reader = reader.schema(with_corrupt_column(schema) if keep_corrupt else schema)
+    return reader.json(path)

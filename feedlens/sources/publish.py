@@ -110,14 +110,17 @@ class HttpSender:
                     raise IOError(f"delivery failed with status {reply.status}")
 
 
-def publish(messages: DataFrame, sender, spread_by: str | None = "post_key",
+def publish(messages: DataFrame, sender, spread_by: str | None = None,
             partitions: int | None = None) -> None:
     """Send every message row through ``sender`` (called with lists of row
-    dicts of at most ``BATCH_SIZE``).  ``spread_by`` hash-partitions the rows
-    first, so records with different keys go out from different tasks."""
-    if spread_by:
-        messages = (messages.repartition(partitions, spread_by) if partitions
-                    else messages.repartition(spread_by))
+    dicts of at most ``BATCH_SIZE``) from the tasks that hold them.  Stream
+    records carry the post key as partition key, which spreads them over
+    shards; ``spread_by`` optionally hash-partitions the rows first (one
+    shuffle) when the input partitions are uneven."""
+    if spread_by or partitions:
+        cols = [spread_by] if spread_by else []
+        messages = (messages.repartition(partitions, *cols) if partitions
+                    else messages.repartition(*cols))
 
     def send_partition(rows: Iterable) -> None:
         batch: list[dict] = []

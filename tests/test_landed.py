@@ -95,3 +95,12 @@ def test_incremental_load_takes_each_file_once(spark):
     load_landed_files(spark, root, "pin", table, checkpoint)
     rows = spark.read.parquet(table).collect()
     assert sorted((r.ind or 0) for r in rows) == [0, 1, 1, 2]
+
+
+def test_generic_json_lines_reader(spark):
+    root = _landing()
+    pattern = f"{root}/topics/*.pin/partition=*/*.json"
+    declared = landed.read_json_lines(spark, pattern, landed.FEEDS["pin"]["landed"])
+    assert "_corrupt_record" in declared.columns and declared.count() >= 8
+    inferred = landed.read_json_lines(spark, pattern)
+    assert dict(inferred.dtypes)["index"] == "bigint"
