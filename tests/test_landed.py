@@ -102,5 +102,8 @@ def test_generic_json_lines_reader(spark):
     pattern = f"{root}/topics/*.pin/partition=*/*.json"
     declared = landed.read_json_lines(spark, pattern, landed.FEEDS["pin"]["landed"])
     assert "_corrupt_record" in declared.columns and declared.count() >= 8
+    # One line carries the key as text, so inference widens the key to string.
     inferred = landed.read_json_lines(spark, pattern)
-    assert dict(inferred.dtypes)["index"] == "bigint"
+    assert dict(inferred.dtypes)["index"] == "string" and "_corrupt_record" in inferred.columns
+    good_only = landed.read_json_lines(spark, f"{root}/topics/*.geo/partition=*/*.json")
+    assert dict(good_only.dtypes)["ind"] == "bigint"
