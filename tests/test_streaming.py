@@ -140,3 +140,56 @@ def test_monitors(spark):
     assert counts == {"art": 4, "x": 1, None: 1}
     repeats = monitors.repeat_payloads(spark.read.parquet(folder)).collect()
     assert len(repeats) == 1 and repeats[0].copies == 3 and repeats[0].distinct_sequences == 1
+
+
+def _brute_force_decode(data: bytes, feed: str):
+    """Reference decoding written directly from the rules, in plain Python."""
+    import re
+    schema = ingest.FEEDS[feed]["stream"]
+    text = bytes(data).decode("utf-8", errors="replace")
+    stripped = text[1:] if text.startswith("﻿") else text
+    try:
+        obj = json.loads(stripped, parse_int=lambda s: ("int", s), parse_float=lambda s: ("float", s),
+                         parse_constant=lambda s: ("const", s))
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict) or not re.fullmatch(r"\s*\{[\s\S]*\}\s*", stripped):
+        return tuple(None for _ in schema.fields)
+    out = []
+    for f in schema.fields:
+        v = obj.get(f.name)
+        kind = f.dataType.simpleString()
+        if v is None:
+            out.append(None)
+        elif kind in ("bigint", "int"):
+            bits = 63 if kind == "bigint" else 31
+            ok = isinstance(v, tuple) and v[0] == "int" and -2**bits <= int(v[1]) < 2**bits
+            out.append(int(v[1]) if ok else None)
+        elif kind == "double":
+            out.append(float(v[1]) if isinstance(v, tuple) and v[0] in ("int", "float") else None)
+        elif kind == "timestamp":
+            ok = isinstance(v, str) and re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?", v)
+            try:
+                out.append(dt.datetime.fromisoformat(v) if ok else None)
+            except ValueError:
+                out.append(None)
+        elif isinstance(v, tuple):
+            out.append(v[1])
+        elif isinstance(v, bool):
+            out.append("true" if v else "false")
+        elif isinstance(v, str):
+            out.append(v)
+        else:
+            out.append(json.dumps(v, separators=(",", ":"), ensure_ascii=False))
+    return tuple(out)
+
+
+@pytest.mark.parametrize("feed", ingest.FEED_NAMES)
+def test_decoding_matches_brute_force_on_stored_records(spark, data_root, feed):
+    records = spark.read.parquet(f"{data_root}/sf0.1/stream_records.parquet")
+    mine = records.where(records.stream_name.endswith(f"-{feed}"))
+    got = sorted((tuple(r) for r in ingest.decode_payloads(mine, feed).collect()), key=repr)
+    want = sorted((_brute_force_decode(r.data, feed) for r in mine.select("data").collect()), key=repr)
+    assert len(got) == len(want)
+    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not mismatches, mismatches[:3]
