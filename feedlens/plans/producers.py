@@ -9,7 +9,6 @@ sent together.  Messages go out through a caller-given sender, at least once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlens.session import checkpoint_root, new_work_dir, use_utc
 from feedlens.sources import publish, sampling

@@ -25,9 +25,18 @@ from feedlens.streaming.sinks import append_to_table
 RECORD_KEY = ["stream_name", "shard_id", "sequence_number"]
 
 
-def dedup_records(records: DataFrame) -> DataFrame:
-    """One row per distinct (stream, shard, sequence number)."""
-    return records.dropDuplicates(RECORD_KEY)
+def dedup_records(records: DataFrame, within: str | None = None) -> DataFrame:
+    """One row per distinct (stream, shard, sequence number).
+
+    By default every key seen is remembered, so a copy is dropped however late
+    it is read.  ``within`` (for example "6 hours") bounds the state instead:
+    copies are only recognised while their arrival time is within that delay
+    of the latest arrival seen, and older state is purged.
+    """
+    if within is None:
+        return records.dropDuplicates(RECORD_KEY)
+    return (records.withWatermark("approximate_arrival_timestamp", within)
+                   .dropDuplicatesWithinWatermark(RECORD_KEY))
 
 
 def arrivals_per_hour(records: DataFrame) -> DataFrame:
@@ -64,8 +73,8 @@ def repeat_payloads(records: DataFrame) -> DataFrame:
 
 
 def start_dedup(records: DataFrame, table_path: str, checkpoint: str,
-                available_now: bool = False) -> StreamingQuery:
-    return append_to_table(dedup_records(records), table_path, checkpoint,
+                available_now: bool = False, within: str | None = None) -> StreamingQuery:
+    return append_to_table(dedup_records(records, within), table_path, checkpoint,
                            available_now=available_now)
 
 

@@ -193,3 +193,11 @@ def test_decoding_matches_brute_force_on_stored_records(spark, data_root, feed):
     assert len(got) == len(want)
     mismatches = [(g, w) for g, w in zip(got, want) if g != w]
     assert not mismatches, mismatches[:3]
+
+
+def test_bounded_dedup_drops_close_copies(spark):
+    folder = _records(spark, copies_of_first=3)
+    work = tempfile.mkdtemp()
+    run_to_end(monitors.start_dedup(_stream(spark, folder), f"{work}/d", f"{work}/dc",
+                                    available_now=True, within="1 day"))
+    assert spark.read.parquet(f"{work}/d").count() == len(PAYLOADS)
