@@ -17,6 +17,9 @@ are never listed or read.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,19 +129,22 @@ def clean_landed_feeds(spark: SparkSession, landing_root: str, output_root: str)
     Line and malformed counts are observed while the table is written, so the
     landed files are read once.
     """
-    results = []
-    for feed in ("pin", "geo", "user"):
+    def load(feed: str) -> tuple[str, int, int, int]:
         lines = read_landed_lines(spark, landing_root, feed)
         parsed = parse_json_lines(lines, FEEDS[feed]["landed"])
-        seen = Observation(f"landed_{feed}")
+        seen = Observation(f"landed_{feed}_{uuid.uuid4().hex[:8]}")
         observed = parsed.observe(seen, F.count(F.lit(1)).alias("lines"),
                                   F.count_if(F.col("_malformed")).alias("malformed"))
         path = f"{output_root.rstrip('/')}/{feed}"
         CLEANERS[feed](observed.drop("_malformed")).write.mode("overwrite").parquet(path)
         metrics = seen.get
         written = spark.read.parquet(path).count()
-        results.append((feed, int(metrics.get("lines", 0)), int(metrics.get("malformed", 0)),
-                        int(written)))
+        return feed, int(metrics.get("lines", 0)), int(metrics.get("malformed", 0)), int(written)
+
+    # The three feeds are independent jobs; submitting them together lets
+    # them share the cluster.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        results = list(pool.map(load, ("pin", "geo", "user")))
     return spark.createDataFrame(
         results, "feed string, lines_read bigint, malformed_lines bigint, rows_written bigint")
 

@@ -201,3 +201,31 @@ def test_bounded_dedup_drops_close_copies(spark):
     run_to_end(monitors.start_dedup(_stream(spark, folder), f"{work}/d", f"{work}/dc",
                                     available_now=True, within="1 day"))
     assert spark.read.parquet(f"{work}/d").count() == len(PAYLOADS)
+
+
+def test_stream_tables_give_the_batch_report(spark, data_root):
+    from feedlens.plans import reports_from_streams
+    records = spark.read.parquet(f"{data_root}/sf0.01/stream_records.parquet")
+    folder = tempfile.mkdtemp(prefix="records-") + "/files"
+    records.repartition(3).write.parquet(folder)
+    work = tempfile.mkdtemp()
+    stream = ingest.read_records(spark, "parquet", folder, {"maxFilesPerTrigger": "1"})
+    for feed in ("pin", "geo"):
+        run_to_end(ingest.start_ingest(stream, feed, f"{work}/{feed}", f"{work}/{feed}-c",
+                                       available_now=True))
+    streamed = reports_from_streams.top_category_by_country_from_stream_tables(
+        spark.read.parquet(f"{work}/pin"), spark.read.parquet(f"{work}/geo"))
+    batch = reports_from_streams.top_category_by_country_from_stream_tables(
+        ingest.decode_payloads(ingest.feed_records(records, "pin"), "pin"),
+        ingest.decode_payloads(ingest.feed_records(records, "geo"), "geo"))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_append_to_named_table(spark):
+    folder = _records(spark)
+    work = tempfile.mkdtemp()
+    from feedlens.streaming.sinks import append_to_table
+    query = append_to_table(ingest.decoded_feed(_stream(spark, folder), "user"), f"{work}/t",
+                            f"{work}/c", table_name="user_stream_rows", available_now=True)
+    run_to_end(query)
+    assert spark.table("user_stream_rows").count() == 1
