@@ -29,8 +29,6 @@ _BITS = 16
 
 
 def _join_groups(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner"):
-    if not cols:
-        return left.join(right, how=how) if how != "inner" else left.join(right)
     r = right
     for c in cols:
         r = r.withColumnRenamed(c, f"_r_{c}")
@@ -46,11 +44,15 @@ def weighted_lower_quantile(df: DataFrame, group: Sequence[str], value: str,
     """One row per group present in ``df``: ``group`` columns and ``out``, the
     exact lower ``q``-quantile of the non-NULL int ``value`` (NULL when the
     group has none).  ``weight`` names a bigint count per row (None: 1 each)."""
+    if not group:
+        # One overall quantile: a constant group keeps every join an equi-join.
+        with_all = df.withColumn("_all", F.lit(0))
+        return weighted_lower_quantile(with_all, ["_all"], value, weight, q, out).drop("_all")
     group = list(group)
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
     base = (df.groupBy(*group, F.col(value).alias("_v")).agg(F.sum(w).alias("_w"))
               .withColumn("_b", F.shiftright(F.col("_v"), _BITS)))
-    by_group = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
+    by_group = Window.partitionBy(*group)
 
     # Level 1: weight per 16-bit bucket; NULL values form a NULL bucket that
     # keeps all-NULL groups in the result but adds no weight.

@@ -42,6 +42,8 @@ def key_positions(df: DataFrame, key: str, partitions: int | None = None) -> Dat
     keys = keys.checkpoint()
     part = F.shiftright(F.col("_id"), 33)
     counts = keys.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    # The running sum runs over one row per partition, so the unpartitioned
+    # window holds a few thousand rows at most, whatever the table size.
     starts = counts.withColumn(
         "_start", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)))

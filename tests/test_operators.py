@@ -61,6 +61,8 @@ def test_weighted_quantile_matches_sorted_list(spark):
 def test_median_of_four_is_second(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), ("a", 4), ("a", None)], "g string, v int")
     assert weighted_lower_quantile(df, ["g"], "v", None, 0.5, "m").collect()[0].m == 2
+    overall = weighted_lower_quantile(df, [], "v", None, 0.75, "m").collect()
+    assert [r.m for r in overall] == [3]
 
 
 def test_weighted_pairs_on_names(spark):
