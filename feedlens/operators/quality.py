@@ -148,3 +148,20 @@ def duplicate_deliveries(pin_raw: DataFrame, geo_raw: DataFrame, user_raw: DataF
     """
     return (_duplicates(pin_raw, "pin", "index").unionByName(_duplicates(geo_raw, "geo", "ind"))
                                                  .unionByName(_duplicates(user_raw, "user", "ind")))
+
+
+def landed_offset_audit(lines: DataFrame) -> DataFrame:
+    """Per landed topic partition: offset range, lines, distinct offsets, the
+    offsets missing inside the range and the lines that landed more than once.
+
+    One aggregation with partial combining; no window orders a partition's
+    offsets, so a partition holding most of the lines costs no single task.
+    """
+    audit = lines.groupBy("topic", "partition").agg(
+        F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset"),
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("kafka_offset").alias("distinct_offsets"))
+    return audit.select(
+        "topic", "partition", "first_offset", "last_offset", "lines", "distinct_offsets",
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("distinct_offsets"))
+        .alias("missing_offsets"),
+        (F.col("lines") - F.col("distinct_offsets")).alias("repeated_lines"))

@@ -227,3 +227,8 @@ def run_category_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFra
     of 5 are kept out of training and scored."""
     pins = cleaned_pin(spark, tables_dir)
     return classify.holdout_accuracy(pins, (F.col("ind") % 5) == 0)
+
+
+def run_landed_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset gaps and repeats per topic partition of the landed lines."""
+    return quality.landed_offset_audit(read_table(spark, tables_dir, "landed_lines"))
