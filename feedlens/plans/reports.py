@@ -18,7 +18,7 @@ from feedlens.functions import (age_band_catch_all, age_band_strict, in_year_ran
 from feedlens.operators.joins import (distinct_join, distinct_joined_counts, joined_counts,
                                       weighted_pairs)
 from feedlens.operators.quantiles import weighted_lower_quantile
-from feedlens.operators.ranking import top_one, top_with_ties
+from feedlens.operators.ranking import top_k, top_one, top_with_ties
 
 POST_YEARS = (2018, 2022)
 JOIN_YEARS = (2015, 2020)
@@ -89,9 +89,9 @@ def top_poster_by_country(pin: DataFrame, geo: DataFrame) -> DataFrame:
 def top_poster_country(top_posters: DataFrame) -> DataFrame:
     """The one country whose top poster has the most followers (from
     ``top_poster_by_country``), ties to the smallest country, NULL last."""
-    return (top_posters.orderBy(F.col("follower_count").desc_nulls_last(),
-                                F.col("country").asc_nulls_last())
-                       .limit(1).select("country", "follower_count"))
+    best = top_k(top_posters, [F.col("follower_count").desc_nulls_last(),
+                               F.col("country").asc_nulls_last()], 1)
+    return best.select("country", "follower_count")
 
 
 def age_band_category_counts(pin: DataFrame, user: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def top_posters_by_followers(pin: DataFrame, k: int = 10) -> DataFrame:
                .groupBy("poster_name").agg(F.max("follower_count").alias("max_follower_count")))
     order = [F.col("max_follower_count").desc(), F.col("poster_name").asc()]
     # Numbering runs over the k rows kept, never over all posters.
-    top = best.orderBy(*order).limit(k)
+    top = top_k(best, order, k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "poster_name", "max_follower_count")
 

@@ -17,7 +17,8 @@ from feedlens.functions import parse_stream_time
 from feedlens.operators.cleaning import clean_pin_columns
 from feedlens.schemas import FEEDS, STREAM_RECORD
 from feedlens.sources.landed import is_malformed
-from feedlens.streaming.sinks import append_to_table, path_exists
+from feedlens.session import path_exists
+from feedlens.streaming.sinks import append_to_table
 
 FEED_NAMES = ("pin", "geo", "user")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.session import list_dir, path_exists
+from feedlens.session import list_dir
 
 
 class CheckpointMismatch(RuntimeError):
@@ -52,7 +52,3 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     if query.exception():
         raise query.exception()
     return query
-
-
-def table_exists(spark: SparkSession, table_path: str) -> bool:
-    return path_exists(spark, table_path)

@@ -94,3 +94,37 @@ def test_producer_messages_follow_draws(spark, data_root):
     assert all(json.loads(r.message)["records"][0]["value"]["index"] == r.post_key for r in pins)
     delivered = sum(1 for name in os.listdir(sent_to) for _ in open(os.path.join(sent_to, name)))
     assert delivered == expected
+
+
+class _Reply:
+    """Stand-in for an HTTP reply object; no connection is made."""
+
+    def __init__(self, status):
+        self.status = status
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_http_sender_posts_each_message_and_raises_on_refusal(monkeypatch):
+    seen = []
+
+    def fake_urlopen(request, timeout):
+        seen.append((request.full_url, request.get_method(), request.data))
+        return _Reply(200 if len(seen) < 3 else 503)
+
+    monkeypatch.setattr(publish.urllib.request, "urlopen", fake_urlopen)
+    sender = publish.HttpSender("http://proxy.invalid/topics/app.pin")
+    sender([{"message": '{"a":1}'}, {"message": '{"a":2}'}])
+    assert [m for _, _, m in seen] == [b'{"a":1}', b'{"a":2}'] and seen[0][1] == "POST"
+    with pytest.raises(IOError):
+        sender([{"message": "{}"}])
+
+
+def test_scan_table_by_format_and_path(spark, sf_small):
+    from feedlens.sources.tables import scan_table
+    df = scan_table(spark, "parquet", f"{sf_small}/pin_source.parquet")
+    assert df.count() == spark.read.parquet(f"{sf_small}/pin_source.parquet").count()
