@@ -69,17 +69,23 @@ def without_bom(line: Column) -> Column:
     return F.regexp_replace(line, "^\ufeff", "")
 
 
+_SYNTAX_ONLY = T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
+
+
 def is_malformed(line: Column, parsed_corrupt: Column | None = None) -> Column:
     """True when the text (after one byte-order mark) is not exactly one JSON object.
 
-    The cheap shape test runs on every line; the second parse, which tells a
-    syntax error from a value that merely failed to convert, only runs on
-    lines whose typed parse already failed.
+    The cheap shape test runs on every line.  ``parsed_corrupt`` is the
+    corrupt-record field of a typed parse of the same text; without one, a
+    parse that only tokenises the text (no field is kept) stands in.  The
+    second parse, which tells a syntax error from a value that merely failed
+    to convert, only runs on lines whose first parse failed.
     """
     text = without_bom(line)
     shaped = text.rlike(_OBJECT)
     if parsed_corrupt is None:
-        return ~shaped | F.json_object_keys(text).isNull()
+        parsed_corrupt = F.from_json(text, _SYNTAX_ONLY, {
+            "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})[CORRUPT_COLUMN]
     return ~shaped | F.when(parsed_corrupt.isNotNull(), F.json_object_keys(text).isNull()) \
         .otherwise(F.lit(False))
 

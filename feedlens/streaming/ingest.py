@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.functions import parse_stream_time
 from feedlens.operators.cleaning import clean_pin_columns
-from feedlens.schemas import FEEDS, STREAM_RECORD
+from feedlens.schemas import CORRUPT_COLUMN, FEEDS, STREAM_RECORD, with_corrupt_column
 from feedlens.sources.landed import is_malformed
 from feedlens.session import path_exists
 from feedlens.streaming.sinks import append_to_table
@@ -54,9 +54,11 @@ def decode_payloads(records: DataFrame, feed: str) -> DataFrame:
     """
     schema = FEEDS[feed]["stream"]
     text = payload_text()
-    parsed = F.from_json(text, _text_schema(schema), {"mode": "PERMISSIVE"})
+    parsed = F.from_json(text, with_corrupt_column(_text_schema(schema)),
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
     step = records.select(text.alias("_text"), parsed.alias("_p"))
-    good = ~is_malformed(F.col("_text"))
+    # The syntax check re-parses only payloads whose typed parse failed.
+    good = ~is_malformed(F.col("_text"), F.col(f"_p.{CORRUPT_COLUMN}"))
     cols = []
     for f in schema.fields:
         value = F.col(f"_p.{f.name}")
