@@ -81,3 +81,24 @@ def test_ranking_ties_and_single_winner(spark):
     assert sorted((r.g or "", r.cat) for r in ties.collect()) == [("", "q"), ("c", "a"), ("c", "b")]
     one = top_one(df, ["g"], [F.col("n").desc(), F.col("cat").asc_nulls_last()])
     assert sorted((r.g or "", r.cat) for r in one.collect()) == [("", "q"), ("c", "a")]
+
+
+def test_coordinates_keep_null_parts(spark):
+    from feedlens.operators.cleaning import clean_geo
+    raw = spark.createDataFrame([(1, "2020-01-02 03:04:05", 1.5, None, "X"), (2, None, None, None, "")],
+                                "ind bigint, timestamp string, latitude double, longitude double, country string")
+    rows = {r.ind: r for r in clean_geo(raw).collect()}
+    assert rows[1].coordinates == [1.5, None] and rows[2].coordinates == [None, None]
+    assert rows[2].country == "" and rows[2].timestamp is None
+
+
+def test_repeated_deliveries_multiply_unless_deduplicated(spark):
+    from feedlens.plans import reports
+    pin = spark.createDataFrame([(7, "art"), (7, "art")], "ind bigint, category string")
+    geo = spark.createDataFrame([(7, "X"), (7, "X")], "ind bigint, country string")
+    assert reports.top_category_by_country(pin, geo).first().category_count == 4
+    assert reports.top_category_by_country_dedup(pin, geo).first().category_count == 1
+    newer = spark.createDataFrame([(7, "art"), (7, "art"), (7, "craft")], "ind bigint, category string")
+    counts = {r.category: r.category_count for r in
+              reports.top_category_by_country_dedup(newer, geo).collect()}
+    assert counts == {"art": 1, "craft": 1}
