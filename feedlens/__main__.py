@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--checkpoint", required=True)
     load.add_argument("--max-files-per-batch", type=int, default=None)
     stream = jobs_.add_parser("ingest")
-    stream.add_argument("--records", required=True, help="source path (file-based sources)")
+    stream.add_argument("--records", default=None, help="source path (file-based sources)")
     stream.add_argument("--format", default="parquet")
     stream.add_argument("--option", action="append", default=[], help="source option key=value")
     stream.add_argument("--feed", choices=["pin", "geo", "user"], required=True)

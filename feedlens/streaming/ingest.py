@@ -23,16 +23,46 @@ from feedlens.streaming.sinks import append_to_table
 FEED_NAMES = ("pin", "geo", "user")
 
 
+FILE_FORMATS = ("parquet", "json", "orc", "csv", "avro", "text")
+
+# Column names other record sources use for the same fields.
+_RECORD_ALIASES = {
+    "stream_name": ("stream", "streamName", "topic"),
+    "shard_id": ("shardId", "partition"),
+    "sequence_number": ("sequenceNumber", "offset"),
+    "partition_key": ("partitionKey", "key"),
+    "approximate_arrival_timestamp": ("approximateArrivalTimestamp", "timestamp"),
+    "data": ("value",),
+}
+
+
 def read_records(spark: SparkSession, fmt: str, path: str | None = None,
                  options: dict[str, str] | None = None,
                  schema: T.StructType | None = STREAM_RECORD) -> DataFrame:
     """A stream of raw records from any streaming source, from its earliest
-    record (pass the source's own option, such as ``initialPosition``, in
-    ``options``).  File-based sources need ``schema``."""
+    record (pass the source's own option, such as ``initialPosition`` or
+    ``startingOffsets``, in ``options``).  File sources get ``schema``; other
+    sources' columns are renamed to the record schema (see ``normalize_records``)."""
     reader = spark.readStream.format(fmt).options(**(options or {}))
-    if schema is not None and fmt not in ("kafka", "rate", "socket"):
+    if schema is not None and fmt in FILE_FORMATS:
         reader = reader.schema(schema)
-    return reader.load(path) if path else reader.load()
+    stream = reader.load(path) if path else reader.load()
+    return stream if fmt in FILE_FORMATS else normalize_records(stream)
+
+
+def normalize_records(records: DataFrame) -> DataFrame:
+    """Rename a stream service's record columns to ``stream_name``,
+    ``shard_id``, ``sequence_number``, ``partition_key``,
+    ``approximate_arrival_timestamp`` and ``data`` where they differ."""
+    present = set(records.columns)
+    cols = []
+    for field in STREAM_RECORD.fields:
+        name = field.name
+        source = name if name in present else next(
+            (alias for alias in _RECORD_ALIASES[name] if alias in present), None)
+        value = F.col(source) if source else F.lit(None)
+        cols.append(value.cast(field.dataType).alias(name))
+    return records.select(*cols)
 
 
 def payload_text(data_col: str = "data") -> F.Column:

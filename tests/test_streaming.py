@@ -229,3 +229,13 @@ def test_append_to_named_table(spark):
                             f"{work}/c", table_name="user_stream_rows", available_now=True)
     run_to_end(query)
     assert spark.table("user_stream_rows").count() == 1
+
+
+def test_records_from_a_topic_shaped_source(spark):
+    topic_rows = spark.createDataFrame(
+        [("k1", bytearray(b'{"ind": 5, "country": "X"}'), "streaming-app-geo", 0, 17, T0)],
+        "key string, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    records = ingest.normalize_records(topic_rows)
+    assert records.columns == [f.name for f in STREAM_RECORD.fields]
+    row = ingest.decoded_feed(records, "geo").first()
+    assert (row.ind, row.country) == (5, "X")
