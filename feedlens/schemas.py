@@ -51,7 +51,7 @@ STREAM_RECORD = _struct(("stream_name", S), ("shard_id", S), ("sequence_number",
                         ("partition_key", S), ("approximate_arrival_timestamp", TS),
                         ("data", T.BinaryType()))
 
-# Cleaned tables; column order is part of their contract.
+# Cleaned tables; downstream readers rely on this column order.
 PIN_CLEAN_COLUMNS = ["ind", "unique_id", "title", "description", "follower_count",
                      "poster_name", "tag_list", "is_image_or_video", "image_src",
                      "save_location", "category"]

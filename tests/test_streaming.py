@@ -143,7 +143,7 @@ def test_monitors(spark):
 
 
 def _brute_force_decode(data: bytes, feed: str):
-    """Reference decoding written directly from the rules, in plain Python."""
+    """Independent decoding written directly from the rules, in plain Python."""
     import re
     schema = ingest.FEEDS[feed]["stream"]
     text = bytes(data).decode("utf-8", errors="replace")
