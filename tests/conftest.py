@@ -22,6 +22,14 @@ def data_root() -> str:
     return _data_root()
 
 
+def tables_in(data_root: str, folder: str) -> str:
+    """Path of one table folder; tests on an optional folder skip when it is absent."""
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"{folder} is not under TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture(scope="session")
 def sf_small(data_root) -> str:
     return os.path.join(data_root, "sf0.001")

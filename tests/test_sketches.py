@@ -8,6 +8,7 @@ import pytest
 
 from feedlens import duckdb_sql
 from feedlens.plans import feed_jobs
+from tests.conftest import tables_in
 from tests.compare import duckdb_rows
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
@@ -19,7 +20,7 @@ def _clean(name: str) -> str:
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_distinct_posters_within_bound(spark, data_root, folder):
-    tables = f"{data_root}/{folder}"
+    tables = tables_in(data_root, folder)
     got = {r["country"]: r["distinct_posters"]
            for r in feed_jobs.run_approx_distinct_posters_by_country(spark, tables).collect()}
     sql = (f"WITH p AS ({_clean('clean_pin')}), g AS ({_clean('clean_geo')}) "
@@ -32,7 +33,7 @@ def test_distinct_posters_within_bound(spark, data_root, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_follower_quantiles_are_ranked_values(spark, data_root, folder):
-    tables = f"{data_root}/{folder}"
+    tables = tables_in(data_root, folder)
     got = {r["category"]: r for r in
            feed_jobs.run_approx_follower_quantiles_by_category(spark, tables).collect()}
     _, rows = duckdb_rows(tables, f"WITH p AS ({_clean('clean_pin')}) "
@@ -53,7 +54,7 @@ def test_follower_quantiles_are_ranked_values(spark, data_root, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_heavy_hitters(spark, data_root, folder):
-    tables = f"{data_root}/{folder}"
+    tables = tables_in(data_root, folder)
     got = {r["poster_name"]: r["share"]
            for r in feed_jobs.run_heavy_hitter_posters(spark, tables).collect()}
     _, rows = duckdb_rows(tables, f"WITH p AS ({_clean('clean_pin')}) "
