@@ -133,3 +133,17 @@ def publish(messages: DataFrame, sender, spread_by: str | None = None,
             sender(batch)
 
     messages.foreachPartition(send_partition)
+
+
+def topic_records(messages: DataFrame) -> DataFrame:
+    """``topic, key, value`` rows as Spark's Kafka sink expects them: the post
+    key as text keys the record, so one post's messages share a partition."""
+    return messages.select("topic", F.col("post_key").cast("string").alias("key"),
+                           F.col("message").alias("value"))
+
+
+def write_to_topics(messages: DataFrame, options: dict[str, str], fmt: str = "kafka") -> None:
+    """Publish topic messages through Spark's own topic sink (for example
+    ``kafka.bootstrap.servers`` in ``options``); delivery is at least once and
+    every task writes its own rows.  Needs the sink's package on the cluster."""
+    topic_records(messages).write.format(fmt).options(**options).save()

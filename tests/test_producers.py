@@ -128,3 +128,8 @@ def test_scan_table_by_format_and_path(spark, sf_small):
     from feedlens.sources.tables import scan_table
     df = scan_table(spark, "parquet", f"{sf_small}/pin_source.parquet")
     assert df.count() == spark.read.parquet(f"{sf_small}/pin_source.parquet").count()
+
+
+def test_topic_records_shape(spark):
+    messages = spark.createDataFrame([("app.pin", 7, "{}")], "topic string, post_key bigint, message string")
+    assert [tuple(r) for r in publish.topic_records(messages).collect()] == [("app.pin", "7", "{}")]
