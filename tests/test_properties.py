@@ -73,3 +73,24 @@ def test_results_do_not_depend_on_partitioning(spark, sf_medium, job):
         results.append(sorted(map(tuple, job(spark, sf_medium).collect()), key=repr))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] == results[2]
+
+
+@pytest.mark.parametrize("feed,key,table", [("pin", "index", "pin_source"),
+                                            ("geo", "ind", "geo_source"),
+                                            ("user", "ind", "user_source")])
+def test_topic_message_lands_as_the_source_row(spark, sf_medium, feed, key, table):
+    from feedlens.schemas import FEEDS
+    from feedlens.sources.landed import parse_json_lines
+    source = read_table(spark, sf_medium, table)
+    messages = publish.topic_messages(source, feed, key, "app")
+    # A connector lands the value of each record as one bare JSON line.
+    lines = messages.select(F.get_json_object("message", "$.records[0].value").alias("line"))
+    landed = parse_json_lines(lines, FEEDS[feed]["landed"]).drop("_malformed", "_corrupt_record")
+    def as_text(c):
+        # Seconds, plus the six-digit fraction only when it is not zero.
+        return F.regexp_replace(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"), r"\.000000$", "")
+
+    want = source.select(*[
+        (as_text(F.col(f.name)) if f.name in ("timestamp", "date_joined")
+         else F.col(f.name)).cast(f.dataType).alias(f.name) for f in FEEDS[feed]["landed"].fields])
+    assert landed.exceptAll(want).count() == 0 and want.exceptAll(landed).count() == 0
