@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.functions import parse_stream_time
-from feedlens.operators.cleaning import clean_pin_columns
+from feedlens.operators.cleaning import clean_geo, clean_pin_columns, clean_user
 from feedlens.schemas import CORRUPT_COLUMN, FEEDS, STREAM_RECORD, with_corrupt_column
 from feedlens.sources.landed import is_malformed
 from feedlens.session import path_exists
@@ -105,11 +105,12 @@ def feed_records(records: DataFrame, feed: str) -> DataFrame:
 
 def decoded_feed(records: DataFrame, feed: str, clean: bool = False) -> DataFrame:
     rows = decode_payloads(feed_records(records, feed), feed)
-    if clean:
-        if feed != "pin":
-            raise ValueError("stream cleaning is defined for the pin stream")
-        rows = rows.select(*clean_pin_columns(rows))
-    return rows
+    if not clean:
+        return rows
+    if feed == "pin":
+        return rows.select(*clean_pin_columns(rows))
+    # Stream times are already typed; the cleaners keep them as they are.
+    return clean_geo(rows) if feed == "geo" else clean_user(rows)
 
 
 def start_ingest(records: DataFrame, feed: str, table_path: str, checkpoint: str,

@@ -239,3 +239,11 @@ def test_records_from_a_topic_shaped_source(spark):
     assert records.columns == [f.name for f in STREAM_RECORD.fields]
     row = ingest.decoded_feed(records, "geo").first()
     assert (row.ind, row.country) == (5, "X")
+
+
+def test_clean_geo_and_user_streams(spark):
+    folder = _records(spark)
+    geo = {r.ind: r for r in _run(spark, "geo", folder, clean=True).collect()}
+    assert geo[1].coordinates == [1.0, 2.0] and geo[1].timestamp == dt.datetime(2020, 7, 23, 23, 23, 31, 500000)
+    user = _run(spark, "user", folder, clean=True).collect()
+    assert [(r.user_name, r.age) for r in user] == [("A", 30)]
