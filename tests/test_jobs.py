@@ -23,6 +23,13 @@ def test_all_reports_store_each_report(spark, sf_medium):
         assert_same_rows(stored, sf_medium, duckdb_sql.statement(name))
 
 
+def test_all_reports_can_register_tables(spark, sf_small):
+    raw = [read_table(spark, sf_small, n) for n in ("pin_feed", "geo_feed", "user_feed")]
+    counts = {r.report: r.rows for r in jobs.all_reports(*raw, tempfile.mkdtemp(), register=True).collect()}
+    assert spark.table("posts_by_year").count() == counts["posts_by_year"]
+    assert spark.table("top_poster_country").columns == ["country", "follower_count"]
+
+
 def test_enriched_tables(spark, sf_small):
     for name, job in (("enrich_posts_with_location", jobs.run_enrich_posts_with_location),
                       ("enrich_posts_with_user", jobs.run_enrich_posts_with_user)):
