@@ -2,11 +2,14 @@
 
 Each ``run_*`` function takes a session and the folder holding the feed tables
 (``pin_feed.parquet``, ``geo_feed.parquet``, ``user_feed.parquet``, ...),
-cleans what it needs and returns the report as a DataFrame, unexecuted.
+cleans what it needs and returns the report as a DataFrame, unexecuted
+(the category imputation also runs its held-out accuracy check first).
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +17,10 @@ from feedlens.operators import classify, quality, sketches
 from feedlens.operators.cleaning import clean_geo, clean_pin, clean_user
 from feedlens.plans import reports
 from feedlens.session import use_utc
-from feedlens.streaming import monitors
 from feedlens.sources.tables import read_table
+from feedlens.streaming import monitors
+
+LOG = logging.getLogger("feedlens")
 
 
 def cleaned_pin(spark: SparkSession, tables_dir: str, sentinels: str = "substring",
@@ -219,7 +224,14 @@ def run_stream_repeat_payloads(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_impute_missing_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return classify.impute_missing_category(cleaned_pin(spark, tables_dir))
+    """Predicted categories for pins without one.  Before predicting, the
+    held-out accuracy of the model (keys divisible by 5 kept out of training)
+    is measured and logged."""
+    pins = cleaned_pin(spark, tables_dir)
+    check = classify.holdout_accuracy(pins, (F.col("ind") % 5) == 0).first()
+    LOG.info("category model held-out accuracy %.4f over %d posts",
+             check.accuracy or 0.0, check.held_out)
+    return classify.impute_missing_category(pins)
 
 
 def run_category_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
