@@ -87,10 +87,12 @@ def store_enriched(joined: DataFrame, path: str) -> DataFrame:
 
 
 def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily reports, stored under a new work folder and registered in the
+    session catalog under their own names."""
     return all_reports(read_table(spark, tables_dir, "pin_feed"),
                        read_table(spark, tables_dir, "geo_feed"),
                        read_table(spark, tables_dir, "user_feed"),
-                       new_work_dir(spark, "all-reports"))
+                       new_work_dir(spark, "all-reports"), register=True)
 
 
 def run_enrich_posts_with_location(spark: SparkSession, tables_dir: str) -> DataFrame:

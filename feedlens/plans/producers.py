@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.session import checkpoint_root, new_work_dir, use_utc
 from feedlens.sources import publish, sampling
-from feedlens.sources.tables import read_table
+from feedlens.sources.tables import read_table, write_table
 
 SOURCES = (("pin", "pin_source", "index", "index"), ("geo", "geo_source", "ind", "geo_ind"),
            ("user", "user_source", "ind", "user_ind"))
@@ -77,10 +77,28 @@ def run_slice_by_offset(spark: SparkSession, tables_dir: str, offset: int = 10,
                                     offset, count)
 
 
+def deliver_sampled_rows(drawn: DataFrame, sources: dict[str, DataFrame],
+                         output_root: str) -> dict[str, str]:
+    """Store the full pin, geo and user row of every draw (``draw`` first) as
+    three tables under ``output_root``; returns their paths."""
+    paths = {}
+    for feed, _, key, key_column in SOURCES:
+        rows = sampling.sampled_rows(drawn, sources[feed], key, key_column)
+        paths[feed] = write_table(rows, f"{output_root.rstrip('/')}/{feed}")
+    return paths
+
+
 def run_sample_aligned(spark: SparkSession, tables_dir: str,
                        draws: int = sampling.DEFAULT_DRAWS) -> DataFrame:
+    """Draws with the key found at each offset of the three source tables;
+    the full rows of every draw are delivered as three stored tables."""
     s = source_tables(spark, tables_dir)
-    return sampling.sample_aligned(s["pin"], s["geo"], s["user"], draws)
+    checkpoint_root(spark)
+    # The draw table is bounded by the number of draws; materialising it once
+    # lets the three deliveries and the result share the same positions.
+    drawn = sampling.sample_aligned(s["pin"], s["geo"], s["user"], draws).checkpoint()
+    deliver_sampled_rows(drawn, s, new_work_dir(spark, "sampled-rows"))
+    return drawn
 
 
 def run_publish_topic(spark: SparkSession, tables_dir: str, app: str = DEFAULT_APP,

@@ -133,3 +133,15 @@ def test_scan_table_by_format_and_path(spark, sf_small):
 def test_topic_records_shape(spark):
     messages = spark.createDataFrame([("app.pin", 7, "{}")], "topic string, post_key bigint, message string")
     assert [tuple(r) for r in publish.topic_records(messages).collect()] == [("app.pin", "7", "{}")]
+
+
+def test_sampled_rows_are_delivered_in_full(spark, sf_small):
+    sources = producers.source_tables(spark, sf_small)
+    drawn = sampling.sample_aligned(sources["pin"], sources["geo"], sources["user"], draws=500)
+    paths = producers.deliver_sampled_rows(drawn, sources, tempfile.mkdtemp())
+    keys = drawn.collect()
+    pins = spark.read.parquet(paths["pin"])
+    assert pins.columns == ["draw"] + sources["pin"].columns
+    assert pins.count() == sum(r["index"] is not None for r in keys)
+    by_draw = {r.draw: r["index"] for r in pins.collect()}
+    assert all(by_draw.get(r.draw) == r["index"] for r in keys if r["index"] is not None)
