@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.session import checkpoint_root, new_work_dir, use_utc
-from feedlens.sources import publish, sampling
+from feedlens.sources import jdbc, publish, sampling
 from feedlens.sources.tables import read_table, write_table
 
 SOURCES = (("pin", "pin_source", "index", "index"), ("geo", "geo_source", "ind", "geo_ind"),
@@ -24,6 +24,17 @@ def source_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {feed: read_table(spark, tables_dir, name) for feed, name, _, _ in SOURCES}
 
 
+def database_sources(spark: SparkSession, url: str, properties: dict[str, str],
+                     partitions: int = 16, tables: dict[str, str] | None = None
+                     ) -> dict[str, DataFrame]:
+    """The three source tables read from the operational database in parallel
+    key ranges (``tables`` maps feed to table name; defaults pin, geo, user)."""
+    use_utc(spark)
+    names = tables or {"pin": "pin", "geo": "geo", "user": "user"}
+    return {feed: jdbc.read_source_table(spark, url, names[feed], key, properties, partitions)
+            for feed, _, key, _ in SOURCES}
+
+
 def all_topic_messages(sources: dict[str, DataFrame], app: str) -> DataFrame:
     out = None
     for feed, _, key, _ in SOURCES:
