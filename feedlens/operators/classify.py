@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import split_tags
 
-FEATURES = 1 << 18
+# 65,536 hashed features: held-out accuracy is no better at 2^18, and the model
+# (features x categories) stays a few megabytes.
+FEATURES = 1 << 16
 
 
 def _text(df: DataFrame) -> Column:
