@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlens.session import shuffle_partitions
 from feedlens.sources.landed import is_malformed
 from feedlens.streaming.ingest import decoded_feed, payload_text
 from feedlens.streaming.sinks import append_to_table
@@ -73,9 +74,10 @@ def repeat_payloads(records: DataFrame) -> DataFrame:
 
 
 def start_dedup(records: DataFrame, table_path: str, checkpoint: str,
-                available_now: bool = False, within: str | None = None) -> StreamingQuery:
+                available_now: bool = False, within: str | None = None,
+                state_partitions: int | None = None) -> StreamingQuery:
     return append_to_table(dedup_records(records, within), table_path, checkpoint,
-                           available_now=available_now)
+                           available_now=available_now, state_partitions=state_partitions)
 
 
 def start_quarantine(records: DataFrame, table_path: str, checkpoint: str,
@@ -85,9 +87,12 @@ def start_quarantine(records: DataFrame, table_path: str, checkpoint: str,
 
 
 def start_running_result(result: DataFrame, table_path: str, checkpoint: str,
-                         available_now: bool = False) -> StreamingQuery:
+                         available_now: bool = False,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Keep the full current result of a running aggregate in a Parquet table,
-    rewritten after every micro-batch."""
+    rewritten after every micro-batch (an idempotent step, so a replayed batch
+    leaves the same table).  ``state_partitions`` sizes the aggregate's state
+    store when the query first starts."""
     def write(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table_path)
 
@@ -95,4 +100,5 @@ def start_running_result(result: DataFrame, table_path: str, checkpoint: str,
                     .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with shuffle_partitions(result.sparkSession, state_partitions):
+        return writer.start()

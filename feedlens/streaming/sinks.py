@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.session import list_dir
+from feedlens.session import list_dir, shuffle_partitions
 
 
 class CheckpointMismatch(RuntimeError):
@@ -31,9 +31,12 @@ def guard_checkpoint(spark: SparkSession, table_path: str, checkpoint: str) -> N
 
 def append_to_table(stream: DataFrame, table_path: str, checkpoint: str,
                     table_name: str | None = None, available_now: bool = False,
-                    query_name: str | None = None) -> StreamingQuery:
+                    query_name: str | None = None,
+                    state_partitions: int | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table at ``table_path`` (optionally
-    registered as ``table_name``), tracking progress in ``checkpoint``."""
+    registered as ``table_name``), tracking progress in ``checkpoint``.
+    ``state_partitions`` sizes the state store of a stateful stream when it
+    first starts (default: the session's shuffle partitions)."""
     guard_checkpoint(spark=stream.sparkSession, table_path=table_path, checkpoint=checkpoint)
     writer = (stream.writeStream.format("parquet").outputMode("append")
                     .option("checkpointLocation", checkpoint).option("path", table_path))
@@ -41,9 +44,8 @@ def append_to_table(stream: DataFrame, table_path: str, checkpoint: str,
         writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    if table_name:
-        return writer.toTable(table_name)
-    return writer.start()
+    with shuffle_partitions(stream.sparkSession, state_partitions):
+        return writer.toTable(table_name) if table_name else writer.start()
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
