@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from feedlens.plans import feed_jobs
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def _optimized(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_cleaning_never_shuffles_or_calls_python(spark, sf_small):
