@@ -75,19 +75,31 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/feedlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+# Folder checks go through Hadoop's FileSystem on the driver, so they work on
+# whatever filesystem the cluster uses (HDFS, object stores, local disk).
+
+def _filesystem(spark: SparkSession, path: str):
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-compatible filesystem."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a file or folder exists."""
+    hpath, fs = _filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder; empty when it is missing."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _filesystem(spark, path)
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path glob matches at least one file or folder."""
+    hpath, fs = _filesystem(spark, pattern)
+    found = fs.globStatus(hpath)
+    return found is not None and len(found) > 0

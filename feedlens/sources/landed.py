@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from feedlens.operators.cleaning import clean_geo, clean_pin, clean_user
 from feedlens.schemas import CORRUPT_COLUMN, FEEDS, with_corrupt_column
+from feedlens.session import glob_matches
 
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 _FILE_NAME = r"(topics/[^/]+/partition=[0-9]+/[^/]+)$"
@@ -42,20 +43,12 @@ def topic_glob(landing_root: str, feed: str = "*", partition: int | str = "*") -
     return f"{landing_root.rstrip('/')}/topics/{topic}/partition={partition}"
 
 
-def _glob_has_files(spark: SparkSession, pattern: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(path)
-    return found is not None and len(found) > 0
-
-
 def read_landed_lines(spark: SparkSession, landing_root: str, feed: str = "*",
                       partition: int | str = "*") -> DataFrame:
     """Raw lines with their ``topic``, ``partition`` and ``file_name``
     (relative to the landing root).  Empty when no folder matches."""
     pattern = topic_glob(landing_root, feed, partition)
-    if not _glob_has_files(spark, pattern):
+    if not glob_matches(spark, pattern):
         return spark.createDataFrame([], "topic string, partition int, file_name string, line string")
     raw = spark.read.schema(LINE_SCHEMA).option("pathGlobFilter", "*.json").text(pattern)
     path = F.col("_metadata.file_path")
