@@ -36,11 +36,11 @@ def key_positions(df: DataFrame, key: str, partitions: int | None = None) -> Dat
     """``key`` and ``position``: zero-based rank of each row in ascending key order."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    # Without an explicit count, adaptive execution sizes the range
-    # partitions; coalesced ranges stay contiguous and in key order.
-    ranged = (df.select(key).repartitionByRange(partitions, key) if partitions
-              else df.select(key).repartitionByRange(key))
-    keys = ranged.sortWithinPartitions(key).withColumn("_id", F.monotonically_increasing_id())
+    # One range per task slot by default: only the key column is moved, so
+    # each range stays small while every slot sorts one of them.
+    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    keys = (df.select(key).repartitionByRange(n, key).sortWithinPartitions(key)
+              .withColumn("_id", F.monotonically_increasing_id()))
     keys = keys.checkpoint()
     part = F.shiftright(F.col("_id"), 33)
     counts = keys.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
