@@ -208,14 +208,18 @@ def run_heavy_hitter_posters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_median_followers_by_age_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The age-band medians; every median job here is exact (see
+    ``feedlens.operators.quantiles``), so this is the same computation."""
     return run_median_followers_by_age(spark, tables_dir)
 
 
 def run_median_followers_by_join_year_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The join-year medians over name-matched pairs, computed exactly."""
     return run_median_followers_by_join_year(spark, tables_dir)
 
 
 def run_median_followers_by_age_and_year_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The age-band and join-year medians over name-matched pairs, computed exactly."""
     return run_median_followers_by_age_and_year(spark, tables_dir)
 
 
