@@ -107,3 +107,25 @@ def test_generic_json_lines_reader(spark):
     assert dict(inferred.dtypes)["index"] == "string" and "_corrupt_record" in inferred.columns
     good_only = landed.read_json_lines(spark, f"{root}/topics/*.geo/partition=*/*.json")
     assert dict(good_only.dtypes)["ind"] == "bigint"
+
+
+def test_incremental_load_survives_a_stop_midway(spark):
+    from feedlens.streaming.landed_load import start_landed_load
+    root = tempfile.mkdtemp(prefix="landing-")
+    table, checkpoint = tempfile.mkdtemp() + "/t", tempfile.mkdtemp() + "/c"
+    for i in range(6):
+        _land(root, "app.pin", i % 3, f"f{i}.json", [GOOD.replace('"index": 1', f'"index": {10 + i}')] * 3)
+    query = start_landed_load(spark, root, "pin", table, checkpoint, max_files_per_batch=1,
+                              available_now=False)
+    while query.isActive and query.lastProgress is None:
+        query.awaitTermination(0.2)
+    query.stop()
+    load_landed_files(spark, root, "pin", table, checkpoint, max_files_per_batch=2)
+    load_landed_files(spark, root, "pin", table, checkpoint)
+    keys = sorted(r.ind for r in spark.read.parquet(table).collect())
+    assert keys == sorted([10 + i for i in range(6)] * 3)
+
+
+def test_one_feed_reads_only_its_topic(spark):
+    df = landed.scan_landed(spark, _landing(), "geo")
+    assert df.inputFiles() and all("/app.geo/" in f for f in df.inputFiles())
