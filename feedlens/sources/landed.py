@@ -51,6 +51,12 @@ def read_landed_lines(spark: SparkSession, landing_root: str, feed: str = "*",
     if not glob_matches(spark, pattern):
         return spark.createDataFrame([], "topic string, partition int, file_name string, line string")
     raw = spark.read.schema(LINE_SCHEMA).option("pathGlobFilter", "*.json").text(pattern)
+    return with_file_columns(raw)
+
+
+def with_file_columns(raw: DataFrame) -> DataFrame:
+    """``topic``, ``partition``, ``file_name`` and ``line`` from text rows read
+    under a landing root (batch or streaming)."""
     path = F.col("_metadata.file_path")
     return raw.select(F.regexp_extract(path, _TOPIC, 1).alias("topic"),
                       F.regexp_extract(path, _PARTITION, 1).cast("int").alias("partition"),
@@ -59,6 +65,7 @@ def read_landed_lines(spark: SparkSession, landing_root: str, feed: str = "*",
 
 
 def without_bom(line: Column) -> Column:
+    """The text without one leading byte-order mark."""
     return F.regexp_replace(line, "^\ufeff", "")
 
 
@@ -113,10 +120,12 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 
 
 def quarantine_landed(spark: SparkSession, landing_root: str, quarantine_path: str) -> DataFrame:
-    """Append every malformed landed line of all topics to a Parquet table at
-    ``quarantine_path`` and return the table."""
+    """Store every malformed landed line of all topics as the Parquet table at
+    ``quarantine_path`` (replacing it, so a rerun gives the same table) and
+    return the table.  ``feedlens.streaming.landed_load.start_landed_quarantine``
+    appends new files' bad lines instead."""
     bad = quarantine_lines(read_landed_lines(spark, landing_root))
-    bad.write.mode("append").parquet(quarantine_path)
+    bad.write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(quarantine_path)
 
 

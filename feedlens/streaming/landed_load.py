@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.sources.landed import CLEANERS, LINE_SCHEMA, parse_json_lines, topic_glob
+from feedlens.sources.landed import (CLEANERS, LINE_SCHEMA, parse_json_lines, quarantine_lines,
+                                     topic_glob, with_file_columns)
 from feedlens.schemas import FEEDS
 from feedlens.streaming.sinks import guard_checkpoint
 
@@ -45,3 +46,17 @@ def load_landed_files(spark: SparkSession, landing_root: str, feed: str, table_p
     if query.exception():
         raise query.exception()
     return len(query.recentProgress)
+
+
+def start_landed_quarantine(spark: SparkSession, landing_root: str, table_path: str,
+                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the malformed lines of every newly landed file, all topics, to a
+    quarantine table; each file is examined exactly once across runs."""
+    guard_checkpoint(spark, table_path, checkpoint)
+    raw = (spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", "*.json")
+                .text(topic_glob(landing_root, "*", "*")))
+    bad = quarantine_lines(with_file_columns(raw))
+    writer = (bad.writeStream.format("parquet").outputMode("append")
+                 .option("checkpointLocation", checkpoint).option("path", table_path))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

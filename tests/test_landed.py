@@ -129,3 +129,19 @@ def test_incremental_load_survives_a_stop_midway(spark):
 def test_one_feed_reads_only_its_topic(spark):
     df = landed.scan_landed(spark, _landing(), "geo")
     assert df.inputFiles() and all("/app.geo/" in f for f in df.inputFiles())
+
+
+def test_quarantine_reruns_and_streams(spark):
+    from feedlens.streaming.landed_load import start_landed_quarantine
+    from feedlens.streaming.sinks import run_to_end
+    root = _landing()
+    path = tempfile.mkdtemp() + "/q"
+    landed.quarantine_landed(spark, root, path)
+    assert landed.quarantine_landed(spark, root, path).count() == 5
+    table, checkpoint = tempfile.mkdtemp() + "/t", tempfile.mkdtemp() + "/c"
+    run_to_end(start_landed_quarantine(spark, root, table, checkpoint))
+    _land(root, "app.geo", 1, "app.geo+1+0000000000.json", [TRUNCATED])
+    run_to_end(start_landed_quarantine(spark, root, table, checkpoint))
+    rows = spark.read.parquet(table).collect()
+    assert sorted(r.line for r in rows) == sorted([TRUNCATED, ERROR_PAGE, ARRAY, BARE, TRAILING, TRUNCATED])
+    assert {r.topic for r in rows} == {"app.pin", "app.geo"}
