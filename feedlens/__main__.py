@@ -5,6 +5,9 @@ Jobs:
     report NAME --tables DIR --out PATH      one report over stored feeds, written as Parquet
     all-reports --tables DIR --out DIR       the ten daily reports, each stored as a table
     clean-landed --landing DIR --out DIR     clean all landed topic files into three tables
+    quarantine --landing DIR --table DIR [--checkpoint DIR]
+                                             set aside malformed landed lines (incremental
+                                             when a checkpoint is given)
     load-landed --landing DIR --feed F --table DIR --checkpoint DIR
                                              append files landed since the last run
     ingest --records PATH --format FMT --feed F --table DIR --checkpoint DIR [--until-done]
@@ -21,7 +24,7 @@ from feedlens.session import build_session
 from feedlens.sources import landed
 from feedlens.sources.tables import read_table, write_table
 from feedlens.streaming import ingest
-from feedlens.streaming.landed_load import load_landed_files
+from feedlens.streaming.landed_load import load_landed_files, start_landed_quarantine
 from feedlens.streaming.sinks import run_to_end
 
 
@@ -43,6 +46,10 @@ def _parser() -> argparse.ArgumentParser:
     clean = jobs_.add_parser("clean-landed")
     clean.add_argument("--landing", required=True)
     clean.add_argument("--out", required=True)
+    bad = jobs_.add_parser("quarantine")
+    bad.add_argument("--landing", required=True)
+    bad.add_argument("--table", required=True)
+    bad.add_argument("--checkpoint", default=None)
     load = jobs_.add_parser("load-landed")
     load.add_argument("--landing", required=True)
     load.add_argument("--feed", choices=["pin", "geo", "user"], required=True)
@@ -75,6 +82,12 @@ def main(argv: list[str] | None = None) -> int:
                          read_table(spark, args.tables, "user_feed"), args.out).show(truncate=False)
     elif args.job == "clean-landed":
         landed.clean_landed_feeds(spark, args.landing, args.out).show(truncate=False)
+    elif args.job == "quarantine":
+        if args.checkpoint:
+            run_to_end(start_landed_quarantine(spark, args.landing, args.table, args.checkpoint))
+        else:
+            landed.quarantine_landed(spark, args.landing, args.table)
+        print(f"{spark.read.parquet(args.table).count()} malformed lines in {args.table}")
     elif args.job == "load-landed":
         batches = load_landed_files(spark, args.landing, args.feed, args.table, args.checkpoint,
                                     args.max_files_per_batch)

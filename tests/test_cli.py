@@ -14,3 +14,10 @@ def test_report_and_all_reports(spark, sf_small, capsys):
     assert spark.read.parquet(out).columns == ["country", "category", "category_count"]
     assert main(["all-reports", "--tables", sf_small, "--out", tempfile.mkdtemp()]) == 0
     assert "median_followers_by_age_and_year" in capsys.readouterr().out
+
+
+def test_quarantine_command(spark, capsys):
+    from tests.test_landed import _landing
+    table = tempfile.mkdtemp() + "/q"
+    assert main(["quarantine", "--landing", _landing(), "--table", table]) == 0
+    assert "5 malformed lines" in capsys.readouterr().out
