@@ -59,12 +59,13 @@ def _store_counted(df: DataFrame, path: str, table_name: str | None) -> int:
 
 
 def all_reports(pin_raw: DataFrame, geo_raw: DataFrame, user_raw: DataFrame,
-                output_root: str, register: bool = False, parallel: int = 4) -> DataFrame:
+                output_root: str, register: bool = False, parallel: int | None = None) -> DataFrame:
     """Run the ten reports over one set of cleaned feeds; store each as a table
     named after it (``output_root/<report>``) and return ``report, rows``.
 
     The reports are independent Spark jobs over the stored cleaned feeds, so
-    up to ``parallel`` of them are submitted at once and share the cluster.
+    they are submitted together (at most ``parallel`` at once; default all
+    ten) and share the cluster.
     """
     spark = pin_raw.sparkSession
     use_utc(spark)
@@ -76,7 +77,7 @@ def all_reports(pin_raw: DataFrame, geo_raw: DataFrame, user_raw: DataFrame,
                               f"{output_root.rstrip('/')}/{name}", name if register else None)
         return name, rows
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, parallel or len(REPORTS))) as pool:
         counts = list(pool.map(run, REPORTS))
     return spark.createDataFrame(counts, "report string, rows bigint")
 
