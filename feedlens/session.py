@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 
 # Settings every feedlens job relies on: calendar fields are taken in UTC and
 # adaptive execution re-plans joins, coalesces small shuffles and splits skew.
+# The web UI stays off unless a caller turns it on through ``conf``.
 SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
