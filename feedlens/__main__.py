@@ -10,7 +10,8 @@ Jobs:
                                              when a checkpoint is given)
     load-landed --landing DIR --feed F --table DIR --checkpoint DIR
                                              append files landed since the last run
-    ingest --records PATH --format FMT --feed F --table DIR --checkpoint DIR [--until-done]
+    ingest --format FMT [--records PATH] [--option KEY=VALUE ...] --feed F --table DIR
+           --checkpoint DIR [--clean] [--until-done]
                                              append a decoded stream to its table
 """
 
