@@ -21,3 +21,17 @@ def test_quarantine_command(spark, capsys):
     table = tempfile.mkdtemp() + "/q"
     assert main(["quarantine", "--landing", _landing(), "--table", table]) == 0
     assert "5 malformed lines" in capsys.readouterr().out
+
+
+def test_ingest_and_load_commands(spark, capsys):
+    from tests.test_landed import _landing
+    from tests.test_streaming import _records
+    work = tempfile.mkdtemp()
+    assert main(["ingest", "--format", "parquet", "--records", _records(spark),
+                 "--option", "maxFilesPerTrigger=2", "--feed", "user", "--table", f"{work}/u",
+                 "--checkpoint", f"{work}/uc", "--clean", "--until-done"]) == 0
+    assert spark.read.parquet(f"{work}/u").columns == ["ind", "user_name", "age", "date_joined"]
+    assert main(["load-landed", "--landing", _landing(), "--feed", "pin", "--table", f"{work}/p",
+                 "--checkpoint", f"{work}/pc"]) == 0
+    assert "micro-batches committed" in capsys.readouterr().out
+    assert spark.read.parquet(f"{work}/p").count() == 9
