@@ -165,3 +165,21 @@ def landed_offset_audit(lines: DataFrame) -> DataFrame:
         (F.col("last_offset") - F.col("first_offset") + 1 - F.col("distinct_offsets"))
         .alias("missing_offsets"),
         (F.col("lines") - F.col("distinct_offsets")).alias("repeated_lines"))
+
+
+def stream_shard_audit(records: DataFrame) -> DataFrame:
+    """Per stream and shard: records, distinct sequence numbers, redelivered
+    copies (same sequence number again), records keyed by the constant
+    producer key rather than the post key, and the arrival span.
+
+    One aggregation with partial combining, like the landed offset audit.
+    """
+    audit = records.groupBy("stream_name", "shard_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.countDistinct("sequence_number").alias("distinct_sequences"),
+        F.count_if(~F.col("partition_key").rlike("^[0-9]+$")).alias("unkeyed_records"),
+        F.min("approximate_arrival_timestamp").alias("first_arrival"),
+        F.max("approximate_arrival_timestamp").alias("last_arrival"))
+    return audit.select("stream_name", "shard_id", "records", "distinct_sequences",
+                        (F.col("records") - F.col("distinct_sequences")).alias("redelivered"),
+                        "unkeyed_records", "first_arrival", "last_arrival")

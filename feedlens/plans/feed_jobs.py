@@ -248,3 +248,8 @@ def run_category_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFra
 def run_landed_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset gaps and repeats per topic partition of the landed lines."""
     return quality.landed_offset_audit(read_table(spark, tables_dir, "landed_lines"))
+
+
+def run_stream_shard_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redeliveries, unkeyed records and arrival span per stream shard."""
+    return quality.stream_shard_audit(read_table(spark, tables_dir, "stream_records"))
