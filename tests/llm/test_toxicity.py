@@ -11,13 +11,18 @@ def test_block_max_search_finds_the_nearest():
     rng = np.random.default_rng(1)
     terms = np.arange(40, dtype=np.uint64)
     index = t.ToxicIndex(terms, rng.uniform(1, 5, 40), np.zeros(500), np.arange(500), np.ones(500), 0.1)
-    vectors = [index.vector(np.sort(rng.choice(terms, rng.integers(1, 8), replace=False)), np.ones(1)) for _ in range(500)]
+
+    def vector(most):
+        found = np.sort(rng.choice(terms, rng.integers(1, most), replace=False))
+        return index.vector(found, np.ones(len(found)))
+
+    vectors = [vector(8) for _ in range(500)]
     index.add_examples(vectors)
     dense = np.zeros((500, 40))
     for row, (at, weights) in zip(dense, vectors, strict=True):
         row[at] = weights
     for _ in range(50):
-        at, weights = index.vector(np.sort(rng.choice(terms, rng.integers(1, 6), replace=False)), np.ones(1))
+        at, weights = vector(6)
         want = np.sort(dense[:, at] @ weights)[::-1][:15]
         near, cosines = index.nearest(at, weights, 15)
         np.testing.assert_allclose(cosines, want[want > 0], atol=1e-9)
