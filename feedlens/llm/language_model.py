@@ -28,7 +28,7 @@ from feedlens.sources.tables import read_table
 
 BLOCK_WORDS = 500_000
 SHARD_WORDS = 3_000_000
-SMOOTHING = 200.0  # m above
+SMOOTHING = 600.0  # m above
 END = mix(np.array([0], np.uint64), salt=99)[0]  # ends every text and is the context of its first word
 
 BLOCKS = ("block long, doc_id array<long>, held_out array<boolean>, n_tokens array<int>, words array<int>, "
