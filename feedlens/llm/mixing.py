@@ -23,7 +23,7 @@ from feedlens.llm.text_columns import SPACE_CHARS, word_count
 from feedlens.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
-DOCUMENTS_PER_RANGE = 50_000
+DOCUMENTS_PER_RANGE = 5_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = 3) -> DataFrame:
