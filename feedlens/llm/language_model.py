@@ -26,23 +26,35 @@ from feedlens.llm.text_columns import fold
 from feedlens.llm.words import mix, word_slices
 from feedlens.sources.tables import read_table
 
-BLOCK_WORDS = 500_000
+BLOCK_WORDS = 1_000_000
 SHARD_WORDS = 3_000_000
 SMOOTHING = 600.0  # m above
 END = mix(np.array([0], np.uint64), salt=99)[0]  # ends every text and is the context of its first word
 
-BLOCKS = ("block long, doc_id array<long>, held_out array<boolean>, n_tokens array<int>, words array<int>, "
-          "vocabulary array<long>, counts array<int>")
+# Words are positions in the vocabulary.  Binary columns hold arrays as ``_packed`` writes them.
+BLOCKS = ("block long, doc_id array<long>, held_out binary, n_tokens binary, words binary, "
+          "vocabulary binary, counts binary, end long, n_words long")
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """An array of whole numbers or doubles, compressed with the first bytes of all numbers first, and so on."""
+    values = values if values.dtype.kind == "f" else values.astype(np.int64, copy=False)
+    planes = values.view(np.uint8).reshape(len(values), 8).T.tobytes()
+    return values.dtype.kind.encode() + len(values).to_bytes(7, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[1:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.float64 if data[:1] == b"f" else np.int64).reshape(n)
 
 
 def _array(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
-    return batch.column(name)[row].values.to_numpy(zero_copy_only=False)
+    return _unpacked(batch.column(name)[row].as_py())
 
 
-def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-    ends = np.cumsum([0, *map(len, values)])
-    joined = np.concatenate(values) if values else np.empty(0)
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(joined, kind))
+def _arrays(values: list[np.ndarray]) -> pa.Array:
+    return pa.array([_packed(x) for x in values], pa.binary())
 
 
 def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,9 +66,9 @@ def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays(
             [pa.array([uuid.uuid4().int >> 65], pa.int64()),
              pa.array([[None if np.isnan(i) else int(i) for i in ids] if ids.dtype.kind == "f" else ids.tolist()], pa.list_(pa.int64())),
-             _lists([held_out], pa.bool_()), _lists([sizes], pa.int32()), _lists([words], pa.int32()),
-             _lists([vocabulary.view(np.int64)], pa.int64()), _lists([counts], pa.int32())],
-            ["block", "doc_id", "held_out", "n_tokens", "words", "vocabulary", "counts"])
+             *(_arrays([x]) for x in (held_out, sizes, words, vocabulary.view(np.int64), counts)),
+             pa.array([np.searchsorted(vocabulary, END)], pa.int64()), pa.array([len(words)], pa.int64())],
+            ["block", "doc_id", "held_out", "n_tokens", "words", "vocabulary", "counts", "end", "n_words"])
 
     parts, size = [], 0
     for batch in batches:
@@ -80,6 +92,12 @@ def _by_shard(shards: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(shards[order], np.arange(n + 1))
 
 
+def _column(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The arrays of a column joined, and the bounds of each row's array."""
+    parts = [_unpacked(x) for x in table.column(name).to_pylist()]
+    return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+
+
 def _word_shards(vocabulary: np.ndarray, shards: int) -> np.ndarray:
     return (mix(vocabulary.view(np.uint64), salt=3) % np.uint64(shards)).astype(np.int64)
 
@@ -97,26 +115,24 @@ def count_words(blocks: DataFrame, shards: int) -> DataFrame:
                 order, bounds = _by_shard(_word_shards(words, shards), shards)
                 parts = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(shards, block)), pa.array(np.arange(shards)), _lists([words[p] for p in parts], pa.int64()),
-                     _lists([counts[p] for p in parts], pa.int32())], ["block", "shard", "words", "counts"])
+                    [pa.array(np.full(shards, block)), pa.array(np.arange(shards)), _arrays([words[p] for p in parts]),
+                     _arrays([counts[p] for p in parts])], ["block", "shard", "words", "counts"])
 
     def answer(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        asked = table.column("words").combine_chunks()
-        words, at = np.unique(asked.flatten().to_numpy(), return_inverse=True)
-        totals = np.bincount(at, table.column("counts").combine_chunks().flatten().to_numpy(), len(words)).astype(np.int64)
-        bounds = np.concatenate([[0], np.cumsum(asked.value_lengths().to_numpy())])
+        asked, bounds = _column(table, "words")
+        words, at = np.unique(asked, return_inverse=True)
+        totals = np.bincount(at, _column(table, "counts")[0], len(words)).astype(np.int64)
         parts = [at[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         shard = table.column("shard")[0].as_py()
         first = np.arange(len(parts)) == 0
         return pa.table({
             "block": table.column("block"), "shard": table.column("shard"),
-            "ids": _lists([p * shards + shard for p in parts], pa.int64()), "totals": _lists([totals[p] for p in parts], pa.int64()),
+            "ids": _arrays([p * shards + shard for p in parts]), "totals": _arrays([totals[p] for p in parts]),
             "words_seen": pa.array(np.where(first, (totals > 0).sum(), 0)), "tokens_seen": pa.array(np.where(first, totals.sum(), 0))})
 
-    asked = blocks.select("block", "vocabulary", "counts").mapInArrow(ask, "block long, shard long, words array<long>, counts array<int>")
+    asked = blocks.select("block", "vocabulary", "counts").mapInArrow(ask, "block long, shard long, words binary, counts binary")
     return asked.groupBy("shard").applyInArrow(
-        answer, "block long, shard long, ids array<long>, totals array<long>, words_seen long, tokens_seen long")
+        answer, "block long, shard long, ids binary, totals binary, words_seen long, tokens_seen long")
 
 
 def _pairs(words: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,12 +151,10 @@ def _pair_shards(contexts: np.ndarray, words: np.ndarray, totals: np.ndarray, to
 
 def _gathered(batch: pa.RecordBatch, row: int, shards: np.ndarray, n: int, name: str) -> np.ndarray:
     """The shards' answers in the order of the block's own entries."""
-    answers = batch.column("answers")[row].values
-    order, _ = _by_shard(shards, n)
-    by_shard = np.argsort(answers.field("shard").to_numpy())
-    values = answers.field(name).take(pa.array(by_shard)).flatten().to_numpy()
-    out = np.empty(len(order), values.dtype)
-    out[order] = values
+    answers = sorted(batch.column("answers")[row].as_py(), key=lambda answer: answer["shard"])
+    values = np.concatenate([_unpacked(answer[name]) for answer in answers])
+    out = np.empty(len(values), values.dtype)
+    out[_by_shard(shards, n)[0]] = values
     return out
 
 
@@ -152,7 +166,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ``base_score`` (sum of log10 p(w)) and ``score`` (sum of log10 p(w | word before)).
     """
     blocks = stored(docs.select("doc_id", "text", "held_out").mapInArrow(pack_blocks, BLOCKS), "text-blocks")
-    size = blocks.agg(F.sum(F.size("words"))).first()[0] or 0
+    size = blocks.agg(F.sum("n_words")).first()[0] or 0
     shards = size // SHARD_WORDS + 1
     counted = stored(count_words(blocks, shards), "word-counts")
     vocabulary, tokens = (x or 0 for x in counted.agg(F.sum("words_seen"), F.sum("tokens_seen")).first())
@@ -164,9 +178,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 own = _array(batch, "vocabulary", row)
                 of_word = _word_shards(own, shards)
                 ids, totals = (_gathered(batch, row, of_word, shards, name) for name in ("ids", "totals"))
-                words, sizes = _array(batch, "words", row).astype(np.int64), _array(batch, "n_tokens", row)
-                held_out = _array(batch, "held_out", row)
-                pairs, at = _pairs(words, sizes, int(np.searchsorted(own.view(np.uint64), END)))
+                words, sizes = _array(batch, "words", row), _array(batch, "n_tokens", row)
+                held_out = _array(batch, "held_out", row).astype(bool)
+                pairs, at = _pairs(words, sizes, batch.column("end")[row].as_py())
                 counts = np.bincount(at[np.repeat(~held_out, sizes)], minlength=len(pairs))
                 contexts, successors = pairs >> 32, pairs & 0xFFFFFFFF
                 codes = quantise(np.log10((totals + 1) / (tokens + vocabulary + 1)))
@@ -179,64 +193,56 @@ def score_texts(docs: DataFrame) -> DataFrame:
                     head = contexts[part[first]]
                     one = shard == 0
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([block]), pa.array([shard], pa.int64()), _lists([ids[head]], pa.int64()), _lists([totals[head]], pa.int64()),
-                         _lists([np.diff(np.append(first, len(part)))], pa.int32()), _lists([ids[successors[part]]], pa.int64()),
-                         pa.array([codes[successors[part]].tobytes()], pa.binary()), _lists([counts[part]], pa.int32()),
-                         # The first row also carries what the block needs to score its documents later.
-                         _lists([np.add.reduceat(base, starts) if one else base[:0]], pa.float64()),
-                         _lists([np.add.reduceat((totals > 0)[words], starts, dtype=np.int64) if one else words[:0]], pa.int32()),
-                         _lists([totals if one else totals[:0]], pa.int64()), _lists([ids if one else ids[:0]], pa.int64())],
+                        [pa.array([block]), pa.array([shard], pa.int64()), *(_arrays([x]) for x in (
+                            ids[head], totals[head], np.diff(np.append(first, len(part))), ids[successors[part]],
+                            codes[successors[part]], counts[part],
+                            # The first row also carries what the block needs to score its documents later.
+                            np.add.reduceat(base, starts) if one else base[:0],
+                            np.add.reduceat((totals > 0)[words], starts, dtype=np.int64) if one else words[:0],
+                            totals if one else totals[:0], ids if one else ids[:0]))],
                         ["block", "shard", "contexts", "context_totals", "lengths", "successors", "codes", "counts",
                          "base_score", "n_known", "totals", "ids"])
 
     asked = stored(blocks.join(answers, "block").mapInArrow(
-        ask, "block long, shard long, contexts array<long>, context_totals array<long>, lengths array<int>, successors array<long>, "
-             "codes binary, counts array<int>, base_score array<double>, n_known array<int>, totals array<long>, ids array<long>"), "pair-counts")
+        ask, "block long, shard long, contexts binary, context_totals binary, lengths binary, successors binary, codes binary, "
+             "counts binary, base_score binary, n_known binary, totals binary, ids binary"), "pair-counts")
 
     def answer(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-
-        def flat(name: str) -> np.ndarray:
-            return table.column(name).combine_chunks().flatten().to_numpy()
-
-        lengths = flat("lengths")
-        contexts, successors = np.repeat(flat("contexts"), lengths), flat("successors")
-        totals = np.repeat(flat("context_totals"), lengths)
-        alone = restore(np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint8).astype(float))
+        lengths, (successors, bounds) = _column(table, "lengths")[0], _column(table, "successors")
+        contexts, totals = (np.repeat(_column(table, name)[0], lengths) for name in ("contexts", "context_totals"))
+        alone = restore(_column(table, "codes")[0].astype(float))
         order = np.lexsort((successors, contexts))
         new = np.flatnonzero(np.append(True, (np.diff(contexts[order]) != 0) | (np.diff(successors[order]) != 0))[:len(order)])
-        counts = np.add.reduceat(flat("counts")[order], new, dtype=np.int64) if len(new) else new
+        counts = np.add.reduceat(_column(table, "counts")[0][order], new, dtype=np.int64) if len(new) else new
         kept = order[new[counts > 0]]
         smoothed = (counts[counts > 0] + SMOOTHING * 10 ** alone[kept]) / (totals[kept] + SMOOTHING)
         found = TrieLevel(contexts[kept], successors[kept], quantise(np.log10(smoothed))).find(contexts, successors)
-        ends = np.cumsum(table.column("successors").combine_chunks().value_lengths().to_numpy())
         return pa.table({"block": table.column("block"), "shard": table.column("shard"),
-                         "found": pa.array([found[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)], pa.binary())})
+                         "found": _arrays([found[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)])})
 
     found = (asked.select("block", "shard", "contexts", "context_totals", "lengths", "successors", "codes", "counts")
              .groupBy("shard").applyInArrow(answer, "block long, shard long, found binary")
-             .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("shard", "found"))).alias("answers")))
+             .groupBy("block").agg(F.collect_list(F.struct("shard", "found")).alias("answers")))
     known = asked.where("shard = 0").select("block", "base_score", "n_known", "totals", "ids")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                words, sizes = _array(batch, "words", row).astype(np.int64), _array(batch, "n_tokens", row)
-                own, totals, ids = (_array(batch, name, row) for name in ("vocabulary", "totals", "ids"))
-                pairs, at = _pairs(words, sizes, int(np.searchsorted(own.view(np.uint64), END)))
+                words, sizes = _array(batch, "words", row), _array(batch, "n_tokens", row)
+                totals, ids = _array(batch, "totals", row), _array(batch, "ids", row)
+                pairs, at = _pairs(words, sizes, batch.column("end")[row].as_py())
                 contexts, successors = pairs >> 32, pairs & 0xFFFFFFFF
-                order, _ = _by_shard(_pair_shards(ids[contexts], ids[successors], totals[contexts], tokens, shards), shards)
-                codes = np.empty(len(pairs), np.uint8)
-                codes[order] = np.frombuffer(b"".join(batch.column("answers")[row].values.field("found").to_pylist()), np.uint8)
+                of_pair = _pair_shards(ids[contexts], ids[successors], totals[contexts], tokens, shards)
+                codes = _gathered(batch, row, of_pair, shards, "found")
                 unseen = np.log10((totals[successors] + 1) / (tokens + vocabulary + 1) * SMOOTHING / (totals[contexts] + SMOOTHING))
                 scores = np.where(codes > 0, restore(codes.astype(float)), unseen)[at]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[row].values, batch.column("held_out")[row].values, pa.array(sizes, pa.int64()),
+                    [batch.column("doc_id")[row].values, pa.array(_array(batch, "held_out", row).astype(bool)), pa.array(sizes, pa.int64()),
                      pa.array(_array(batch, "n_known", row), pa.int64()), pa.array(np.full(len(sizes), tokens), pa.int64()),
                      pa.array(_array(batch, "base_score", row)), pa.array(np.add.reduceat(scores, np.cumsum(sizes) - sizes))],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return blocks.drop("counts").join(known, "block").join(found, "block").mapInArrow(
+    return blocks.drop("counts", "vocabulary").join(known, "block").join(found, "block").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
