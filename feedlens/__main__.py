@@ -64,6 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--feed", choices=["pin", "geo", "user"], required=True)
     stream.add_argument("--table", required=True)
     stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--stream", default=None,
+                        help="end of the stream or topic name (default: -FEED)")
     stream.add_argument("--clean", action="store_true")
     stream.add_argument("--until-done", action="store_true",
                         help="process what is available, then stop")
@@ -97,7 +99,8 @@ def main(argv: list[str] | None = None) -> int:
         options = dict(item.split("=", 1) for item in args.option)
         records = ingest.read_records(spark, args.format, args.records, options)
         query = ingest.start_ingest(records, args.feed, args.table, args.checkpoint,
-                                    clean=args.clean, available_now=args.until_done)
+                                    clean=args.clean, available_now=args.until_done,
+                                    stream=args.stream)
         run_to_end(query)
     return 0
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 # 'YYYY-MM-DD HH:MM:SS' or with 'T', optional fraction of up to six digits,
 # optional zone offset.  Anything else (for example '0000-00-00 00:00:00',
 # which matches the layout but is no date) gives NULL.
-_FEED_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?([+-]\d{2}:\d{2}|Z)?$"
+_FEED_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?([+-]\d{2}:\d{2}|Z)?\z"
 _HAS_ZONE = r"([+-]\d{2}:\d{2}|Z)$"
 # The layout stream producers write: ISO with 'T', no zone.
-_STREAM_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+_STREAM_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def _read_utc(text: Column) -> Column:

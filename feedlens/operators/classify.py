@@ -69,7 +69,7 @@ def holdout_accuracy(pins: DataFrame, holdout: Column) -> DataFrame:
     """Train without the ``holdout`` rows, then score the held-out labelled
     rows that have a title or tags: ``held_out, correct, accuracy``."""
     labelled = pins.where(F.col("category").isNotNull())
-    model = fit_category_model(labelled.where(~holdout))
+    model = fit_category_model(labelled.where(~F.coalesce(holdout, F.lit(False))))
     test = labelled.where(holdout & (F.col("title").isNotNull() | F.col("tag_list").isNotNull()))
     scored = predict_category(model, test, ["category"])
     return scored.agg(F.count(F.lit(1)).alias("held_out"),

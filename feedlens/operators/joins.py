@@ -87,8 +87,10 @@ def row_digest(df: DataFrame) -> Column:
     """SHA-256 of a canonical JSON encoding of the whole row (NULL kept apart
     from '' and every column named), standing in for the row when counting
     distinct rows: the shuffle then carries 32 bytes instead of the row."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]),
-                            {"ignoreNullFields": "false"}), 256)
+    # Adding 0.0 turns -0.0, which equals 0.0, into it; times keep their microseconds.
+    columns = [(F.col(name) + F.lit(0.0) if kind == "double" else F.col(name)).alias(name) for name, kind in df.dtypes]
+    return F.sha2(F.to_json(F.struct(*columns), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
 
 
 def distinct_row_counts(df: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

@@ -73,10 +73,10 @@ def weighted_lower_quantile(df: DataFrame, group: Sequence[str], value: str,
                     .select(*group, "_b",
                             (F.col("_target") - (F.col("_cum") - F.col("_bw"))).alias("_need")))
 
-    # Level 2: the value inside the chosen bucket (none for all-NULL groups).
-    inside = _join_groups(chosen, base.where(F.col("_v").isNotNull()).drop("_b")
-                          .withColumn("_b", F.shiftright(F.col("_v"), _BITS)),
-                          group + ["_b"], "left")
+    # Level 2: the value inside the chosen bucket.  The NULL bucket of a group
+    # without values holds one row, its NULL.  Both levels read the same ``base``,
+    # so Spark computes it once.
+    inside = _join_groups(chosen, base, group + ["_b"])
     running = inside.withColumn("_cum", F.sum("_w").over(
         by_group.orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)))
     picked = running.where(F.col("_v").isNull()

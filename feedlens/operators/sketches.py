@@ -19,7 +19,7 @@ def approx_distinct_posters_by_country(pin: DataFrame, geo: DataFrame,
         F.approx_count_distinct("poster_name", rsd).alias("distinct_posters"))
 
 
-def approx_follower_quantiles_by_category(pin: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_follower_quantiles_by_category(pin: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Quartiles and 99th percentile of follower counts per category with a
     mergeable quantile sketch (rank error at most n / ``accuracy``)."""
     qs = F.percentile_approx("follower_count", [0.25, 0.5, 0.75, 0.99], accuracy)

@@ -68,17 +68,22 @@ def drawn_messages(sources: dict[str, DataFrame], app: str, kind: str,
     return out
 
 
-def _send(spark: SparkSession, messages: DataFrame, sender) -> DataFrame:
+def _send(spark: SparkSession, messages: DataFrame, sender, purpose: str) -> DataFrame:
     """Materialise the messages once (cutting lineage, so a lost executor does
     not redraw them), send them, and return what was sent."""
     checkpoint_root(spark)
     sent = messages.checkpoint()
-    publish.publish(sent, sender)
+    _deliver(spark, sent, sender, purpose)
     return sent
 
 
-def _default_sender(spark: SparkSession, purpose: str):
-    return publish.FileSender(new_work_dir(spark, purpose))
+def _deliver(spark: SparkSession, messages: DataFrame, sender, purpose: str) -> None:
+    """Send the messages; without a sender, store them as JSON lines in a new
+    folder under the checkpoint folder, on whatever filesystem that is."""
+    if sender:
+        publish.publish(messages, sender)
+    else:
+        messages.write.json(new_work_dir(spark, purpose))
 
 
 def run_slice_by_offset(spark: SparkSession, tables_dir: str, offset: int = 10,
@@ -116,7 +121,7 @@ def run_publish_topic(spark: SparkSession, tables_dir: str, app: str = DEFAULT_A
                       sender=None) -> DataFrame:
     """Every source row to its feed's topic; returns the messages."""
     messages = all_topic_messages(source_tables(spark, tables_dir), app)
-    publish.publish(messages, sender or _default_sender(spark, "published-topics"))
+    _deliver(spark, messages, sender, "published-topics")
     return messages
 
 
@@ -124,7 +129,7 @@ def run_publish_stream(spark: SparkSession, tables_dir: str, app: str = DEFAULT_
                        sender=None) -> DataFrame:
     """Every source row to its feed's stream, spread by post key; returns the messages."""
     messages = all_stream_messages(source_tables(spark, tables_dir), app)
-    publish.publish(messages, sender or _default_sender(spark, "published-streams"))
+    _deliver(spark, messages, sender, "published-streams")
     return messages
 
 
@@ -132,11 +137,11 @@ def run_produce_topic_messages(spark: SparkSession, tables_dir: str, app: str =
                                draws: int = sampling.DEFAULT_DRAWS, sender=None) -> DataFrame:
     """The topic producer: seeded draws, rows at the drawn offsets, wrapped messages."""
     messages = drawn_messages(source_tables(spark, tables_dir), app, "topic", draws)
-    return _send(spark, messages, sender or _default_sender(spark, "produced-topics"))
+    return _send(spark, messages, sender, "produced-topics")
 
 
 def run_produce_stream_records(spark: SparkSession, tables_dir: str, app: str = DEFAULT_APP,
                                draws: int = sampling.DEFAULT_DRAWS, sender=None) -> DataFrame:
     """The stream producer: seeded draws, rows at the drawn offsets, stream envelopes."""
     messages = drawn_messages(source_tables(spark, tables_dir), app, "stream", draws)
-    return _send(spark, messages, sender or _default_sender(spark, "produced-streams"))
+    return _send(spark, messages, sender, "produced-streams")

@@ -92,6 +92,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    hpath, fs = _filesystem(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file.  Unlike Spark's readers this sees names that start with ``_``."""
+    hpath, fs = _filesystem(spark, path)
+    source = fs.open(hpath)
+    try:
+        return bytes(source.readAllBytes()).decode("utf-8")
+    finally:
+        source.close()
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder; empty when it is missing."""
     hpath, fs = _filesystem(spark, path)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 def key_bounds(spark: SparkSession, url: str, table: str, key: str,
                properties: dict[str, str]) -> tuple[int | None, int | None]:
     """Smallest and largest key, read with one aggregate query."""
+    # The database's own quotes, since a key such as ``index`` may be a reserved word.
+    key = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(key)
     query = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) key_bounds"
     row = spark.read.jdbc(url, query, properties=properties).first()
     return (row["lo"], row["hi"]) if row else (None, None)

@@ -5,6 +5,7 @@ topic partition.  Lines are read as text and parsed against the declared
 schema of their feed, so there is no inference pass and every line gives
 exactly one row:
 
+* only a line feed ends a line;
 * one leading byte-order mark is ignored;
 * a line that is not one complete JSON object gives NULL in every field and
   its full text in ``_corrupt_record``;
@@ -44,13 +45,14 @@ def topic_glob(landing_root: str, feed: str = "*", partition: int | str = "*") -
 
 
 def read_landed_lines(spark: SparkSession, landing_root: str, feed: str = "*",
-                      partition: int | str = "*") -> DataFrame:
+                      partition: int | str = "*", files: str = "*.json") -> DataFrame:
     """Raw lines with their ``topic``, ``partition`` and ``file_name``
-    (relative to the landing root).  Empty when no folder matches."""
+    (relative to the landing root).  ``files`` is the pattern of file names to
+    read, for example ``*.json.gz``.  Empty when no folder matches."""
     pattern = topic_glob(landing_root, feed, partition)
     if not glob_matches(spark, pattern):
         return spark.createDataFrame([], "topic string, partition int, file_name string, line string")
-    raw = spark.read.schema(LINE_SCHEMA).option("pathGlobFilter", "*.json").text(pattern)
+    raw = spark.read.schema(LINE_SCHEMA).option("pathGlobFilter", files).option("lineSep", "\n").text(pattern)
     return with_file_columns(raw)
 
 
@@ -86,8 +88,12 @@ def is_malformed(line: Column, parsed_corrupt: Column | None = None) -> Column:
     if parsed_corrupt is None:
         parsed_corrupt = F.from_json(text, _SYNTAX_ONLY, {
             "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})[CORRUPT_COLUMN]
-    return ~shaped | F.when(parsed_corrupt.isNotNull(), F.json_object_keys(text).isNull()) \
-        .otherwise(F.lit(False))
+    # As the only item of an array the text must give one item: a second object,
+    # text after the object and single quotes all fail.
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return ~shaped | F.coalesce(F.size(items) != 1, F.lit(True)) \
+        | F.when(parsed_corrupt.isNotNull(), F.json_object_keys(text).isNull()).otherwise(F.lit(False))
 
 
 def parse_json_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import urllib.parse
 import urllib.request
 import uuid
 from collections.abc import Iterable
@@ -24,6 +25,7 @@ BATCH_SIZE = 500
 def _time_text(ts: Column, separator: str) -> Column:
     """'YYYY-MM-DD HH:MM:SS' (or with 'T') in UTC, '.ffffff' only when the
     microseconds are not zero."""
+    ts = ts.cast("timestamp")
     micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
     base = F.date_format(ts, f"yyyy-MM-dd'{separator}'HH:mm:ss")
     return F.when(ts.isNotNull(), F.concat(base, F.when(
@@ -37,7 +39,7 @@ def row_struct(df: DataFrame, separator: str = " ", exclude: tuple[str, ...] = (
         if f.name in exclude:
             continue
         c = F.col(f.name)
-        if isinstance(f.dataType, T.TimestampType):
+        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
             c = _time_text(c, separator)
         cols.append(c.alias(f.name))
     return F.struct(*cols)
@@ -76,13 +78,16 @@ def stream_messages(source: DataFrame, feed: str, key: str, app: str) -> DataFra
 
 
 class FileSender:
-    """Deliver message batches as JSON-lines files in a shared folder.
+    """Deliver message batches as JSON-lines files in a folder that all executors mount.
 
     Each call writes one new file, so a retried task writes its batch again
     under a new name (at least once)."""
 
     def __init__(self, folder: str):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
+        scheme, _, path = folder.rpartition(":")
+        if scheme not in ("", "file"):
+            raise ValueError(f"{folder} is no path of a mounted folder")
+        self.folder = path
 
     def __call__(self, batch: list[dict]) -> None:
         os.makedirs(self.folder, exist_ok=True)
@@ -94,16 +99,21 @@ class FileSender:
 
 
 class HttpSender:
-    """POST each message to a REST endpoint (for example a topic proxy);
-    any reply other than 2xx raises so Spark retries the task."""
+    """Send each message to a REST endpoint (for example a topic proxy);
+    any reply other than 2xx raises so Spark retries the task.
 
-    def __init__(self, url: str, headers: dict[str, str] | None = None, timeout: float = 30):
-        self.url, self.headers, self.timeout = url, headers or {}, timeout
+    ``url`` may hold ``{topic}`` or ``{stream_name}``, which each message fills
+    in, so one sender serves several topics or streams.  ``method`` is POST or PUT.
+    """
+
+    def __init__(self, url: str, headers: dict[str, str] | None = None, timeout: float = 30, method: str = "POST"):
+        self.url, self.headers, self.timeout, self.method = url, headers or {}, timeout, method
 
     def __call__(self, batch: list[dict]) -> None:
         for record in batch:
             request = urllib.request.Request(
-                self.url, data=record["message"].encode("utf-8"), method="POST",
+                self.url.format_map({k: urllib.parse.quote(str(v), safe="") for k, v in record.items()}),
+                data=record["message"].encode("utf-8"), method=self.method,
                 headers={"Content-Type": "application/json", **self.headers})
             with urllib.request.urlopen(request, timeout=self.timeout) as reply:
                 if not 200 <= reply.status < 300:

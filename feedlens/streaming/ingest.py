@@ -18,7 +18,7 @@ from feedlens.operators.cleaning import clean_geo, clean_pin_columns, clean_user
 from feedlens.schemas import CORRUPT_COLUMN, FEEDS, STREAM_RECORD, with_corrupt_column
 from feedlens.sources.landed import is_malformed
 from feedlens.session import path_exists
-from feedlens.streaming.sinks import append_to_table
+from feedlens.streaming.sinks import FILE_SOURCE, append_to_table
 
 FEED_NAMES = ("pin", "geo", "user")
 
@@ -43,7 +43,7 @@ def read_records(spark: SparkSession, fmt: str, path: str | None = None,
     record (pass the source's own option, such as ``initialPosition`` or
     ``startingOffsets``, in ``options``).  File sources get ``schema``; other
     sources' columns are renamed to the record schema (see ``normalize_records``)."""
-    reader = spark.readStream.format(fmt).options(**(options or {}))
+    reader = spark.readStream.format(fmt).options(**{**(FILE_SOURCE if fmt in FILE_FORMATS else {}), **(options or {})})
     if schema is not None and fmt in FILE_FORMATS:
         reader = reader.schema(schema)
     stream = reader.load(path) if path else reader.load()
@@ -98,13 +98,14 @@ def decode_payloads(records: DataFrame, feed: str) -> DataFrame:
     return step.select(*cols)
 
 
-def feed_records(records: DataFrame, feed: str) -> DataFrame:
-    """Records of one stream, chosen by the stream name's ``-<feed>`` suffix."""
-    return records.where(F.col("stream_name").endswith(f"-{feed}"))
+def feed_records(records: DataFrame, feed: str, stream: str | None = None) -> DataFrame:
+    """Records of one feed: those whose stream or topic name ends with ``stream``
+    (default ``-<feed>``; a topic such as ``app.pin`` needs its own name or ``.pin``)."""
+    return records.where(F.col("stream_name").endswith(stream or f"-{feed}"))
 
 
-def decoded_feed(records: DataFrame, feed: str, clean: bool = False) -> DataFrame:
-    rows = decode_payloads(feed_records(records, feed), feed)
+def decoded_feed(records: DataFrame, feed: str, clean: bool = False, stream: str | None = None) -> DataFrame:
+    rows = decode_payloads(feed_records(records, feed, stream), feed)
     if not clean:
         return rows
     if feed == "pin":
@@ -115,26 +116,29 @@ def decoded_feed(records: DataFrame, feed: str, clean: bool = False) -> DataFram
 
 def start_ingest(records: DataFrame, feed: str, table_path: str, checkpoint: str,
                  table_name: str | None = None, clean: bool = False,
-                 available_now: bool = False) -> StreamingQuery:
-    """Append one decoded stream to its table; returns the running query."""
-    return append_to_table(decoded_feed(records, feed, clean), table_path, checkpoint,
+                 available_now: bool = False, stream: str | None = None) -> StreamingQuery:
+    """Append one decoded stream to its table; returns the running query.
+    ``stream`` is the end of the stream's name (see ``feed_records``)."""
+    return append_to_table(decoded_feed(records, feed, clean, stream), table_path, checkpoint,
                            table_name=table_name, available_now=available_now,
                            query_name=None)
 
 
 def start_ingest_all(records: DataFrame, table_paths: dict[str, str],
-                     checkpoints: dict[str, str], available_now: bool = False
-                     ) -> dict[str, StreamingQuery]:
-    """One running query per feed, each with its own table and checkpoint.
+                     checkpoints: dict[str, str], available_now: bool = False,
+                     table_names: dict[str, str] | None = None) -> dict[str, StreamingQuery]:
+    """One running query per feed, each with its own table and checkpoint, and
+    its name in the catalog if ``table_names`` has one.
     The handles go back to the caller, who decides when to stop them."""
     if len(set(checkpoints.values())) != len(checkpoints):
         raise ValueError("each stream needs its own checkpoint")
     return {feed: start_ingest(records, feed, table_paths[feed], checkpoints[feed],
+                               table_name=(table_names or {}).get(feed),
                                available_now=available_now) for feed in table_paths}
 
 
 def start_replay(records: DataFrame, feed: str, new_table_path: str, new_checkpoint: str,
-                 available_now: bool = False) -> StreamingQuery:
+                 available_now: bool = False, table_name: str | None = None) -> StreamingQuery:
     """Reprocess a stream from its earliest record into a new table with a new
     checkpoint.  Both must not exist yet; earlier tables are left alone."""
     spark = records.sparkSession
@@ -142,4 +146,4 @@ def start_replay(records: DataFrame, feed: str, new_table_path: str, new_checkpo
         if path_exists(spark, path):
             raise FileExistsError(f"replay needs a new table and checkpoint; {path} exists")
     return start_ingest(records, feed, new_table_path, new_checkpoint,
-                        available_now=available_now)
+                        table_name=table_name, available_now=available_now)

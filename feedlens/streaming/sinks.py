@@ -8,18 +8,47 @@ silently drop the new rows; ``guard_checkpoint`` refuses that combination.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.session import list_dir, shuffle_partitions
+from feedlens.session import list_dir, path_exists, read_text, shuffle_partitions, write_text
+
+
+# Spark's file source skips files a week older than the newest one unless told
+# otherwise.  In return it remembers the name of every file it has seen.
+FILE_SOURCE = {"maxFileAge": "36500d"}
+_OWNER = "_written_by"
 
 
 class CheckpointMismatch(RuntimeError):
-    """A table with a sink log was paired with a checkpoint that never wrote it."""
+    """A table was paired with a checkpoint that never wrote it."""
+
+
+def _query_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """The id a checkpoint gave its query when it first started."""
+    path = f"{checkpoint.rstrip('/')}/metadata"
+    return json.loads(read_text(spark, path))["id"] if path_exists(spark, path) else None
+
+
+def tie_to_table(query: StreamingQuery, spark: SparkSession, table_path: str) -> StreamingQuery:
+    """Note in the table's folder which query writes it, for ``guard_checkpoint``."""
+    note = f"{table_path.rstrip('/')}/{_OWNER}"
+    if not path_exists(spark, note):
+        write_text(spark, note, query.id)
+    return query
 
 
 def guard_checkpoint(spark: SparkSession, table_path: str, checkpoint: str) -> None:
-    """Raise unless the table has no sink log yet or the checkpoint has progress."""
+    """Raise if the table was written from another checkpoint.
+
+    Its folder notes the query that writes it; a table without that note must
+    have no sink log yet, or the checkpoint must have progress."""
+    note = f"{table_path.rstrip('/')}/{_OWNER}"
+    if path_exists(spark, note) and read_text(spark, note) != _query_id(spark, checkpoint):
+        raise CheckpointMismatch(f"{table_path} is not written from checkpoint {checkpoint}; "
+                                 "resume with the table's own checkpoint or write a new table")
     has_log = bool(list_dir(spark, f"{table_path.rstrip('/')}/_spark_metadata"))
     has_progress = bool(list_dir(spark, f"{checkpoint.rstrip('/')}/commits")) or \
         bool(list_dir(spark, f"{checkpoint.rstrip('/')}/offsets"))
@@ -45,7 +74,8 @@ def append_to_table(stream: DataFrame, table_path: str, checkpoint: str,
     if available_now:
         writer = writer.trigger(availableNow=True)
     with shuffle_partitions(stream.sparkSession, state_partitions):
-        return writer.toTable(table_name) if table_name else writer.start()
+        query = writer.toTable(table_name) if table_name else writer.start()
+    return tie_to_table(query, stream.sparkSession, table_path)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
