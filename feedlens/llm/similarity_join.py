@@ -30,7 +30,7 @@ from feedlens.llm.storage import stored
 from feedlens.llm.words import mix, word_slices
 from feedlens.sources.tables import read_table
 
-PARTS = 2  # parts in a group
+PARTS = 3  # parts in a group
 SPOILED = 1  # parts of a group that may differ
 BLOCK_SETS = 1_500
 BLOCK_SHINGLES = 1_000_000
@@ -102,16 +102,18 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def document_sets(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, hash of its shingle set (NULL without words) and the set's size."""
+def document_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """doc_id, hash of its shingle set (NULL without words), the set's size and size band."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [(set_hash(s) if len(s) else None, len(s)) for s in shingle_sets(batch.column("text"), width)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([h for h, _ in sets], pa.int64()),
-                                              pa.array([n for _, n in sets], pa.int64())], ["doc_id", "set", "n_shingles"])
+                                              pa.array([n for _, n in sets], pa.int64()),
+                                              pa.array([size_bands(percent, n)[0][0] for _, n in sets], pa.int64())],
+                                             ["doc_id", "set", "n_shingles", "band"])
 
     number = F.lit(0).cast("long")
-    schema = docs.select("doc_id", F.when(number == 1, number).alias("set"), number.alias("n_shingles")).schema
+    schema = docs.select("doc_id", F.when(number == 1, number).alias("set"), number.alias("n_shingles"), number.alias("band")).schema
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
@@ -182,10 +184,17 @@ def linked_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> Itera
 def verified_links(docs: DataFrame, described: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, root) pairs of similar sets that connect all similar sets of each family."""
     members = (
-        described.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("member"), F.max("n_shingles").alias("size"))
+        described.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("member"), F.max("n_shingles").alias("size"), F.max("band").alias("band"))
         .join(families.select(F.col("node").alias("set"), F.col("root").alias("family")), "set"))
     members = stored(members, "family-members")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    # Similar sets lie in the same size band or in neighbouring ones, so a large
+    # family falls apart into one for each two bands.
+    large = members.groupBy("family").agg(blocks.alias("blocks")).where("blocks > 1").select(F.col("family").alias("large"))
+    two_bands = F.array(*[F.xxhash64("family", F.col("band") + i) for i in (0, 1)])
+    members = stored(members.join(large, F.col("family") == F.col("large"), "left").select(
+        "set", "member", "size", F.explode(F.when(F.col("large").isNull(), F.array("family")).otherwise(two_bands)).alias("family")),
+        "family-members")
     sizes = stored(members.groupBy("family").agg(blocks.alias("blocks"), F.sum("size").alias("shingles")), "family-sizes")
     bins = max(1, (sizes.where("blocks = 1").agg(F.sum("shingles")).first()[0] or 0) // BLOCK_SHINGLES * 2)
     # A family of several blocks is compared block by block: a task for each two blocks, and for each alone.
@@ -225,7 +234,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     and ``component_id``, the smallest doc_id that links lead to, the own one
     included.  Documents without words are linked with nothing.
     """
-    described = stored(document_sets(docs, width), "document-sets")
+    described = stored(document_sets(docs, width, percent), "document-sets")
     candidates = connected_components(candidate_links(docs, width, percent))
     families = stored(candidates.unionByName(
         candidates.select(F.col("root").alias("node"), "root").distinct()), "families")
