@@ -27,7 +27,7 @@ from feedlens.llm.words import mix, word_slices
 from feedlens.sources.tables import read_table
 
 BLOCK_WORDS = 1_000_000
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 1_500_000
 SMOOTHING = 600.0  # m above
 END = mix(np.array([0], np.uint64), salt=99)[0]  # ends every text and is the context of its first word
 
@@ -99,7 +99,8 @@ def _column(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_shards(vocabulary: np.ndarray, shards: int) -> np.ndarray:
-    return (mix(vocabulary.view(np.uint64), salt=3) % np.uint64(shards)).astype(np.int64)
+    """Ranges of hashes, so that a sorted vocabulary is in the order of its shards."""
+    return ((vocabulary.view(np.uint64) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
 def count_words(blocks: DataFrame, shards: int) -> DataFrame:
@@ -149,13 +150,10 @@ def _pair_shards(contexts: np.ndarray, words: np.ndarray, totals: np.ndarray, to
     return ((mix(contexts.astype(np.uint64)) + mix(words.astype(np.uint64)) % spread) % np.uint64(shards)).astype(np.int64)
 
 
-def _gathered(batch: pa.RecordBatch, row: int, shards: np.ndarray, n: int, name: str) -> np.ndarray:
-    """The shards' answers in the order of the block's own entries."""
+def _gathered(batch: pa.RecordBatch, row: int, name: str) -> np.ndarray:
+    """The answers to a block, in the order of the shards."""
     answers = sorted(batch.column("answers")[row].as_py(), key=lambda answer: answer["shard"])
-    values = np.concatenate([_unpacked(answer[name]) for answer in answers])
-    out = np.empty(len(values), values.dtype)
-    out[_by_shard(shards, n)[0]] = values
-    return out
+    return np.concatenate([_unpacked(answer[name]) for answer in answers])
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -175,9 +173,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in enumerate(batch.column("block").to_pylist()):
-                own = _array(batch, "vocabulary", row)
-                of_word = _word_shards(own, shards)
-                ids, totals = (_gathered(batch, row, of_word, shards, name) for name in ("ids", "totals"))
+                ids, totals = _gathered(batch, row, "ids"), _gathered(batch, row, "totals")
                 words, sizes = _array(batch, "words", row), _array(batch, "n_tokens", row)
                 held_out = _array(batch, "held_out", row).astype(bool)
                 pairs, at = _pairs(words, sizes, batch.column("end")[row].as_py())
@@ -203,7 +199,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                         ["block", "shard", "contexts", "context_totals", "lengths", "successors", "codes", "counts",
                          "base_score", "n_known", "totals", "ids"])
 
-    asked = stored(blocks.join(answers, "block").mapInArrow(
+    asked = stored(blocks.drop("vocabulary", "counts", "doc_id").join(answers, "block").mapInArrow(
         ask, "block long, shard long, contexts binary, context_totals binary, lengths binary, successors binary, codes binary, "
              "counts binary, base_score binary, n_known binary, totals binary, ids binary"), "pair-counts")
 
@@ -233,7 +229,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 pairs, at = _pairs(words, sizes, batch.column("end")[row].as_py())
                 contexts, successors = pairs >> 32, pairs & 0xFFFFFFFF
                 of_pair = _pair_shards(ids[contexts], ids[successors], totals[contexts], tokens, shards)
-                codes = _gathered(batch, row, of_pair, shards, "found")
+                codes = np.empty(len(pairs), np.int64)
+                codes[_by_shard(of_pair, shards)[0]] = _gathered(batch, row, "found")
                 unseen = np.log10((totals[successors] + 1) / (tokens + vocabulary + 1) * SMOOTHING / (totals[contexts] + SMOOTHING))
                 scores = np.where(codes > 0, restore(codes.astype(float)), unseen)[at]
                 yield pa.RecordBatch.from_arrays(
