@@ -132,9 +132,13 @@ def _with_distance(rows: DataFrame, spread: DataFrame) -> DataFrame:
 
 
 def _core(rows: DataFrame, by: Column) -> DataFrame:
-    """The ``CORE_SHARE`` of each group with the smallest ``by`` (quantile within 1/1000 of the group)."""
+    """The ``CORE_SHARE`` of each group with the smallest ``by`` (quantile within 1/1000 of the group).
+
+    The limits are stored so that their size is known and rows need not be
+    shuffled by group to meet them; one group may hold most rows.
+    """
     ranked = rows.withColumn("by", by)
-    limits = ranked.groupBy("cloud").agg(F.percentile_approx("by", CORE_SHARE, 1000).alias("limit"))
+    limits = stored(ranked.groupBy("cloud").agg(F.percentile_approx("by", CORE_SHARE, 1000).alias("limit")), "quality-limits")
     return ranked.join(limits, "cloud").where("by <= limit").select(*rows.columns)
 
 
@@ -156,7 +160,8 @@ def outlier_distances(statistics: DataFrame) -> DataFrame:
         F.coalesce(own, shared).alias("of"), (F.col("docs") >= LEAST_GROUP).alias("own")))).drop("of_lang", "of_source", "docs"),
         "quality-statistics")
     sound = rows.where(~F.col("base_failed")).select("cloud", *[f.name for f in FEATURES])
-    medians = sound.groupBy("cloud").agg(*[F.percentile_approx(f.name, 0.5, 1000).alias(f"median_{f.name}") for f in FEATURES])
+    medians = stored(sound.groupBy("cloud").agg(
+        *[F.percentile_approx(f.name, 0.5, 1000).alias(f"median_{f.name}") for f in FEATURES]), "quality-medians")
     start = sum(((F.col(f.name) - F.col(f"median_{f.name}")) / f.least) ** 2 for f in FEATURES)
     core = _core(sound.join(medians, "cloud"), start).select("cloud", *[f.name for f in FEATURES])
     for _ in range(CONCENTRATION_STEPS):
