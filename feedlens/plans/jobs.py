@@ -21,21 +21,23 @@ from feedlens.plans import reports
 from feedlens.session import new_work_dir, use_utc
 from feedlens.sources.tables import read_table, write_table
 
-# The ten reports of the daily job, with the cleaned feeds each one reads.
+# The reports of the daily job, with the cleaned feeds each one reads.
 REPORTS: list[tuple[str, Callable[..., DataFrame], tuple[str, ...]]] = [
     ("top_category_by_country", reports.top_category_by_country, ("pin", "geo")),
     ("category_counts_by_year", reports.category_counts_by_year, ("pin", "geo")),
     ("top_poster_by_country", reports.top_poster_by_country, ("pin", "geo")),
-    ("top_poster_country", lambda p, g: reports.top_poster_country(
-        reports.top_poster_by_country(p, g)), ("pin", "geo")),
     ("top_category_by_age", reports.top_category_by_age, ("pin", "user")),
     ("median_followers_by_age", reports.median_followers_by_age, ("pin", "user")),
     ("users_joined_by_year", reports.users_joined_by_year, ("user",)),
-    ("posts_by_year", reports.posts_by_year, ("pin", "geo")),
     ("median_followers_by_join_year", reports.median_followers_by_join_year, ("pin", "user")),
     ("median_followers_by_age_and_year", reports.median_followers_by_age_and_year,
      ("pin", "user")),
 ]
+# Reports made from another stored report.
+SUMMARIES: list[tuple[str, Callable[..., DataFrame], str]] = [
+    ("top_poster_country", reports.top_poster_country, "top_poster_by_country"),
+    ("posts_by_year", reports.posts_by_year_from_categories, "category_counts_by_year"),
+]
 
 
 def store_cleaned_feeds(pin_raw: DataFrame, geo_raw: DataFrame, user_raw: DataFrame,
@@ -64,21 +66,28 @@ def all_reports(pin_raw: DataFrame, geo_raw: DataFrame, user_raw: DataFrame,
     named after it (``output_root/<report>``) and return ``report, rows``.
 
     The reports are independent Spark jobs over the stored cleaned feeds, so
-    they are submitted together (at most ``parallel`` at once; default all
-    ten) and share the cluster.
+    they are submitted together (at most ``parallel`` at once; default all)
+    and share the cluster.  A summary follows the report it is made from.
     """
     spark = pin_raw.sparkSession
     use_utc(spark)
     feeds = store_cleaned_feeds(pin_raw, geo_raw, user_raw, output_root)
 
+    root = output_root.rstrip("/")
+
+    def store(name, df):
+        return name, _store_counted(df, f"{root}/{name}", name if register else None)
+
     def run(report):
         name, build, inputs = report
-        rows = _store_counted(build(*[feeds[i] for i in inputs]),
-                              f"{output_root.rstrip('/')}/{name}", name if register else None)
-        return name, rows
+        stored = [store(name, build(*[feeds[i] for i in inputs]))]
+        for summary, summarise, source in SUMMARIES:
+            if source == name:
+                stored.append(store(summary, summarise(spark.read.parquet(f"{root}/{name}"))))
+        return stored
 
     with ThreadPoolExecutor(max_workers=max(1, parallel or len(REPORTS))) as pool:
-        counts = list(pool.map(run, REPORTS))
+        counts = [count for counts in pool.map(run, REPORTS) for count in counts]
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 

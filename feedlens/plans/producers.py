@@ -133,15 +133,22 @@ def run_publish_stream(spark: SparkSession, tables_dir: str, app: str = DEFAULT_
     return messages
 
 
+def produce_messages(sources: dict[str, DataFrame], kind: str, app: str = DEFAULT_APP,
+                     draws: int = sampling.DEFAULT_DRAWS, sender=None) -> DataFrame:
+    """Send the rows of seeded draws from the pin, geo and user tables of ``sources``
+    (from ``database_sources``, for example) and return the messages; ``kind`` is
+    "topic" or "stream"."""
+    messages = drawn_messages(sources, app, kind, draws)
+    return _send(messages.sparkSession, messages, sender, f"produced-{kind}s")
+
+
 def run_produce_topic_messages(spark: SparkSession, tables_dir: str, app: str = DEFAULT_APP,
                                draws: int = sampling.DEFAULT_DRAWS, sender=None) -> DataFrame:
     """The topic producer: seeded draws, rows at the drawn offsets, wrapped messages."""
-    messages = drawn_messages(source_tables(spark, tables_dir), app, "topic", draws)
-    return _send(spark, messages, sender, "produced-topics")
+    return produce_messages(source_tables(spark, tables_dir), "topic", app, draws, sender)
 
 
 def run_produce_stream_records(spark: SparkSession, tables_dir: str, app: str = DEFAULT_APP,
                                draws: int = sampling.DEFAULT_DRAWS, sender=None) -> DataFrame:
     """The stream producer: seeded draws, rows at the drawn offsets, stream envelopes."""
-    messages = drawn_messages(source_tables(spark, tables_dir), app, "stream", draws)
-    return _send(spark, messages, sender, "produced-streams")
+    return produce_messages(source_tables(spark, tables_dir), "stream", app, draws, sender)

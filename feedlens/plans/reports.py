@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import (age_band_catch_all, age_band_strict, in_year_range,
                                 split_tags, utc_year)
-from feedlens.operators.joins import (distinct_join, distinct_joined_counts, joined_counts,
-                                      weighted_pairs)
+from feedlens.operators.joins import distinct_joined_counts, joined_counts, weighted_pairs
 from feedlens.operators.quantiles import weighted_lower_quantile
 from feedlens.operators.ranking import top_k, top_one, top_with_ties
 
@@ -65,6 +64,11 @@ def posts_by_year(pin: DataFrame, geo: DataFrame,
         .select("post_year", "post_count")
 
 
+def posts_by_year_from_categories(category_counts: DataFrame) -> DataFrame:
+    """``posts_by_year`` summed from ``category_counts_by_year``."""
+    return category_counts.groupBy("post_year").agg(F.sum("category_count").alias("post_count"))
+
+
 def monthly_posts_by_category(pin: DataFrame, geo: DataFrame) -> DataFrame:
     """Joined rows per calendar month (first day, as a date) and category."""
     months = geo.where(F.col("timestamp").isNotNull()) \
@@ -77,12 +81,13 @@ def top_poster_by_country(pin: DataFrame, geo: DataFrame) -> DataFrame:
     """Per country, the poster of the single joined row with the largest
     follower count (NULL lowest), ties to the smallest poster name (NULL last).
 
-    Only the best row matters, not how often it repeats, so each side is
-    reduced to distinct values before the join.
+    Only the best row matters, so each post key keeps its best row and its
+    distinct countries before the join.
     """
-    pairs = distinct_join(pin, geo, "ind", ["poster_name", "follower_count"], ["country"])
-    best = top_one(pairs, ["country"], [F.col("follower_count").desc_nulls_last(),
-                                        F.col("poster_name").asc_nulls_last()])
+    order = [F.col("follower_count").desc_nulls_last(), F.col("poster_name").asc_nulls_last()]
+    leaders = top_one(pin.where(F.col("ind").isNotNull()).select("ind", "poster_name", "follower_count"), ["ind"], order)
+    countries = geo.where(F.col("ind").isNotNull()).select("ind", "country").distinct()
+    best = top_one(leaders.join(countries, "ind"), ["country"], order)
     return best.select("country", "poster_name", "follower_count")
 
 

@@ -1,9 +1,11 @@
 """Rows by position in key order, and seeded samples drawn with replacement.
 
 A producer picks database rows by zero-based offset.  Offsets are positions
-in ascending key order, computed without a single-partition sort:
+in ascending key order.  Rows are first counted per key range, which tells the
+ranges that hold the wanted positions; only keys in those are read again and
+numbered, without a single-partition sort:
 
-1. only the key column is range-partitioned and sorted within partitions;
+1. the keys are range-partitioned and sorted within partitions;
 2. rows per range partition are counted (one row per partition);
 3. a running sum over those counts gives each partition's first position;
 4. a row's position is its partition's first position plus its index inside
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlens.session import checkpoint_root
 
@@ -26,8 +29,8 @@ from feedlens.session import checkpoint_root
 DEFAULT_SEED = 100
 DEFAULT_OFFSETS = 11001
 DEFAULT_DRAWS = 100000
-# Key sets up to this size are broadcast to the join; larger ones shuffle.
-BROADCAST_KEYS = 1_000_000
+# Key ranges that rows are counted in to find a position.
+RANGES = 10_000
 
 _LOW_33_BITS = (1 << 33) - 1
 
@@ -56,9 +59,38 @@ def key_positions(df: DataFrame, key: str, partitions: int | None = None) -> Dat
                         .alias("position")))
 
 
-def _rows_for_keys(df: DataFrame, key: str, keys: DataFrame, expected: int) -> DataFrame:
-    keys = F.broadcast(keys) if expected <= BROADCAST_KEYS else keys
-    return df.join(keys, key)
+def _key_ranges(df: DataFrame, key: str) -> list:
+    """Smallest key (``low``), largest key (``high``) and ``rows`` of each range, in key order, NULL first.
+
+    Keys that are not numbers make one range."""
+    numeric = isinstance(df.schema[key].dataType, T.NumericType)
+    number = F.col(key).cast("double") if numeric else F.lit(None).cast("double")
+    low, high = df.agg(F.min(number), F.max(number)).first()
+    # Infinite bounds have no ranges (NULL): all keys then share the last one.
+    place = F.coalesce(F.width_bucket(number, F.lit(low), F.lit(high), F.lit(RANGES)), F.lit(RANGES + 2)) if low != high else F.lit(0)
+    found = (df.groupBy(F.when(F.col(key).isNull(), -1).otherwise(place).alias("range"))
+               .agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count(F.lit(1)).alias("rows")))
+    # At most RANGES + 3 rows, whatever the table size.
+    return sorted(found.collect(), key=lambda r: r["range"])
+
+
+def keys_between(df: DataFrame, key: str, start: int, end: int) -> DataFrame:
+    """``key`` and ``position`` of the rows at positions ``start`` .. ``end - 1``."""
+    before, skipped, wanted = 0, 0, []
+    for r in _key_ranges(df, key):
+        if before + r["rows"] <= start:
+            skipped = before + r["rows"]
+        elif before < end:
+            wanted.append(r)
+        before += r["rows"]
+    inside = F.lit(False)
+    if wanted and wanted[0]["low"] is None:
+        inside = F.col(key).isNull()
+        wanted = wanted[1:]
+    if wanted:
+        inside = inside | F.col(key).between(F.lit(wanted[0]["low"]), F.lit(wanted[-1]["high"]))
+    numbered = key_positions(df.where(inside), key).withColumn("position", F.col("position") + skipped)
+    return numbered.where((F.col("position") >= start) & (F.col("position") < end))
 
 
 def slice_by_offset(df: DataFrame, key: str, offset: int, count: int = 1) -> DataFrame:
@@ -66,9 +98,7 @@ def slice_by_offset(df: DataFrame, key: str, offset: int, count: int = 1) -> Dat
     order (fewer, or none, past the end), all columns unchanged."""
     if offset < 0 or count < 0:
         raise ValueError("offset and count must not be negative")
-    wanted = key_positions(df, key).where(
-        (F.col("position") >= offset) & (F.col("position") < offset + count))
-    return _rows_for_keys(df, key, wanted, count).select(*df.columns)
+    return df.join(keys_between(df, key, offset, offset + count), key).select(*df.columns)
 
 
 def draw_offsets(spark, draws: int = DEFAULT_DRAWS, seed: int = DEFAULT_SEED,
@@ -82,7 +112,7 @@ def draw_offsets(spark, draws: int = DEFAULT_DRAWS, seed: int = DEFAULT_SEED,
 
 def keys_at_offsets(source: DataFrame, key: str, offsets: int = DEFAULT_OFFSETS) -> DataFrame:
     """``position`` -> ``key`` for the first ``offsets`` positions of a table."""
-    return key_positions(source, key).where(F.col("position") < offsets)
+    return keys_between(source, key, 0, offsets)
 
 
 def sample_aligned(pin: DataFrame, geo: DataFrame, user: DataFrame,
@@ -97,7 +127,7 @@ def sample_aligned(pin: DataFrame, geo: DataFrame, user: DataFrame,
                           (user, "ind", "user_ind")):
         at = keys_at_offsets(df, key, offsets).select(
             F.col("position").alias("offset"), F.col(key).alias(name))
-        out = out.join(F.broadcast(at) if offsets <= BROADCAST_KEYS else at, "offset", "left")
+        out = out.join(at, "offset", "left")
     return out.select("draw", "offset", "index", "geo_ind", "user_ind")
 
 

@@ -16,7 +16,7 @@ def test_all_reports_store_each_report(spark, sf_medium):
     out = tempfile.mkdtemp()
     raw = [read_table(spark, sf_medium, n) for n in ("pin_feed", "geo_feed", "user_feed")]
     counts = {r.report: r.rows for r in jobs.all_reports(*raw, out).collect()}
-    assert set(counts) == {name for name, _, _ in jobs.REPORTS}
+    assert set(counts) == {name for name, _, _ in jobs.REPORTS + jobs.SUMMARIES}
     for name in counts:
         stored = spark.read.parquet(f"{out}/{name}")
         assert stored.count() == counts[name]

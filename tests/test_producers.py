@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens import duckdb_sql
 from feedlens.plans import producers
@@ -23,6 +24,19 @@ def test_positions_match_sorted_order(spark):
     assert got == {k: i for i, k in enumerate(sorted(keys))}
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string", "double"])
+def test_only_ranges_with_wanted_positions_are_numbered(spark, monkeypatch, kind):
+    keys = [None, None, *range(1000), 500, 500, 10**12]
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint").select(F.col("k").cast(kind)).repartition(3)
+    ordered = [r.k for r in df.orderBy("k").collect()]
+    numbered, number = [], sampling.key_positions
+    monkeypatch.setattr(sampling, "key_positions", lambda rows, key: numbered.append(rows.count()) or number(rows, key))
+    for start, end in ((0, 1), (1, 4), (500, 506), (1003, 1010), (2000, 2001)):
+        got = sampling.keys_between(df, "k", start, end).orderBy("position").collect()
+        assert [(r.position, r.k) for r in got] == list(enumerate(ordered))[start:end]
+    assert numbered[0] == 2 and numbered[-1] == 0
+
+
 def test_slice_past_end(spark):
     df = spark.createDataFrame([(k,) for k in range(10)], "k bigint")
     assert [r.k for r in sampling.slice_by_offset(df, "k", 8, 5).orderBy("k").collect()] == [8, 9]
@@ -145,3 +159,11 @@ def test_sampled_rows_are_delivered_in_full(spark, sf_small):
     assert pins.count() == sum(r["index"] is not None for r in keys)
     by_draw = {r.draw: r["index"] for r in pins.collect()}
     assert all(by_draw.get(r.draw) == r["index"] for r in keys if r["index"] is not None)
+
+
+def test_messages_from_any_source_tables(spark):
+    pin = spark.createDataFrame([(i, f"p{i}") for i in range(5)], "index bigint, title string")
+    other = spark.createDataFrame([(i, f"o{i}") for i in range(5)], "ind bigint, name string")
+    sent = producers.produce_messages({"pin": pin, "geo": other, "user": other}, "topic", app="app", draws=2000)
+    offsets = sampling.draw_offsets(spark, 2000).where("offset < 5").count()
+    assert sent.count() == 3 * offsets

@@ -53,3 +53,13 @@ def test_hot_poster_name_median(spark):
     values = sorted(i % 1000 for i in range(ROWS) if i % 3 == 0)
     # Every hot pin pairs with every hot user: the same multiset, repeated.
     assert [(r.post_year, r.median_follower_count) for r in got] == [(2018, values[(len(values) + 1) // 2 - 1])]
+
+
+def test_hot_post_key_keeps_its_best_row(spark):
+    ids = spark.range(ROWS)
+    pin = ids.select(F.lit(0).alias("ind"), F.concat(F.lit("p"), F.col("id").cast("string")).alias("poster_name"),
+                     (F.col("id") % 10000).cast("int").alias("follower_count"))
+    geo = ids.select(F.lit(0).alias("ind"), F.concat(F.lit("k"), F.col("id").cast("string")).alias("country"))
+    got = reports.top_poster_by_country(pin, geo).groupBy("poster_name", "follower_count").count().collect()
+    # Ties at 9999 followers go to the smallest name.
+    assert [tuple(r) for r in got] == [("p19999", 9999, ROWS)]
