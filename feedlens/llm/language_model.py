@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.ngram_trie import TrieLevel, quantise, restore
+from feedlens.llm.packing import packed as _packed, unpacked as _unpacked
 from feedlens.llm.storage import stored
 from feedlens.llm.text_columns import fold
 from feedlens.llm.words import mix, word_slices
@@ -31,24 +32,11 @@ SHARD_WORDS = 1_500_000
 SMOOTHING = 600.0  # m above
 END = mix(np.array([0], np.uint64), salt=99)[0]  # ends every text and is the context of its first word
 
-# Words are positions in the vocabulary.  Binary columns hold arrays as ``_packed`` writes them.
+# Words are positions in the vocabulary.  Binary columns hold packed arrays.
 BLOCKS = ("block long, doc_id array<long>, held_out binary, n_tokens binary, words binary, "
           "vocabulary binary, counts binary, end long, n_words long")
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """An array of whole numbers or doubles, compressed with the first bytes of all numbers first, and so on."""
-    values = values if values.dtype.kind == "f" else values.astype(np.int64, copy=False)
-    planes = values.view(np.uint8).reshape(len(values), 8).T.tobytes()
-    return values.dtype.kind.encode() + len(values).to_bytes(7, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    n = int.from_bytes(data[1:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.float64 if data[:1] == b"f" else np.int64).reshape(n)
-
-
 def _array(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
     return _unpacked(batch.column(name)[row].as_py())
 

@@ -47,17 +47,33 @@ def test_groups_match_brute_force(spark, texts, width, percent, block, monkeypat
     assert [(r.n_shingles, r.component_id) for r in rows] == plain_groups(texts, width, percent)
 
 
-def test_similar_sets_share_a_signature():
+def signed(sets, percent):
+    found, owners = s.signatures(sets, percent)
+    return [set(found[owners == i].tolist()) for i in range(len(sets))]
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_signature(percent):
     rng = np.random.default_rng(0)
     for _ in range(3000):
         size = int(rng.integers(1, 400))
         base = np.unique(rng.integers(0, 1 << 62, size).astype(np.uint64))
-        changes = int(rng.integers(0, 1 + len(base) // 10))
+        changes = int(rng.integers(0, 1 + len(base) * (100 - percent) // 100))
         other = np.unique(np.append(base[changes:], rng.integers(0, 1 << 62, int(rng.integers(0, changes + 1))).astype(np.uint64)))
         common = len(np.intersect1d(base, other))
-        if 100 * common >= 90 * (len(base) + len(other) - common):
-            assert np.intersect1d(s.signatures(base, 90), s.signatures(other, 90)).size
+        if 100 * common >= percent * (len(base) + len(other) - common):
+            assert len(set.intersection(*signed([base, other], percent)))
 
 
 def test_no_documents(spark):
     assert s.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_sketches_differ_no_more_than_sets():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        a, b = (np.unique(rng.integers(0, 900, int(rng.integers(1, 700))).astype(np.uint64)) for _ in range(2))
+        words = min(s.sketch_words(len(a)), s.sketch_words(len(b)))
+        bits = [s.folded(s.sketch(x, s.sketch_words(len(x))), words) for x in (a, b)]
+        assert np.array_equal(bits[0], s.sketch(a, words))
+        assert np.bitwise_count(bits[0] ^ bits[1]).sum() <= len(np.setxor1d(a, b))
