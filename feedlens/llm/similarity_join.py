@@ -36,6 +36,7 @@ PARTS = 3  # parts in a group
 SPOILED = 1  # parts of a group that may differ
 BLOCK_SETS = 1_500
 BLOCK_BYTES = 8_000_000
+LEAST_TASKS = 200  # small families are dealt over at least so many tasks
 RUN_SHINGLES = 2_000_000  # shingles of the sets whose signatures travel together
 SHARD_SHINGLES = 2_000_000
 SIGNATURE_BITS = 44  # chance collisions only add sets to compare
@@ -241,7 +242,7 @@ def links_within(members: DataFrame, payload: DataFrame, on: str,
     members = stored(members, "family-members")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("weight") / BLOCK_BYTES)).cast("int")
     sizes = stored(members.groupBy("family").agg(blocks.alias("blocks"), F.sum("weight").alias("bytes")), "family-sizes")
-    bins = max(1, int(sizes.where("blocks = 1").agg(F.sum("bytes")).first()[0] or 0) * 2 // BLOCK_BYTES)
+    bins = LEAST_TASKS + int(sizes.where("blocks = 1").agg(F.sum("bytes")).first()[0] or 0) * 2 // BLOCK_BYTES
     tasks = F.when(F.col("blocks") == 1, F.array(F.struct(
         F.pmod(F.xxhash64("family"), F.lit(bins)).alias("part"), F.lit(-1).alias("low"), F.lit(-1).alias("high")))
     ).otherwise(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
