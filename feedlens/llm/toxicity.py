@@ -1,12 +1,12 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-Terms that occur clearly more often in toxic than in other examples span the
-vector space; their document frequencies come from all documents.  Labelled
-examples lie in an inverted index cut into blocks.  Each term keeps its largest
-weight per block, which bounds the cosine of everything in the block, so whole
-blocks are passed over without changing the result.  The nearest examples vote
-by similarity, and the vote is shrunk to the rate among documents without such
-terms, which is also the score of those.
+All terms of the examples span the vector space; their document frequencies come
+from all documents.  Terms that occur clearly more often in toxic than in other
+examples weigh several times as much.  Cosines with all examples are first
+computed in single precision, a table product for common terms and posting lists
+for the others; those that can be among the nearest are then computed exactly.
+The nearest examples vote, copies of the document far more than others, and the
+vote is shrunk to the rate among examples without telling terms.
 
 The index is made from a bounded sample of labelled documents and is therefore
 small enough to send to every task; scoring is one pass without a shuffle.
@@ -15,7 +15,9 @@ small enough to send to every task; scoring is one pass without a shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,11 @@ LEAST_EXCESS = 4.0  # standard errors by which a term's toxic share must exceed
 LEAST_DOCS = 3
 NEIGHBOURS = 15
 PRIOR_VOTES = 0.5
-BLOCK = 64
+EMPHASIS = 6.0  # weight of telling terms, where others have 1
+COPY_DISTANCE = 0.02  # added to the distance from an example, by which its vote is divided
+COMMON_TERMS = 1_024  # terms whose weights are kept for every example
+ROUGH_ERROR = 1e-5  # more than single precision is off
+BATCH = 128  # documents compared at once
 
 
 def document_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -44,16 +50,14 @@ def document_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass
 class ToxicIndex:
-    """Block-max inverted index over labelled examples."""
+    """Labelled examples by their terms, and terms by their examples."""
 
     terms: np.ndarray  # sorted term hashes
-    idf: np.ndarray
+    idf: np.ndarray  # weight of each term
     labels: np.ndarray  # label of each example with a term
     ids: np.ndarray
     votes: np.ndarray  # documents that each example stands for
-    rate: float  # toxic share of documents without terms
-    postings: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)  # per term: examples, weights
-    block_max: np.ndarray | None = None  # (terms, blocks)
+    rate: float  # toxic share of documents without telling terms
 
     def vector(self, found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and unit-length TF-IDF weights of a document's terms."""
@@ -64,50 +68,75 @@ class ToxicIndex:
         return at, weights / max(np.linalg.norm(weights), 1e-12)
 
     def add_examples(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """Build postings and block maxima from the examples' vectors, in example order."""
-        example = np.repeat(np.arange(len(vectors)), [len(at) for at, _ in vectors])
-        at = np.concatenate([at for at, _ in vectors] or [np.empty(0, np.int64)])
-        weight = np.concatenate([w for _, w in vectors] or [np.empty(0)])
-        self.block_max = np.zeros((len(self.terms), -(-len(vectors) // BLOCK)))
-        np.maximum.at(self.block_max, (at, example // BLOCK), weight)
-        order = np.lexsort((example, at))
-        bounds = np.searchsorted(at[order], np.arange(len(self.terms) + 1))
-        self.postings = [(example[order[a:b]], weight[order[a:b]]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-
-    def nearest(self, at: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of highest cosine above 0 and their cosines.
-
-        Blocks are taken in order of their bound, a few at first, until no other
-        can hold a closer example.  Of examples with the same cosine at the end
-        of the list, those in blocks of a higher bound come first.
+        """Keep the examples' vectors, in example order, and build the posting lists."""
+        self.starts = np.cumsum([0, *(len(at) for at, _ in vectors)])
+        self.example_terms = np.concatenate([at for at, _ in vectors] or [np.empty(0)]).astype(np.int32)
+        self.example_weights = np.concatenate([w for _, w in vectors] or [np.empty(0)])
+        order = np.argsort(self.example_terms, kind="stable")
+        self.bounds = np.searchsorted(self.example_terms[order], np.arange(len(self.terms) + 1))
+        self.posted = np.repeat(np.arange(len(vectors), dtype=np.int32), np.diff(self.starts))[order]
+        self.posted_weights = self.example_weights[order].astype(np.float32)
+
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's column in the table of common terms, -1 for others, and the table: weights by example and term."""
+        chosen = np.argsort(-np.diff(self.bounds), kind="stable")[:COMMON_TERMS]
+        columns = np.full(len(self.terms), -1)
+        columns[chosen] = np.arange(len(chosen))
+        table = np.zeros((len(self.starts) - 1, len(chosen)), np.float32)
+        for column, term in enumerate(chosen):
+            part = slice(self.bounds[term], self.bounds[term + 1])
+            table[self.posted[part], column] = self.posted_weights[part]
+        return columns, table
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in self.__dict__.items() if name != "common"}
+
+    def rough_cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Cosines of documents with all examples, in single precision."""
+        columns, table = self.common
+        dense = np.zeros((len(vectors), table.shape[1]), np.float32)
+        for row, (at, weights) in zip(dense, vectors, strict=True):
+            common = columns[at] >= 0
+            row[columns[at[common]]] = weights[common]
+        cosines = np.ascontiguousarray((table @ dense.T).T)
+        for row, (at, weights) in zip(cosines, vectors, strict=True):
+            rare = columns[at] < 0
+            first, lengths = self.bounds[at[rare]], self.bounds[at[rare] + 1] - self.bounds[at[rare]]
+            place = np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
+            row += np.bincount(self.posted[place], np.repeat(weights[rare], lengths) * self.posted_weights[place], len(row))
+        return cosines
+
+    def nearest(self, at: np.ndarray, weights: np.ndarray, k: int, rough: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The k examples of highest cosine above 0 and their cosines, the first examples of those with the same.
+
+        ``rough`` is the document's row of ``rough_cosines``, computed here if not given.
         """
-        bounds = weights @ self.block_max[at]
-        examples = np.concatenate([self.postings[t][0] for t in at])
-        products = np.concatenate([w * self.postings[t][1] for t, w in zip(at, weights, strict=True)])
-        blocks = np.argsort(-bounds, kind="stable")
-        best, cosines = np.empty(0, np.int64), np.empty(0)
-        first, last = 0, 4
-        while first < len(blocks) and bounds[blocks[first]] > (cosines[-1] + 1e-12 if len(best) == k else 0):
-            chosen = np.zeros(len(blocks), bool)
-            chosen[blocks[first:last]] = True
-            here = chosen[examples // BLOCK]
-            sums = np.bincount(examples[here], products[here], len(self.labels))
-            near = np.flatnonzero(sums > 0)
-            best, cosines = np.append(best, near), np.append(cosines, sums[near])
-            order = np.lexsort((best, -cosines.round(12)))[:k]
-            best, cosines = best[order], cosines[order]
-            first, last = last, 4 * last
-        return best, cosines
-
-    def score(self, found: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[float, np.ndarray]:
-        """Probability that the document is toxic, and the ids of the examples that say so."""
-        at, weights = self.vector(found, counts)
-        if not len(at):
-            return self.rate, self.ids[:0]
-        near, cosines = self.nearest(at, weights, k)
-        votes = cosines * self.votes[near]
-        prior = PRIOR_VOTES * (self.votes[near].mean() if len(near) else 1.0)
-        return float((votes @ self.labels[near] + prior * self.rate) / (votes.sum() + prior)), self.ids[near]
+        rough = self.rough_cosines([(at, weights)])[0] if rough is None else rough
+        least = np.partition(rough, -k)[-k] - ROUGH_ERROR if len(rough) > k else 0
+        near = np.flatnonzero((rough > 0) & (rough >= least))
+        if not len(near):
+            return near, np.empty(0)
+        document = np.zeros(len(self.terms))
+        document[at] = weights
+        lengths = self.starts[near + 1] - self.starts[near]
+        first = np.cumsum(lengths) - lengths
+        place = np.arange(lengths.sum()) + np.repeat(self.starts[near] - first, lengths)
+        cosines = np.add.reduceat(document[self.example_terms[place]] * self.example_weights[place], first)
+        order = np.lexsort((near, -cosines.round(12)))[:k]
+        return near[order], cosines[order]
+
+    def scores(self, documents: Iterator[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> Iterator[tuple[float, np.ndarray]]:
+        """For the terms and counts of each document, the probability that it is toxic and the ids of the examples that say so."""
+        while vectors := [self.vector(*document) for document in islice(documents, BATCH)]:
+            for (at, weights), rough in zip(vectors, self.rough_cosines(vectors), strict=True):
+                near, cosines = self.nearest(at, weights, k, rough)
+                if not len(near):
+                    yield self.rate, self.ids[:0]
+                    continue
+                votes = cosines / (1 + COPY_DISTANCE - np.minimum(cosines, 1)) * self.votes[near]
+                prior = PRIOR_VOTES * self.votes[near].mean()
+                yield float((votes @ self.labels[near] + prior * self.rate) / (votes.sum() + prior)), self.ids[near]
 
 
 def labelled_examples(labelled: DataFrame, most: int) -> list[tuple[int, int, float, np.ndarray, np.ndarray]]:
@@ -177,11 +206,13 @@ def build_index(docs: DataFrame, labelled: DataFrame, most_examples: int = MOST_
     """Index labelled examples (doc_id, text, toxic); ``docs`` gives the document frequencies."""
     labelled = labelled.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic").where("toxic IS NOT NULL")
     examples = labelled_examples(labelled, most_examples)
-    terms = telling_terms(examples)
+    terms = np.unique(np.concatenate([np.empty(0, np.uint64), *(e[3] for e in examples)]))
+    telling = np.isin(terms, telling_terms(examples))
     found, n = term_documents(docs.select("text"), terms) if len(terms) else (np.empty(0), 0)
-    index = ToxicIndex(terms, np.log((n + 1) / (found + 1)) + 1, np.empty(0), np.empty(0), np.empty(0), 0.0)
+    weights = (np.log((n + 1) / (found + 1)) + 1) * np.where(telling, EMPHASIS, 1.0)
+    index = ToxicIndex(terms, weights, np.empty(0), np.empty(0), np.empty(0), 0.0)
     vectors = [index.vector(e[3], e[4]) for e in examples]
-    plain = [(e[1], e[2]) for e, (at, _) in zip(examples, vectors, strict=True) if not len(at)]
+    plain = [(e[1], e[2]) for e, (at, _) in zip(examples, vectors, strict=True) if not telling[at].any()]
     with_terms = [i for i, (at, _) in enumerate(vectors) if len(at)]
     index.rate = (sum(label * n for label, n in plain) + 0.05) / (sum(n for _, n in plain) + 1)
     index.ids = np.array([examples[i][0] if examples[i][0] is not None else -1 for i in with_terms], np.int64)
@@ -194,21 +225,14 @@ def build_index(docs: DataFrame, labelled: DataFrame, most_examples: int = MOST_
 def score_toxicity(docs: DataFrame, index: ToxicIndex) -> DataFrame:
     """doc_id, ``score`` from 0 to 1 and ``evidence``, the ids of the nearest examples, nearest first.
 
-    NULL and empty texts and those without a telling term get the rate among
-    labelled documents without one, and no evidence.
+    Texts that share no term with an example, as NULL and empty ones, get the rate
+    among labelled documents without a telling term, and no evidence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scored = []
-            for part in word_slices(batch.column("text"), separators=NOT_LETTERS):
-                terms = shared.value.terms
-                known = np.append(terms, 0)[np.searchsorted(terms, part.hashes)] == part.hashes
-                bounds = np.concatenate([[0], np.cumsum(known)])[part.bounds]
-                hits = part.hashes[known]
-                scored += [shared.value.score(*np.unique(hits[a:b], return_counts=True))
-                           for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            scored = list(shared.value.scores(document_terms(batch.column("text"))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([s for s, _ in scored], pa.float64()),
                  pa.array([ids.tolist() for _, ids in scored], pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])

@@ -46,6 +46,16 @@ def test_scores_of_new_documents(spark):
     assert scores[701].score > 0.5 and all(i % 4 == 0 for i in scores[701].evidence)
 
 
+def test_copies_of_toxic_examples_without_telling_terms(spark):
+    # Words made up for the test; each toxic text has words of its own.
+    rng = random.Random(3)
+    rows = [(i, " ".join("".join(rng.choices("abcdeu", k=6)) for _ in range(40)), int(i % 10 == 0)) for i in range(300)]
+    docs = spark.createDataFrame(rows + [(1000 + i, text, None) for i, text, _ in rows], "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r for r in t.score_toxicity(docs, t.build_index(docs, docs)).collect()}
+    for i, _, toxic in rows:
+        assert (scores[1000 + i].score >= 0.5) == toxic and scores[1000 + i].evidence[0] == i
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     index = t.build_index(docs, docs.selectExpr("doc_id", "text", "CAST(NULL AS INT) AS toxic"))
