@@ -69,7 +69,7 @@ def _levels(calls: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per call, and per result without a call.
+    """One row per call, and per result that is linked with no call.
 
     ``calls`` has conv_id, turn, call_id, name and arguments (JSON text);
     ``results`` has conv_id, turn, call_id and content; ``tools`` has one row
@@ -79,7 +79,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     Returns conv_id, call_id, turn, level, problem and ``json``.  ``level``
     orders a conversation's calls: each comes after those whose results it uses.
     ``problem`` is NULL for good calls.  Of several calls or results with one id,
-    the earliest counts and other calls have the problem "repeated id".  Rows
+    the earliest counts; other calls have the problem "repeated id" and other
+    results are rows of their own with the problem "repeated result".  Rows
     without conv_id or call_id are linked with nothing.  ``json`` has the call
     and its result; results that are no JSON are strings.
     """
@@ -87,13 +88,18 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     calls = calls.select("conv_id", "turn", "call_id", "name", "arguments", F.row_number().over(earliest).alias("copy"))
     calls = stored(_checked(calls, tools), "tool-calls")
     levels = _levels(calls.where("copy = 1 AND conv_id IS NOT NULL AND call_id IS NOT NULL"))
-    first = results.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "content")).alias("result")).select(
-        F.col("conv_id").alias("result_conv"), F.col("call_id").alias("result_call"), F.col("result.turn").alias("result_turn"), "result.content")
+    results = results.select(F.col("conv_id").alias("result_conv"), F.col("call_id").alias("result_call"), F.col("turn").alias("result_turn"), "content")
+    has_id = F.col("result_conv").isNotNull() & F.col("result_call").isNotNull()
+    numbered = results.where(has_id).withColumn(
+        "result_copy", F.row_number().over(Window.partitionBy("result_conv", "result_call").orderBy("result_turn", "content")))
+    # All copies of a call meet the first result.  As a key, the number keeps many calls and results of one id from meeting in pairs.
     linked = (
         calls.join(levels, ["conv_id", "call_id"], "left")
-        .join(first, (F.col("conv_id") == F.col("result_conv")) & (F.col("call_id") == F.col("result_call")), "full"))
+        .join(numbered, (F.col("conv_id") == F.col("result_conv")) & (F.col("call_id") == F.col("result_call"))
+              & (F.least("copy", F.lit(1)) == F.col("result_copy")), "full")
+        .unionByName(results.where(~has_id), allowMissingColumns=True))
     problem = (
-        F.when(F.col("copy").isNull(), "result without call").when(F.col("conv_id").isNull() | F.col("call_id").isNull(), "no id")
+        F.when(F.col("result_copy") > 1, "repeated result").when(F.col("copy").isNull(), "result without call").when(F.col("conv_id").isNull() | F.col("call_id").isNull(), "no id")
         .when(F.col("copy") > 1, "repeated id").when(F.col("problem").isNotNull(), F.col("problem"))
         .when(F.col("level").isNull(), "uses a result that never comes").when(F.col("result_call").isNull(), "no result")
         .when(F.col("result_turn") <= F.col("turn"), "result before call"))
