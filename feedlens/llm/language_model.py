@@ -1,13 +1,15 @@
-"""Score texts with a bigram language model learned from the corpus itself.
+"""Score texts with a trigram language model learned from the corpus itself.
 
 The model is an n-gram trie cut into shards.  Documents are packed into blocks
 with a vocabulary of their own.  Each block asks the shards once about every
-distinct word, then once about every distinct pair of words, and scores its
-documents from the answers.  So counts from all training documents are used,
+distinct word, then about every distinct pair of words, then about every
+distinct triple, and scores its documents from the answers.  The contexts of
+triples are positions in the level of pairs.  So counts from all training documents are used,
 no task holds the whole model, and a frequent word costs one entry per block.
 
 Probabilities are smoothed towards shorter contexts in proportion to a context's
-count: p(w | h) = (c(hw) + m p(w)) / (c(h) + m), with p(w) = (c(w) + 1) / (N + V + 1).
+count: p(w | gh) = (c(ghw) + m p(w | h)) / (c(gh) + m), p(w | h) = (c(hw) + m p(w)) / (c(h) + m)
+and p(w) = (c(w) + 1) / (N + V + 1).  The first word of a text has only its start as context.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ END = mix(np.array([0], np.uint64), salt=99)[0]  # ends every text and is the co
 # Words are positions in the vocabulary.  Binary columns hold packed arrays.
 BLOCKS = ("block long, doc_id array<long>, held_out binary, n_tokens binary, words binary, "
           "vocabulary binary, counts binary, end long, n_words long")
+# Questions about n-grams: each context with its count and number of successors, then the successors.
+QUESTIONS = ["contexts", "context_totals", "lengths", "successors", "codes", "counts"]
 
 
 def _array(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
@@ -138,9 +142,55 @@ def _pair_shards(contexts: np.ndarray, words: np.ndarray, totals: np.ndarray, to
     return ((mix(contexts.astype(np.uint64)) + mix(words.astype(np.uint64)) % spread) % np.uint64(shards)).astype(np.int64)
 
 
-def _gathered(batch: pa.RecordBatch, row: int, name: str) -> np.ndarray:
+def _triples(at: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct triples (first pair * 2**32 + second pair) of a block, the positions that end one, and the triple at each."""
+    later = np.ones(len(at), bool)
+    later[np.cumsum(sizes) - sizes] = False
+    places = np.flatnonzero(later)
+    return *np.unique(at[places - 1] << 32 | at[places], return_inverse=True), places
+
+
+def _dealt(shard_of: np.ndarray, shards: int, contexts: np.ndarray, *columns: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """For each shard its ``QUESTIONS``, from n-grams sorted by context: context, its count, successor, code and count."""
+    order, bounds = _by_shard(shard_of, shards)
+    totals, *others = columns
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        part = order[a:b]
+        first = np.flatnonzero(np.append(True, np.diff(contexts[part]) != 0)[:len(part)])
+        yield [contexts[part[first]], totals[part[first]], np.diff(np.append(first, len(part))), *(x[part] for x in others)]
+
+
+def _answered(asked: DataFrame, shards: int) -> DataFrame:
+    """Build each shard's trie level from all questions and answer them, as one row of ``answers`` per block.
+
+    ``found`` has the codes of n-grams, 0 for those not in training, ``ids``
+    their positions in the level and ``totals`` their counts.
+    """
+    def answer(table: pa.Table) -> pa.Table:
+        lengths, (successors, bounds) = _column(table, "lengths")[0], _column(table, "successors")
+        contexts, totals = (np.repeat(_column(table, name)[0], lengths) for name in ("contexts", "context_totals"))
+        alone = restore(_column(table, "codes")[0].astype(float))
+        order = np.lexsort((successors, contexts))
+        differs = np.append(True, (np.diff(contexts[order]) != 0) | (np.diff(successors[order]) != 0))[:len(order)]
+        new = np.flatnonzero(differs)
+        counts = np.add.reduceat(_column(table, "counts")[0][order], new, dtype=np.int64) if len(new) else new
+        kept = order[new[counts > 0]]
+        smoothed = (counts[counts > 0] + SMOOTHING * 10 ** alone[kept]) / (totals[kept] + SMOOTHING)
+        found = TrieLevel(contexts[kept], successors[kept], quantise(np.log10(smoothed))).find(contexts, successors)
+        ngram = np.empty(len(order), np.int64)
+        ngram[order] = np.cumsum(differs) - 1
+        ids = np.where(counts > 0, (np.cumsum(counts > 0) - 1) * shards + table.column("shard")[0].as_py(), -1)
+        return pa.table({"block": table.column("block"), "shard": table.column("shard"), **{
+            name: _arrays([x[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
+            for name, x in (("found", found), ("ids", ids[ngram]), ("totals", counts[ngram]))}})
+
+    return (asked.select("block", "shard", *QUESTIONS).groupBy("shard")
+            .applyInArrow(answer, "block long, shard long, found binary, ids binary, totals binary"))
+
+
+def _gathered(batch: pa.RecordBatch, row: int, name: str, column: str = "answers") -> np.ndarray:
     """The answers to a block, in the order of the shards."""
-    answers = sorted(batch.column("answers")[row].as_py(), key=lambda answer: answer["shard"])
+    answers = sorted(batch.column(column)[row].as_py(), key=lambda answer: answer["shard"])
     return np.concatenate([_unpacked(answer[name]) for answer in answers])
 
 
@@ -149,7 +199,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     A text is its words (A-Z as a-z) and one end token; NULL is empty.  Returns
     doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
-    ``base_score`` (sum of log10 p(w)) and ``score`` (sum of log10 p(w | word before)).
+    ``base_score`` (sum of log10 p(w)) and ``score`` (sum of log10 p(w | two words before)).
     """
     blocks = stored(docs.select("doc_id", "text", "held_out").mapInArrow(pack_blocks, BLOCKS), "text-blocks")
     size = blocks.agg(F.sum("n_words")).first()[0] or 0
@@ -168,66 +218,83 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 counts = np.bincount(at[np.repeat(~held_out, sizes)], minlength=len(pairs))
                 contexts, successors = pairs >> 32, pairs & 0xFFFFFFFF
                 codes = quantise(np.log10((totals + 1) / (tokens + vocabulary + 1)))
-                order, bounds = _by_shard(_pair_shards(ids[contexts], ids[successors], totals[contexts], tokens, shards), shards)
                 base = np.log10((totals + 1) / (tokens + vocabulary + 1))[words]
                 starts = np.cumsum(sizes) - sizes
-                for shard, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                    part = order[a:b]
-                    first = np.flatnonzero(np.append(True, np.diff(contexts[part]) != 0)[:len(part)])
-                    head = contexts[part[first]]
+                of_pair = _pair_shards(ids[contexts], ids[successors], totals[contexts], tokens, shards)
+                dealt = _dealt(of_pair, shards, ids[contexts], totals[contexts], ids[successors], codes[successors], counts)
+                for shard, questions in enumerate(dealt):
                     one = shard == 0
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([block]), pa.array([shard], pa.int64()), *(_arrays([x]) for x in (
-                            ids[head], totals[head], np.diff(np.append(first, len(part))), ids[successors[part]],
-                            codes[successors[part]], counts[part],
+                            *questions,
                             # The first row also carries what the block needs to score its documents later.
                             np.add.reduceat(base, starts) if one else base[:0],
                             np.add.reduceat((totals > 0)[words], starts, dtype=np.int64) if one else words[:0],
                             totals if one else totals[:0], ids if one else ids[:0]))],
-                        ["block", "shard", "contexts", "context_totals", "lengths", "successors", "codes", "counts",
-                         "base_score", "n_known", "totals", "ids"])
+                        ["block", "shard", *QUESTIONS, "base_score", "n_known", "totals", "ids"])
 
+    questions = "block long, shard long, " + ", ".join(f"{name} binary" for name in QUESTIONS)
     asked = stored(blocks.drop("vocabulary", "counts", "doc_id").join(answers, "block").mapInArrow(
-        ask, "block long, shard long, contexts binary, context_totals binary, lengths binary, successors binary, codes binary, "
-             "counts binary, base_score binary, n_known binary, totals binary, ids binary"), "pair-counts")
-
-    def answer(table: pa.Table) -> pa.Table:
-        lengths, (successors, bounds) = _column(table, "lengths")[0], _column(table, "successors")
-        contexts, totals = (np.repeat(_column(table, name)[0], lengths) for name in ("contexts", "context_totals"))
-        alone = restore(_column(table, "codes")[0].astype(float))
-        order = np.lexsort((successors, contexts))
-        new = np.flatnonzero(np.append(True, (np.diff(contexts[order]) != 0) | (np.diff(successors[order]) != 0))[:len(order)])
-        counts = np.add.reduceat(_column(table, "counts")[0][order], new, dtype=np.int64) if len(new) else new
-        kept = order[new[counts > 0]]
-        smoothed = (counts[counts > 0] + SMOOTHING * 10 ** alone[kept]) / (totals[kept] + SMOOTHING)
-        found = TrieLevel(contexts[kept], successors[kept], quantise(np.log10(smoothed))).find(contexts, successors)
-        return pa.table({"block": table.column("block"), "shard": table.column("shard"),
-                         "found": _arrays([found[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)])})
-
-    found = (asked.select("block", "shard", "contexts", "context_totals", "lengths", "successors", "codes", "counts")
-             .groupBy("shard").applyInArrow(answer, "block long, shard long, found binary")
-             .groupBy("block").agg(F.collect_list(F.struct("shard", "found")).alias("answers")))
+        ask, questions + ", base_score binary, n_known binary, totals binary, ids binary"), "pair-counts")
+    pair_answers = stored(_answered(asked, shards), "pair-answers")
     known = asked.where("shard = 0").select("block", "base_score", "n_known", "totals", "ids")
 
+    def pair_scores(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, ...]:
+        """A block's pair at each position, and of each pair the successor's id, log10 p(w | h), id and count."""
+        words, sizes = _array(batch, "words", row), _array(batch, "n_tokens", row)
+        totals, ids = _array(batch, "totals", row), _array(batch, "ids", row)
+        pairs, at = _pairs(words, sizes, batch.column("end")[row].as_py())
+        contexts, successors = pairs >> 32, pairs & 0xFFFFFFFF
+        order = _by_shard(_pair_shards(ids[contexts], ids[successors], totals[contexts], tokens, shards), shards)[0]
+        codes, pair_ids, counts = np.empty((3, len(pairs)), np.int64)
+        for values, name in ((codes, "found"), (pair_ids, "ids"), (counts, "totals")):
+            values[order] = _gathered(batch, row, name)
+        unseen = np.log10((totals[successors] + 1) / (tokens + vocabulary + 1) * SMOOTHING / (totals[contexts] + SMOOTHING))
+        return at, ids[successors], np.where(codes > 0, restore(codes.astype(float)), unseen), pair_ids, counts
+
+    def seen_triples(at: np.ndarray, sizes: np.ndarray, successors: np.ndarray, pair_ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Triples, their places, which of them have a context known from training, and the shards of those."""
+        triples, triple_at, places = _triples(at, sizes)
+        asked = np.flatnonzero(counts[triples >> 32] > 0)
+        first, last = triples[asked] >> 32, triples[asked] & 0xFFFFFFFF
+        return triples, triple_at, places, asked, _pair_shards(pair_ids[first], successors[last], counts[first], tokens, shards)
+
+    def ask_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, block in enumerate(batch.column("block").to_pylist()):
+                sizes, held_out = _array(batch, "n_tokens", row), _array(batch, "held_out", row).astype(bool)
+                at, successors, scores, pair_ids, counts = pair_scores(batch, row)
+                triples, triple_at, places, asked, of_triple = seen_triples(at, sizes, successors, pair_ids, counts)
+                times = np.bincount(triple_at[np.repeat(~held_out, sizes)[places]], minlength=len(triples))
+                first, last = triples[asked] >> 32, triples[asked] & 0xFFFFFFFF
+                dealt = _dealt(of_triple, shards, pair_ids[first], counts[first], successors[last], quantise(scores)[last], times[asked])
+                for shard, parts in enumerate(dealt):
+                    yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([shard], pa.int64()), *(_arrays([x]) for x in parts)],
+                                                     ["block", "shard", *QUESTIONS])
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                words, sizes = _array(batch, "words", row), _array(batch, "n_tokens", row)
-                totals, ids = _array(batch, "totals", row), _array(batch, "ids", row)
-                pairs, at = _pairs(words, sizes, batch.column("end")[row].as_py())
-                contexts, successors = pairs >> 32, pairs & 0xFFFFFFFF
-                of_pair = _pair_shards(ids[contexts], ids[successors], totals[contexts], tokens, shards)
-                codes = np.empty(len(pairs), np.int64)
-                codes[_by_shard(of_pair, shards)[0]] = _gathered(batch, row, "found")
-                unseen = np.log10((totals[successors] + 1) / (tokens + vocabulary + 1) * SMOOTHING / (totals[contexts] + SMOOTHING))
-                scores = np.where(codes > 0, restore(codes.astype(float)), unseen)[at]
+                sizes = _array(batch, "n_tokens", row)
+                at, successors, shorter, pair_ids, counts = pair_scores(batch, row)
+                triples, triple_at, places, asked, of_triple = seen_triples(at, sizes, successors, pair_ids, counts)
+                codes = np.zeros(len(triples), np.int64)
+                codes[asked[_by_shard(of_triple, shards)[0]]] = _gathered(batch, row, "found", "triple_answers")
+                first, last = triples >> 32, triples & 0xFFFFFFFF
+                unseen = shorter[last] + np.log10(SMOOTHING / (counts[first] + SMOOTHING))
+                scores = shorter[at]
+                scores[places] = np.where(codes > 0, restore(codes.astype(float)), unseen)[triple_at]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[row].values, pa.array(_array(batch, "held_out", row).astype(bool)), pa.array(sizes, pa.int64()),
                      pa.array(_array(batch, "n_known", row), pa.int64()), pa.array(np.full(len(sizes), tokens), pa.int64()),
                      pa.array(_array(batch, "base_score", row)), pa.array(np.add.reduceat(scores, np.cumsum(sizes) - sizes))],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return blocks.drop("counts", "vocabulary").join(known, "block").join(found, "block").mapInArrow(
+    with_pairs = blocks.drop("counts", "vocabulary").join(known, "block").join(
+        pair_answers.groupBy("block").agg(F.collect_list(F.struct("shard", "found", "ids", "totals")).alias("answers")), "block")
+    triple_answers = _answered(with_pairs.drop("doc_id").mapInArrow(ask_triples, questions), shards).groupBy("block").agg(
+        F.collect_list(F.struct("shard", "found")).alias("triple_answers"))
+    return with_pairs.join(triple_answers, "block").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -45,14 +45,24 @@ def test_scores(spark, shard_words, monkeypatch):
     train = [t for t, row in zip(texts, rows, strict=True) if not row[2]]
     one = Counter(w for t in train for w in t)
     two = Counter(p for t in train for p in zip(["</s>", *t], t, strict=False))
+    three = Counter(p for t in train for p in zip(["</s>", *t], t, t[1:], strict=False))
     n = sum(one.values())
     for (i, _, held_out, _), text in zip(rows, texts, strict=True):
         alone = [(one[w] + 1) / (n + len(one) + 1) for w in text]
         pair = [(two[h, w] + lm.SMOOTHING * p) / (one[h] + lm.SMOOTHING) for h, w, p in zip(["</s>", *text], text, alone, strict=False)]
+        triple = pair[:1] + [(three[g, h, w] + lm.SMOOTHING * p) / (two[g, h] + lm.SMOOTHING)
+                             for g, h, w, p in zip(["</s>", *text], text, text[1:], pair[1:], strict=False)]
         assert (got[i].held_out, got[i].n_tokens, got[i].train_tokens) == (held_out, len(text), n)
         assert got[i].n_known == sum(one[w] > 0 for w in text)
         assert got[i].base_score == pytest.approx(sum(map(math.log10, alone)))
-        assert got[i].score == pytest.approx(sum(map(math.log10, pair)), abs=0.05 * len(text))
+        assert got[i].score == pytest.approx(sum(map(math.log10, triple)), abs=0.05 * len(text))
+
+
+def test_the_word_before_last_counts(spark):
+    # Texts made up for the test: after "b", x and y are equally frequent, but "a b" is always followed by x.
+    rows = [(i, "a b x" if i % 2 else "c b y", False) for i in range(2000)] + [(5000, "a b x", True), (5001, "a b y", True)]
+    got = {r.doc_id: r.score for r in lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert got[5000] - got[5001] > 0.3
 
 
 def test_no_documents(spark):
