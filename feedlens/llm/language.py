@@ -92,12 +92,12 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def training_sample(labelled: DataFrame, per_language: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
-    """(language, buckets, shares) of about ``per_language`` whole documents each, chosen by hash."""
+    """(language, buckets, shares) of about ``per_language`` whole documents each, chosen by a hash of all columns."""
     counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
     if not counts:
         return []
     share = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], min(1.0, per_language / row["count"]))])
-    position = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    position = F.pmod(F.xxhash64(*labelled.columns), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,8 +149,11 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
-    """Learn from (text, lang) rows; rows with NULL in either are left out.  None without any."""
-    labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
+    """Learn from (text, lang) rows; rows with NULL in either are left out.  None without any.
+
+    With a doc_id, copies of a text are sampled one by one, else all or none.
+    """
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     found, n = document_frequencies(labelled.select("text"))
     sample = training_sample(labelled, per_language)
     if not sample:
@@ -195,6 +198,6 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, learned without the fold that is held out."""
     docs = read_table(spark, tables_dir, "documents")
-    model = train(docs.where(fold(F.col("doc_id"), 4) != 2))
+    model = train(docs.select("doc_id", "text", "lang").where(fold(F.col("doc_id"), 4) != 2))
     found = identify(docs, model)
     return found.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")

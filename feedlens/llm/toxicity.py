@@ -145,7 +145,7 @@ def labelled_examples(labelled: DataFrame, most: int) -> list[tuple[int, int, fl
     if not sizes:
         return []
     share = F.create_map(*[F.lit(x) for label, n in sizes.items() for x in (label, min(1.0, most / n))])
-    position = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    position = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -26,6 +26,12 @@ def test_languages_of_new_texts(spark):
     assert found[-4][0] == "xa"
 
 
+def test_copies_are_sampled_like_other_documents(spark):
+    rows = spark.range(2000).selectExpr("id AS doc_id", "IF(id < 1000, 'same', 'other text ' || id) AS text", "'xa' AS lang")
+    sizes = [len(buckets) for _, buckets, _ in language.training_sample(rows, 500)]
+    assert 150 < sum(n < 20 for n in sizes) < 350 and 350 < len(sizes) < 650
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "abc")], "doc_id long, text string")
     assert language.train(docs.selectExpr("text", "CAST(NULL AS STRING) AS lang")) is None

@@ -56,6 +56,12 @@ def test_copies_of_toxic_examples_without_telling_terms(spark):
         assert (scores[1000 + i].score >= 0.5) == toxic and scores[1000 + i].evidence[0] == i
 
 
+def test_copies_are_sampled_like_other_documents(spark):
+    rows = spark.range(2000).selectExpr("id AS doc_id", "IF(id < 1000, 'the same text', 'text ' || id) AS text", "0 AS toxic")
+    ids = [e[0] for e in t.labelled_examples(rows, 500)]
+    assert 150 < sum(i < 1000 for i in ids) < 350 and 150 < sum(i >= 1000 for i in ids) < 350
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     index = t.build_index(docs, docs.selectExpr("doc_id", "text", "CAST(NULL AS INT) AS toxic"))
