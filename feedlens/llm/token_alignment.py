@@ -26,14 +26,16 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.packing import packed, unpacked
 from feedlens.llm.storage import stored
-from feedlens.llm.token_lengths import read_vocabulary
+from feedlens.llm.token_lengths import SPLIT_PATTERN, read_vocabulary
 from feedlens.llm.words import text_bytes, text_slices
 from feedlens.sources.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 BLOCK_BYTES = 4 << 20  # text aligned at once; a longer document is a block of its own
-MOST_REMEMBERED = 400_000  # distinct stretches of text a task keeps the tokens of
+MOST_REMEMBERED = 250_000  # distinct stretches of text a task keeps the tokens of
+MOST_IDS = 1 << 16  # ids of a vocabulary
+UNUSUAL = re.compile("[^\\x00-\u024f]")  # beyond Latin letters, Unicode versions differ in what is a letter
 # A space beside other white space may be part of a longer token, so it is no place to cut.
 WIDE_SPACE = re.compile(r"^\s|\s | \s| $")
 CUT = re.compile(r" (?<=\S )(?=\s*\S)")
@@ -117,11 +119,6 @@ def links(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
 
 
-def group_texts(groups: list[tuple[list[int], list[int]]]) -> str:
-    """Groups written as ``a1,a2|b1;a3|b2,b3``."""
-    return ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
-
-
 class Encoders:
     """Both tokenizers, with a memory of the tokens of every stretch of text between two cuts.
 
@@ -133,6 +130,7 @@ class Encoders:
     def __init__(self, byte_vocabulary: bytes, piece_vocabulary: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         import sentencepiece
+        import tiktoken
         import tokenizers
         self.a = tokenizers.Tokenizer.from_buffer(byte_vocabulary)
         self.a.encode_special_tokens = True
@@ -142,11 +140,15 @@ class Encoders:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(re.search("[^▁]▁", piece) for piece in pieces):
             raise ValueError("this piece vocabulary joins words, so texts can't be encoded stretch by stretch")
+        ranks = {bytes(alphabet[c] for c in name): i for i, name in names.items()}
+        self.a_plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.content = (
             Ragged.of([[alphabet[c] for c in names.get(i, "")] for i in range(max(names) + 1)]),
             Ragged.of([[int(piece[3:5], 16)] if self.b.is_byte(i) else list(piece.replace("▁", " ").encode())
                        for i, piece in enumerate(pieces)]),
         )
+        self.names = np.array([f"{i}{separator}" for separator in ",|;" for i in range(MOST_IDS)], object)
+        self.name_sizes = np.fromiter(map(len, self.names), np.int64, len(self.names))
         self._forget()
 
     def _forget(self) -> None:
@@ -166,8 +168,28 @@ class Encoders:
         right[same] = np.add.reduceat(given.values != wanted.values, given.bounds[:-1]) == 0 if len(same) else True
         return right
 
+    def _encode_a(self, stretches: list[str]) -> list[list[int]]:
+        """Tokens of A.  Where all libraries agree on what a letter is, the fastest one with the same merges is used."""
+        if not UNUSUAL.search("".join(stretches)):
+            return [self.a_plain.encode_ordinary(" " + s) for s in stretches]
+        return [self.a.encode(" " + s, add_special_tokens=False).ids if UNUSUAL.search(s) else self.a_plain.encode_ordinary(" " + s)
+                for s in stretches]
+
+    def _write(self, a: Ragged, b: Ragged, labels: tuple[np.ndarray, np.ndarray]) -> list[str]:
+        """Each stretch's groups as ``a1,a2|b1;a3|b2,b3``, with a semicolon after the last."""
+        a_ends, b_ends = (np.searchsorted(label, np.arange(label[-1] + 1), side="right") if len(label) else label for label in labels)
+        a_at = np.arange(len(a.values)) + np.append(0, b_ends)[labels[0]]
+        b_at = np.arange(len(b.values)) + a_ends[labels[1]]
+        named = np.empty(len(a_at) + len(b_at), np.int64)
+        named[a_at], named[b_at] = a.values, b.values
+        named[a_at[a_ends - 1]] += MOST_IDS
+        named[b_at[b_ends - 1]] += 2 * MOST_IDS
+        text = "".join(self.names[named].tolist())
+        bounds = np.append(0, np.cumsum(self.name_sizes[named]))[a.bounds + b.bounds].tolist()
+        return [text[i:j] for i, j in zip(bounds[:-1], bounds[1:])]
+
     def _learn(self, stretches: list[str]) -> None:
-        encoded = [Ragged.of([e.ids for e in self.a.encode_batch_fast([" " + s for s in stretches], add_special_tokens=False)]),
+        encoded = [Ragged.of(self._encode_a(stretches)),
                    Ragged.of(self.b.encode(stretches, num_threads=1))]
         texts = [b" " + s.encode() for s in stretches]
         data = Ragged(np.frombuffer(b"".join(texts), np.uint8), np.append(0, np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))))
@@ -181,9 +203,7 @@ class Encoders:
         labels = group_labels(*ends)
         n = int(labels[0][-1]) + 1 if len(labels[0]) else 0
         first_groups = np.append(labels[0], n)[a.bounds]
-        a_groups, b_groups = (self._as_lists(tokens.values, np.searchsorted(label, np.arange(n + 1))) for tokens, label in zip(encoded, labels))
-        groups = list(zip(a_groups, b_groups))
-        self.written += [group_texts(groups[i:j]) for i, j in zip(first_groups[:-1].tolist(), first_groups[1:].tolist())]
+        self.written += self._write(a, b, labels)
         a_at, b_at = links(*ends)
         pairs = Ragged(a.values[a_at] << 32 | b.values[b_at], np.searchsorted(a_at, a.bounds))
         self.known.update(zip(stretches, range(len(self.faithful), len(self.faithful) + len(stretches))))
@@ -192,11 +212,6 @@ class Encoders:
         self.n_groups = np.append(self.n_groups, np.diff(first_groups))
         self.faithful = np.append(self.faithful, faithful)
 
-    @staticmethod
-    def _as_lists(values: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
-        numbers, bounds = values.tolist(), bounds.tolist()
-        return [numbers[i:j] for i, j in zip(bounds[:-1], bounds[1:])]
-
     def ends(self, side: int, tokens: Ragged) -> np.ndarray:
         """Where each token ends, in bytes from the start of the first text."""
         return np.cumsum(self.content[side].sizes[tokens.values])
@@ -273,7 +288,7 @@ def _aligned_blocks(docs: DataFrame, byte_vocabulary: bytes, piece_vocabulary: b
             pairs, times = np.unique(doc_of * len(codes) + position, return_counts=True)
             doc_of_pair = pairs // max(len(codes), 1)
             numbers, bounds = stretches.values.tolist(), stretches.bounds.tolist()
-            written = [";".join(map(encoders.written.__getitem__, numbers[i:j])) for i, j in zip(bounds[:-1], bounds[1:])]
+            written = ["".join(map(encoders.written.__getitem__, numbers[i:j]))[:-1] for i, j in zip(bounds[:-1], bounds[1:])]
             digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in written]
             per_text = [np.append(0, np.cumsum(n[stretches.values]))[stretches.bounds]
                         for n in (encoders.tokens[0].sizes, encoders.tokens[1].sizes, encoders.n_groups)]
