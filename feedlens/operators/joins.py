@@ -88,7 +88,8 @@ def row_digest(df: DataFrame) -> Column:
     from '' and every column named), standing in for the row when counting
     distinct rows: the shuffle then carries 32 bytes instead of the row."""
     # Adding 0.0 turns -0.0, which equals 0.0, into it; times keep their microseconds.
-    columns = [(F.col(name) + F.lit(0.0) if kind == "double" else F.col(name)).alias(name) for name, kind in df.dtypes]
+    without_sign = {"double": lambda c: c + F.lit(0.0), "array<double>": lambda c: F.transform(c, lambda x: x + F.lit(0.0))}
+    columns = [without_sign.get(kind, lambda c: c)(F.col(name)).alias(name) for name, kind in df.dtypes]
     return F.sha2(F.to_json(F.struct(*columns), {
         "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
 

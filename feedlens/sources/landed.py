@@ -71,29 +71,31 @@ def without_bom(line: Column) -> Column:
     return F.regexp_replace(line, "^\ufeff", "")
 
 
+# Standard JSON only: no single quotes, no NaN or Infinity.
+STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+               "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SYNTAX_ONLY = T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
+_TWO_ENDS = r"\}[\s\S]*\}"
 
 
 def is_malformed(line: Column, parsed_corrupt: Column | None = None) -> Column:
     """True when the text (after one byte-order mark) is not exactly one JSON object.
 
-    The cheap shape test runs on every line.  ``parsed_corrupt`` is the
-    corrupt-record field of a typed parse of the same text; without one, a
-    parse that only tokenises the text (no field is kept) stands in.  The
-    second parse, which tells a syntax error from a value that merely failed
-    to convert, only runs on lines whose first parse failed.
+    ``parsed_corrupt`` is the corrupt-record field of a typed parse of the same
+    text with ``STRICT_JSON``; without one, a parse that keeps no field stands in.
+    That parse settles most texts.  It can't tell a syntax error from a value that
+    failed to convert, and it ignores what follows the object, so texts that it
+    rejects or that have a second closing brace are parsed again: as the only item
+    of an array and as the only value of an object.  A stray bracket or brace can
+    end one of the two early, but not both.
     """
     text = without_bom(line)
-    shaped = text.rlike(_OBJECT)
     if parsed_corrupt is None:
-        parsed_corrupt = F.from_json(text, _SYNTAX_ONLY, {
-            "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})[CORRUPT_COLUMN]
-    # As the only item of an array the text must give one item: a second object,
-    # text after the object and single quotes all fail.
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>",
-                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return ~shaped | F.coalesce(F.size(items) != 1, F.lit(True)) \
-        | F.when(parsed_corrupt.isNotNull(), F.json_object_keys(text).isNull()).otherwise(F.lit(False))
+        parsed_corrupt = F.from_json(text, _SYNTAX_ONLY, STRICT_JSON)[CORRUPT_COLUMN]
+    as_item = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    as_value = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", STRICT_JSON)
+    is_one_object = F.coalesce((F.size(as_item) == 1) & (F.size(as_value) == 1), F.lit(False))
+    return ~text.rlike(_OBJECT) | F.when(parsed_corrupt.isNotNull() | text.rlike(_TWO_ENDS), ~is_one_object).otherwise(F.lit(False))
 
 
 def parse_json_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line",
@@ -102,8 +104,7 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType, line_col: str = "li
     and a ``_malformed`` flag; ``keep`` columns of ``lines`` are carried along."""
     line = F.col(line_col)
     full = with_corrupt_column(schema)
-    parsed = F.from_json(without_bom(line), full,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    parsed = F.from_json(without_bom(line), full, STRICT_JSON)
     step = lines.select(*keep, line.alias("_line"), parsed.alias("_p"))
     bad = is_malformed(F.col("_line"), F.col(f"_p.{CORRUPT_COLUMN}"))
     fields = [F.when(~F.col("_malformed"), F.col(f"_p.{f.name}")).alias(f.name) for f in schema.fields]

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlens.functions import parse_stream_time
 from feedlens.operators.cleaning import clean_geo, clean_pin_columns, clean_user
 from feedlens.schemas import CORRUPT_COLUMN, FEEDS, STREAM_RECORD, with_corrupt_column
-from feedlens.sources.landed import is_malformed
+from feedlens.sources.landed import STRICT_JSON, is_malformed
 from feedlens.session import path_exists
 from feedlens.streaming.sinks import FILE_SOURCE, append_to_table
 
@@ -76,18 +76,16 @@ def _text_schema(schema: T.StructType) -> T.StructType:
         f.dataType, T.TimestampType) else f.dataType, True) for f in schema.fields])
 
 
-def decode_payloads(records: DataFrame, feed: str) -> DataFrame:
-    """Typed rows of one feed from raw records, one row per record.
+def decode_payloads(records: DataFrame, feed: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of one feed from raw records, one row per record, after the ``keep`` columns of the records.
 
     A field that is missing, null or cannot convert is NULL on its own; a
     payload that is not one JSON object gives NULL in every column.
     """
     schema = FEEDS[feed]["stream"]
     text = payload_text()
-    parsed = F.from_json(text, with_corrupt_column(_text_schema(schema)),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    step = records.select(text.alias("_text"), parsed.alias("_p"))
-    # The syntax check re-parses only payloads whose typed parse failed.
+    parsed = F.from_json(text, with_corrupt_column(_text_schema(schema)), STRICT_JSON)
+    step = records.select(*keep, text.alias("_text"), parsed.alias("_p"))
     good = ~is_malformed(F.col("_text"), F.col(f"_p.{CORRUPT_COLUMN}"))
     cols = []
     for f in schema.fields:
@@ -95,7 +93,7 @@ def decode_payloads(records: DataFrame, feed: str) -> DataFrame:
         if isinstance(f.dataType, T.TimestampType):
             value = parse_stream_time(value)
         cols.append(F.when(good, value).cast(f.dataType).alias(f.name))
-    return step.select(*cols)
+    return step.select(*keep, *cols)
 
 
 def feed_records(records: DataFrame, feed: str, stream: str | None = None) -> DataFrame:
@@ -126,19 +124,22 @@ def start_ingest(records: DataFrame, feed: str, table_path: str, checkpoint: str
 
 def start_ingest_all(records: DataFrame, table_paths: dict[str, str],
                      checkpoints: dict[str, str], available_now: bool = False,
-                     table_names: dict[str, str] | None = None) -> dict[str, StreamingQuery]:
+                     table_names: dict[str, str] | None = None,
+                     streams: dict[str, str] | None = None) -> dict[str, StreamingQuery]:
     """One running query per feed, each with its own table and checkpoint, and
-    its name in the catalog if ``table_names`` has one.
+    its name in the catalog if ``table_names`` has one.  ``streams`` names the
+    stream of each feed where it doesn't end with the feed's name.
     The handles go back to the caller, who decides when to stop them."""
     if len(set(checkpoints.values())) != len(checkpoints):
         raise ValueError("each stream needs its own checkpoint")
     return {feed: start_ingest(records, feed, table_paths[feed], checkpoints[feed],
                                table_name=(table_names or {}).get(feed),
-                               available_now=available_now) for feed in table_paths}
+                               available_now=available_now, stream=(streams or {}).get(feed)) for feed in table_paths}
 
 
 def start_replay(records: DataFrame, feed: str, new_table_path: str, new_checkpoint: str,
-                 available_now: bool = False, table_name: str | None = None) -> StreamingQuery:
+                 available_now: bool = False, table_name: str | None = None,
+                 stream: str | None = None) -> StreamingQuery:
     """Reprocess a stream from its earliest record into a new table with a new
     checkpoint.  Both must not exist yet; earlier tables are left alone."""
     spark = records.sparkSession
@@ -146,4 +147,4 @@ def start_replay(records: DataFrame, feed: str, new_table_path: str, new_checkpo
         if path_exists(spark, path):
             raise FileExistsError(f"replay needs a new table and checkpoint; {path} exists")
     return start_ingest(records, feed, new_table_path, new_checkpoint,
-                        table_name=table_name, available_now=available_now)
+                        table_name=table_name, available_now=available_now, stream=stream)

@@ -44,7 +44,8 @@ def guard_checkpoint(spark: SparkSession, table_path: str, checkpoint: str) -> N
     """Raise if the table was written from another checkpoint.
 
     Its folder notes the query that writes it; a table without that note must
-    have no sink log yet, or the checkpoint must have progress."""
+    have no sink log yet, or the checkpoint must have progress.  A table without
+    a sink log needs a checkpoint that has committed nothing."""
     note = f"{table_path.rstrip('/')}/{_OWNER}"
     if path_exists(spark, note) and read_text(spark, note) != _query_id(spark, checkpoint):
         raise CheckpointMismatch(f"{table_path} is not written from checkpoint {checkpoint}; "
@@ -56,6 +57,10 @@ def guard_checkpoint(spark: SparkSession, table_path: str, checkpoint: str) -> N
         raise CheckpointMismatch(
             f"{table_path} already holds a streaming sink log but checkpoint {checkpoint} "
             "has no progress; resume with the table's own checkpoint or write a new table")
+    # Every committed batch leaves an entry in the table's sink log.
+    if not has_log and list_dir(spark, f"{checkpoint.rstrip('/')}/commits"):
+        raise CheckpointMismatch(f"checkpoint {checkpoint} has written another table than {table_path}; "
+                                 "give a new table a new checkpoint")
 
 
 def append_to_table(stream: DataFrame, table_path: str, checkpoint: str,

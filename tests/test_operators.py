@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from feedlens.operators.joins import row_digest
 from feedlens.operators.joins import joined_counts, weighted_pairs
 from feedlens.operators.quantiles import weighted_lower_quantile
 from feedlens.operators.ranking import top_one, top_with_ties
@@ -102,3 +103,9 @@ def test_repeated_deliveries_multiply_unless_deduplicated(spark):
     counts = {r.category: r.category_count for r in
               reports.top_category_by_country_dedup(newer, geo).collect()}
     assert counts == {"art": 1, "craft": 1}
+
+
+def test_digest_of_equal_rows(spark):
+    rows = spark.createDataFrame([(1, [0.0, 1.0], 0.0), (1, [-0.0, 1.0], -0.0)], "ind long, coordinates array<double>, x double")
+    assert rows.distinct().count() == 1
+    assert rows.select(row_digest(rows)).distinct().count() == 1

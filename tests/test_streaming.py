@@ -247,3 +247,23 @@ def test_clean_geo_and_user_streams(spark):
     assert geo[1].coordinates == [1.0, 2.0] and geo[1].timestamp == dt.datetime(2020, 7, 23, 23, 23, 31, 500000)
     user = _run(spark, "user", folder, clean=True).collect()
     assert [(r.user_name, r.age) for r in user] == [("A", 30)]
+
+
+def test_new_table_refuses_a_used_checkpoint(spark):
+    folder, work = _records(spark), tempfile.mkdtemp()
+    run_to_end(ingest.start_ingest(_stream(spark, folder), "pin", f"{work}/t", f"{work}/c", available_now=True))
+    with pytest.raises(CheckpointMismatch):
+        ingest.start_ingest(_stream(spark, folder), "pin", f"{work}/other", f"{work}/c", available_now=True)
+    assert not os.path.exists(f"{work}/other")
+
+
+def test_streams_can_be_named(spark):
+    folder, work = tempfile.mkdtemp(prefix="records-"), tempfile.mkdtemp()
+    rows = [(name, "s", "1", "k", T0, bytearray(b'{"index": 1, "ind": 2}')) for name in ("posts", "app.geo", "app.user")]
+    spark.createDataFrame(rows, STREAM_RECORD).write.mode("append").parquet(folder)
+    feeds = ("pin", "geo", "user")
+    for query in ingest.start_ingest_all(_stream(spark, folder), {f: f"{work}/{f}" for f in feeds}, {f: f"{work}/c-{f}" for f in feeds},
+                                         available_now=True, streams={"pin": "posts", "geo": ".geo", "user": ".user"}).values():
+        run_to_end(query)
+    run_to_end(ingest.start_replay(_stream(spark, folder), "pin", f"{work}/again", f"{work}/c-again", available_now=True, stream="posts"))
+    assert [spark.read.parquet(f"{work}/{name}").count() for name in (*feeds, "again")] == [1, 1, 1, 1]
