@@ -68,7 +68,7 @@ def drawn_messages(sources: dict[str, DataFrame], app: str, kind: str,
     return out
 
 
-def _send(spark: SparkSession, messages: DataFrame, sender, purpose: str) -> DataFrame:
+def deliver_once(spark: SparkSession, messages: DataFrame, sender, purpose: str) -> DataFrame:
     """Materialise the messages once (cutting lineage, so a lost executor does
     not redraw them), send them, and return what was sent."""
     checkpoint_root(spark)
@@ -139,7 +139,7 @@ def produce_messages(sources: dict[str, DataFrame], kind: str, app: str = DEFAUL
     (from ``database_sources``, for example) and return the messages; ``kind`` is
     "topic" or "stream"."""
     messages = drawn_messages(sources, app, kind, draws)
-    return _send(messages.sparkSession, messages, sender, f"produced-{kind}s")
+    return deliver_once(messages.sparkSession, messages, sender, f"produced-{kind}s")
 
 
 def run_produce_topic_messages(spark: SparkSession, tables_dir: str, app: str = DEFAULT_APP,

@@ -100,14 +100,17 @@ class FileSender:
 
 class HttpSender:
     """Send each message to a REST endpoint (for example a topic proxy);
-    any reply other than 2xx raises so Spark retries the task.
+    any reply whose status is not in ``accepted`` (2xx by default) raises so
+    Spark retries the task.
 
     ``url`` may hold ``{topic}`` or ``{stream_name}``, which each message fills
     in, so one sender serves several topics or streams.  ``method`` is POST or PUT.
     """
 
-    def __init__(self, url: str, headers: dict[str, str] | None = None, timeout: float = 30, method: str = "POST"):
+    def __init__(self, url: str, headers: dict[str, str] | None = None, timeout: float = 30, method: str = "POST",
+                 accepted: Iterable[int] = range(200, 300)):
         self.url, self.headers, self.timeout, self.method = url, headers or {}, timeout, method
+        self.accepted = frozenset(accepted)
 
     def __call__(self, batch: list[dict]) -> None:
         for record in batch:
@@ -116,7 +119,7 @@ class HttpSender:
                 data=record["message"].encode("utf-8"), method=self.method,
                 headers={"Content-Type": "application/json", **self.headers})
             with urllib.request.urlopen(request, timeout=self.timeout) as reply:
-                if not 200 <= reply.status < 300:
+                if reply.status not in self.accepted:
                     raise IOError(f"delivery failed with status {reply.status}")
 
 
