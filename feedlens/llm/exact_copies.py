@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.llm.marks import possibly_among
 from feedlens.llm.storage import stored
 from feedlens.llm.words import text_bytes, text_slices
 from feedlens.sources.tables import read_table
@@ -27,7 +28,6 @@ from feedlens.sources.tables import read_table
 PRIME = (1 << 31) - 1
 CHUNK = 256  # bytes hashed in one go; sums stay below 2**64
 COMPARED_BYTES = 1 << 16  # bytes of a text that are compared at once
-SLOTS = 1 << 26  # bits that mark the fingerprints of groups
 HOT_SHARE = 1000  # a group with more than a 1000th of all rows is hot, so at most 1000 groups are
 #: Points at which the polynomials are evaluated; the next ones are used if two unlike texts agree at the first.
 POINTS = tuple(tuple(int(x) for x in np.random.default_rng(seed).integers(1 << 30, PRIME, 3)) for seed in range(8))
@@ -116,28 +116,13 @@ def _with_groups(rows: DataFrame, groups: DataFrame, n_rows: int) -> DataFrame:
             .select(*rows.columns, *(found[c].alias(c) for c in columns)))
 
 
-def _possible_members(texts: DataFrame, groups: DataFrame) -> DataFrame:
-    """The texts whose fingerprint may belong to a group, found without moving any text.
-
-    Each group marks one bit of a map of fixed size (8 MB), which every task gets.
-    The fuller the map, the more other texts pass too.
-    """
-    slot = F.pmod(F.xxhash64("fingerprint"), F.lit(SLOTS))
-    marks = groups.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    position = F.bitmap_bit_position(slot).cast("int")
-    byte = F.conv(F.hex(F.substr("bits", F.shiftright(position, 3) + 1, F.lit(1))), 16, 10).cast("int")
-    is_marked = byte.bitwiseAND(F.pow(F.lit(2), position % 8).cast("int")) != 0
-    return (texts.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col("bucket"))
-            .where(is_marked).select(*texts.columns))
-
-
 def _unlike_texts_agree(texts: DataFrame, groups: DataFrame, points: Sequence[int]) -> bool:
     """Whether any group holds two different texts.
 
-    Every task first drops the chunks it has seen, so a text with many copies is
+    Only texts that may belong to a group are compared.  Every task first drops the chunks it has seen, so a text with many copies is
     sent once per task.
     """
-    members = _possible_members(with_fingerprints(texts.select("text"), points, keep_text=True), groups)
+    members = possibly_among(with_fingerprints(texts.select("text"), points, keep_text=True), "fingerprint", groups.select("fingerprint"))
     data = F.col("text").cast("binary")
     starts = F.sequence(F.lit(1), F.greatest(F.octet_length("text"), F.lit(1)), F.lit(COMPARED_BYTES))
     chunks = F.transform(starts, lambda start: F.substr(data, start, F.lit(COMPARED_BYTES)))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import connected_components
+from feedlens.llm.marks import possibly_among
 from feedlens.llm.packing import packed, unpacked
 from feedlens.llm.storage import stored
 from feedlens.llm.words import mix, word_slices
@@ -262,6 +263,7 @@ def links_within(members: DataFrame, payload: DataFrame, on: str,
                 roots.append(ids[rows[j]])
         return pa.table({"node": pa.array(nodes, pa.int64()), "root": pa.array(roots, pa.int64())})
 
+    payload = possibly_among(payload, "key", members.select(on))
     return (payload.join(placed, F.col("key").eqNullSafe(F.col("at"))).select("task", "family", "set", "block", "content")
             .groupBy("task").applyInArrow(compare, "node long, root long"))
 
