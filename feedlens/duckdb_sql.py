@@ -16,6 +16,8 @@ _HERE = Path(__file__).parent
 _FOLDERS = [_HERE / "operators" / "sql", _HERE / "plans" / "sql", _HERE / "sources" / "sql"]
 _CLEANED = ["clean_pin_scaled_followers", "clean_pin_word_sentinels", "clean_pin",
             "clean_geo", "clean_user"]
+# Jobs that clean the source tables, not the feeds.
+_OVER_SOURCES = ["follower_growth"]
 
 
 def _read(name: str) -> str:
@@ -42,6 +44,8 @@ def statement(name: str) -> str:
     if not used:
         return body
     ctes = ",\n".join(f"{c} AS (\n{_read(c)}\n)" for c in used)
+    if name in _OVER_SOURCES:
+        ctes = re.sub(r"\b(pin|geo|user)_feed\b", r"\1_source", ctes)
     if re.match(r"(?is)^\s*with\b", body):
         return "WITH " + ctes + ",\n" + re.sub(r"(?is)^\s*with\b", "", body, count=1)
     return "WITH " + ctes + "\n" + body

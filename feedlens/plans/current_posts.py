@@ -64,6 +64,11 @@ def current_posts(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/{_versions(spark, store)[-1]}/posts")
 
 
+def stored_lines(spark: SparkSession, store: str) -> DataFrame:
+    """The newest line of every feed and post, as the last complete run left them."""
+    return spark.read.parquet(f"{store}/{_versions(spark, store)[-1]}/lines")
+
+
 def merge_landed(lines: DataFrame, store: str) -> DataFrame:
     """Merge landed lines into the store and return the table of current posts.
 
