@@ -24,12 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm.storage import stored
 from feedlens.llm.text_columns import fold
 from feedlens.llm.words import NOT_LETTERS, word_slices
 from feedlens.sources.tables import read_table
 
 MOST_EXAMPLES = 8_000  # labelled documents per label, about
-MOST_TERMS = 20_000
+MOST_BYTES = 64 << 20  # terms and counts of all examples together
 LEAST_EXCESS = 4.0  # standard errors by which a term's toxic share must exceed its other share
 LEAST_DOCS = 3
 NEIGHBOURS = 15
@@ -67,14 +68,16 @@ class ToxicIndex:
         weights = (1 + np.log(counts[known])) * self.idf[at]
         return at, weights / max(np.linalg.norm(weights), 1e-12)
 
-    def add_examples(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """Keep the examples' vectors, in example order, and build the posting lists."""
-        self.starts = np.cumsum([0, *(len(at) for at, _ in vectors)])
-        self.example_terms = np.concatenate([at for at, _ in vectors] or [np.empty(0)]).astype(np.int32)
-        self.example_weights = np.concatenate([w for _, w in vectors] or [np.empty(0)])
+    def add_examples(self, starts: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
+        """Keep the examples' vectors, one after the other, and build the posting lists."""
+        self.starts, self.example_terms, self.example_weights = starts, terms.astype(np.int32, copy=False), weights
+        self.build_postings()
+
+    def build_postings(self) -> None:
+        """For each term the examples that have it.  Made anew wherever the index is sent, which halves what is sent."""
         order = np.argsort(self.example_terms, kind="stable")
-        self.bounds = np.searchsorted(self.example_terms[order], np.arange(len(self.terms) + 1))
-        self.posted = np.repeat(np.arange(len(vectors), dtype=np.int32), np.diff(self.starts))[order]
+        self.bounds = np.append(0, np.cumsum(np.bincount(self.example_terms, minlength=len(self.terms))))
+        self.posted = np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), np.diff(self.starts))[order]
         self.posted_weights = self.example_weights[order].astype(np.float32)
 
     @cached_property
@@ -90,7 +93,11 @@ class ToxicIndex:
         return columns, table
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in self.__dict__.items() if name != "common"}
+        return {name: value for name, value in self.__dict__.items() if name not in ("common", "bounds", "posted", "posted_weights")}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self.build_postings()
 
     def rough_cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Cosines of documents with all examples, in single precision."""
@@ -139,43 +146,66 @@ class ToxicIndex:
                 yield float((votes @ self.labels[near] + prior * self.rate) / (votes.sum() + prior)), self.ids[near]
 
 
-def labelled_examples(labelled: DataFrame, most: int) -> list[tuple[int, int, float, np.ndarray, np.ndarray]]:
-    """(doc_id, label, documents it stands for, terms, counts) of about ``most`` whole documents per label."""
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    if not sizes:
-        return []
-    share = F.create_map(*[F.lit(x) for label, n in sizes.items() for x in (label, min(1.0, most / n))])
-    position = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+@dataclass
+class Examples:
+    """Labelled documents and their terms, those of document i from ``starts[i]`` up to ``starts[i + 1]``."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    votes: np.ndarray  # labelled documents that each one stands for
+    starts: np.ndarray
+    vocabulary: np.ndarray  # sorted hashes of all terms
+    terms: np.ndarray  # positions in the vocabulary
+    counts: np.ndarray
+
+
+def labelled_examples(docs: DataFrame, labels: DataFrame, most: int, most_bytes: int = MOST_BYTES) -> Examples:
+    """About ``most`` whole documents per label, fewer if their terms would take more than ``most_bytes``.
+
+    ``docs`` has doc_id and text, ``labels`` doc_id and toxic.  Documents are drawn by a
+    hash of their ids from the labels alone, so only texts that were drawn are moved.
+    """
+    labels = labels.select("doc_id", F.col("toxic").cast("long").alias("toxic")).where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    share = F.create_map(*[F.lit(x) for label, n in sizes.items() for x in (label, min(1.0, most / n))]) if sizes else None
+    position = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [found.tobytes() + counts.astype(np.uint64).tobytes() for found, counts in document_terms(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(packed, pa.binary())],
-                                             ["doc_id", "toxic", "terms"])
-
-    schema = labelled.select("doc_id", "toxic", F.lit(b"").alias("terms")).schema
-    rows = (labelled.where(position < F.element_at(share, F.col("toxic"))).select("doc_id", "toxic", "text")
-            .mapInArrow(vectors, schema).orderBy("doc_id").collect())
-    return [(r["doc_id"], r["toxic"], max(1.0, sizes[r["toxic"]] / most), *np.frombuffer(r["terms"], np.uint64).reshape(2, -1))
-            for r in rows]
-
-
-def telling_terms(examples: list[tuple[int, int, float, np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Terms found in clearly more toxic than other examples, sorted."""
-    toxic = [e[3] for e in examples if e[1]]
-    other = [e[3] for e in examples if not e[1]]
-    if not toxic or not other:
-        return np.empty(0, np.uint64)
-    terms, in_toxic = np.unique(np.concatenate(toxic), return_counts=True)
-    others, in_other = np.unique(np.concatenate(other), return_counts=True)
-    at = np.minimum(np.searchsorted(others, terms), max(len(others) - 1, 0))
-    in_other = np.where(others[at] == terms, in_other[at], 0) if len(others) else np.zeros(len(terms))
-    a, b = in_toxic / len(toxic), in_other / len(other)
-    pooled = (in_toxic + in_other) / (len(toxic) + len(other))
-    error = np.sqrt(pooled * (1 - pooled) * (1 / len(toxic) + 1 / len(other))) + 1e-12
-    excess = np.where((in_toxic >= LEAST_DOCS) & (a > 3 * b), (a - b) / error, 0)
-    best = np.argsort(-excess, kind="stable")[:MOST_TERMS]
-    return np.sort(terms[best[excess[best] >= LEAST_EXCESS]])
+            packed = [found.tobytes() + counts.astype(np.uint32).tobytes() for found, counts in document_terms(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in ("doc_id", "toxic", "place")), pa.array(packed, pa.binary())],
+                                             ["doc_id", "toxic", "place", "terms"])
+
+    rows, fraction = [], 1.0
+    if sizes:
+        drawn = labels.withColumn("place", position / F.element_at(share, F.col("toxic"))).where("place < 1")
+        found = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(drawn), "doc_id")
+                       .select("doc_id", "toxic", "place", "text")
+                       .mapInArrow(vectors, "doc_id long, toxic long, place double, terms binary"), "labelled-examples")
+        fraction = min(1.0, most_bytes / ((found.agg(F.sum(F.octet_length("terms"))).first()[0] or 0) + 1))
+        rows = sorted(found.where(F.col("place") < fraction).select("doc_id", "toxic", "terms").collect())
+    lengths = [len(r["terms"]) // 12 for r in rows]
+    empty = np.empty(0, np.uint64)
+    vocabulary, terms = np.unique(np.concatenate([empty, *(np.frombuffer(r["terms"], np.uint64, n) for r, n in zip(rows, lengths, strict=True))]),
+                                  return_inverse=True)
+    counts = [np.frombuffer(r["terms"], np.uint32, n, 8 * n) for r, n in zip(rows, lengths, strict=True)]
+    return Examples(np.array([r["doc_id"] for r in rows], np.int64), np.array([r["toxic"] for r in rows], np.int64),
+                    np.array([max(1.0, sizes[r["toxic"]] / most) / fraction for r in rows]), np.cumsum([0, *lengths]),
+                    vocabulary, terms.astype(np.int32), np.concatenate([np.empty(0, np.uint32), *counts]))
+
+
+def telling_terms(examples: Examples) -> np.ndarray:
+    """For each term of the vocabulary whether clearly more toxic than other examples have it."""
+    is_toxic = examples.labels > 0
+    n_toxic, n_other = np.count_nonzero(is_toxic), np.count_nonzero(~is_toxic)
+    if not n_toxic or not n_other:
+        return np.zeros(len(examples.vocabulary), bool)
+    in_toxic, in_other = (np.bincount(examples.terms[np.repeat(chosen, np.diff(examples.starts))], minlength=len(examples.vocabulary))
+                          for chosen in (is_toxic, ~is_toxic))
+    a, b = in_toxic / n_toxic, in_other / n_other
+    pooled = (in_toxic + in_other) / (n_toxic + n_other)
+    error = np.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_other)) + 1e-12
+    return (in_toxic >= LEAST_DOCS) & (a > 3 * b) & (a - b >= LEAST_EXCESS * error)
 
 
 def term_documents(texts: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
@@ -202,23 +232,21 @@ def term_documents(texts: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int
     return found[:-1], int(found[-1])
 
 
-def build_index(docs: DataFrame, labelled: DataFrame, most_examples: int = MOST_EXAMPLES) -> ToxicIndex:
-    """Index labelled examples (doc_id, text, toxic); ``docs`` gives the document frequencies."""
-    labelled = labelled.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic").where("toxic IS NOT NULL")
-    examples = labelled_examples(labelled, most_examples)
-    terms = np.unique(np.concatenate([np.empty(0, np.uint64), *(e[3] for e in examples)]))
-    telling = np.isin(terms, telling_terms(examples))
-    found, n = term_documents(docs.select("text"), terms) if len(terms) else (np.empty(0), 0)
+def build_index(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES) -> ToxicIndex:
+    """Index documents (doc_id, text) that have a label (doc_id, toxic); all of ``docs`` give the document frequencies."""
+    examples = labelled_examples(docs, labels, most_examples)
+    telling = telling_terms(examples)
+    found, n = term_documents(docs.select("text"), examples.vocabulary) if len(telling) else (np.empty(0), 0)
     weights = (np.log((n + 1) / (found + 1)) + 1) * np.where(telling, EMPHASIS, 1.0)
-    index = ToxicIndex(terms, weights, np.empty(0), np.empty(0), np.empty(0), 0.0)
-    vectors = [index.vector(e[3], e[4]) for e in examples]
-    plain = [(e[1], e[2]) for e, (at, _) in zip(examples, vectors, strict=True) if not telling[at].any()]
-    with_terms = [i for i, (at, _) in enumerate(vectors) if len(at)]
-    index.rate = (sum(label * n for label, n in plain) + 0.05) / (sum(n for _, n in plain) + 1)
-    index.ids = np.array([examples[i][0] if examples[i][0] is not None else -1 for i in with_terms], np.int64)
-    index.labels = np.array([examples[i][1] for i in with_terms], float)
-    index.votes = np.array([examples[i][2] for i in with_terms], float)
-    index.add_examples([vectors[i] for i in with_terms])
+    lengths = np.diff(examples.starts)
+    example_of = np.repeat(np.arange(len(lengths)), lengths)
+    has_telling = np.bincount(example_of[telling[examples.terms]], minlength=len(lengths)) > 0
+    plain, kept = ~has_telling, lengths > 0
+    rate = ((examples.labels * examples.votes)[plain].sum() + 0.05) / (examples.votes[plain].sum() + 1)
+    index = ToxicIndex(examples.vocabulary, weights, examples.labels[kept].astype(float), examples.ids[kept], examples.votes[kept], float(rate))
+    values = (1 + np.log(examples.counts)) * weights[examples.terms]
+    norms = np.sqrt(np.bincount(example_of, values ** 2, len(lengths)))
+    index.add_examples(np.append(0, np.cumsum(lengths[kept])), examples.terms, values / np.maximum(norms, 1e-12)[example_of])
     return index
 
 
@@ -245,7 +273,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned without the fold that is held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    labelled = docs.join(labels.where(fold(F.col("doc_id"), 5) != 0), "doc_id")
-    return score_toxicity(docs, build_index(docs, labelled)).select(
+    return score_toxicity(docs, build_index(docs, labels.where(fold(F.col("doc_id"), 5) != 0))).select(
         "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")

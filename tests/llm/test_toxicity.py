@@ -7,7 +7,7 @@ import numpy as np
 from feedlens.llm import toxicity as t
 
 
-def test_block_max_search_finds_the_nearest():
+def test_search_finds_the_nearest():
     rng = np.random.default_rng(1)
     terms = np.arange(40, dtype=np.uint64)
     index = t.ToxicIndex(terms, rng.uniform(1, 5, 40), np.zeros(500), np.arange(500), np.ones(500), 0.1)
@@ -17,7 +17,7 @@ def test_block_max_search_finds_the_nearest():
         return index.vector(found, np.ones(len(found)))
 
     vectors = [vector(8) for _ in range(500)]
-    index.add_examples(vectors)
+    index.add_examples(np.cumsum([0, *(len(at) for at, _ in vectors)]), *(np.concatenate(x) for x in zip(*vectors, strict=True)))
     dense = np.zeros((500, 40))
     for row, (at, weights) in zip(dense, vectors, strict=True):
         row[at] = weights
@@ -58,10 +58,17 @@ def test_copies_of_toxic_examples_without_telling_terms(spark):
 
 def test_copies_are_sampled_like_other_documents(spark):
     rows = spark.range(2000).selectExpr("id AS doc_id", "IF(id < 1000, 'the same text', 'text ' || id) AS text", "0 AS toxic")
-    ids = [e[0] for e in t.labelled_examples(rows, 500)]
+    ids = t.labelled_examples(rows, rows, 500).ids
     assert 150 < sum(i < 1000 for i in ids) < 350 and 150 < sum(i >= 1000 for i in ids) < 350
 
 
+def test_examples_take_bounded_memory(spark):
+    rows = spark.range(1000).selectExpr("id AS doc_id", "'a b c d ' || id AS text", "id % 2 AS toxic")
+    examples = t.labelled_examples(rows, rows, 1000, most_bytes=30_000)
+    assert 350 < len(examples.ids) < 650 and 12 * len(examples.terms) < 40_000
+    assert 800 < examples.votes.sum() < 1200
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     index = t.build_index(docs, docs.selectExpr("doc_id", "text", "CAST(NULL AS INT) AS toxic"))
