@@ -92,8 +92,13 @@ class ToxicIndex:
             table[self.posted[part], column] = self.posted_weights[part]
         return columns, table
 
+    @cached_property
+    def blank(self) -> np.ndarray:
+        """A weight of 0 for every term, lent to one document at a time."""
+        return np.zeros(len(self.terms))
+
     def __getstate__(self) -> dict:
-        return {name: value for name, value in self.__dict__.items() if name not in ("common", "bounds", "posted", "posted_weights")}
+        return {name: value for name, value in self.__dict__.items() if name not in ("common", "blank", "bounds", "posted", "posted_weights")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -124,12 +129,13 @@ class ToxicIndex:
         near = np.flatnonzero((rough > 0) & (rough >= least))
         if not len(near):
             return near, np.empty(0)
-        document = np.zeros(len(self.terms))
+        document = self.blank
         document[at] = weights
         lengths = self.starts[near + 1] - self.starts[near]
         first = np.cumsum(lengths) - lengths
         place = np.arange(lengths.sum()) + np.repeat(self.starts[near] - first, lengths)
         cosines = np.add.reduceat(document[self.example_terms[place]] * self.example_weights[place], first)
+        document[at] = 0
         order = np.lexsort((near, -cosines.round(12)))[:k]
         return near[order], cosines[order]
 
