@@ -16,7 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from feedlens.sources.tables import read_table
 
 Q = 8
 EDIT_SHARE = 0.08
-LEAST_BYTES = 32  # shorter items are too common to show a leak
+LEAST_BYTES = 32  # shorter items count only as exact runs of whole words
 PART_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20
 _FILTER_BITS = 22
@@ -68,8 +70,22 @@ def edit_distance_within(item: bytes, text: bytes, diagonal: int, width: int) ->
     return int(costs[end]), first + len(item) + end
 
 
+class _Search:
+    """Search of a string column by a ``search`` over lists of texts."""
+
+    def search_column(self, column: pa.Array) -> Iterator[tuple[int, int, int, int]]:
+        """``search`` over a string column, about a megabyte at a time."""
+        pending, size, first = [], 0, 0
+        for n, text in enumerate(column.to_pylist(), 1):
+            pending.append(normalised(text))
+            size += len(pending[-1])
+            if size >= SLICE_BYTES or n == len(column):
+                yield from ((first + t, i, edits, end) for t, i, edits, end in self.search(pending))
+                pending, size, first = [], 0, n
+
+
 @dataclass
-class ItemIndex:
+class ItemIndex(_Search):
     """q-grams of benchmark items with the items and offsets they come from."""
 
     ids: list
@@ -152,34 +168,52 @@ class ItemIndex:
                 best[t, i] = (edits, end)
         return ((t, i, edits, end) for (t, i), (edits, end) in best.items())
 
-    def search_column(self, column: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-        """``search`` over a string column, about a megabyte at a time."""
-        pending, size, first = [], 0, 0
-        for n, text in enumerate(column.to_pylist(), 1):
-            pending.append(normalised(text))
-            size += len(pending[-1])
-            if size >= SLICE_BYTES or n == len(column):
-                yield from ((first + t, i, edits, end) for t, i, edits, end in self.search(pending))
-                pending, size, first = [], 0, n
 
+@dataclass
+class ShortItems(_Search):
+    """Items too short for edits: found where their words stand in a row, unchanged."""
+
+    ids: list
+    items: list[bytes]
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds all items in one pass; items with the same text share an entry."""
+        found = ahocorasick.Automaton()
+        for i, item in enumerate(self.items):
+            key = f" {item.decode('latin-1')} "
+            found.add_word(key, [*found.get(key, []), i])
+        found.make_automaton()
+        return found
 
-def item_indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """The benchmark (item_id, text) as indexes of bounded size; NULL and very short texts are left out."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.octet_length("text") >= LEAST_BYTES)
+    def search(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, 0, end) of the first occurrence of each item in each text."""
+        for t, text in enumerate(texts):
+            first: dict[int, int] = {}
+            for end, items in self.automaton.iter(f" {text.decode('latin-1')} "):
+                for i in items:
+                    first.setdefault(i, end - 1)
+            yield from ((t, i, 0, end) for i, end in first.items())
+
+
+def item_indexes(benchmark: DataFrame) -> Iterator[ItemIndex | ShortItems]:
+    """The benchmark (item_id, text) as indexes of bounded size; NULL and blank texts are left out."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.octet_length("text") > 0)
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-total // PART_BYTES)
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        kept = [(r["item_id"], text) for r in rows if len(text := normalised(r["text"])) >= LEAST_BYTES]
-        if kept:
-            yield ItemIndex([k for k, _ in kept], [t for _, t in kept])
+        texts = [(r["item_id"], text) for r in rows if (text := normalised(r["text"]))]
+        for kind, kept in ((ItemIndex, [x for x in texts if len(x[1]) >= LEAST_BYTES]), (ShortItems, [x for x in texts if len(x[1]) < LEAST_BYTES])):
+            if kept:
+                yield kind([k for k, _ in kept], [t for _, t in kept])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it within the edit budget.
 
     ``edits`` counts bytes changed, added or missing, at most ``EDIT_SHARE`` of the
-    item; ``end_byte`` is where the passage ends in the normalised text.  Empty
+    item and none for items under ``LEAST_BYTES``; ``end_byte`` is where the passage ends in the normalised text.  Empty
     tables and NULL texts give no rows; repeated documents are reported each.
     """
     number = F.lit(0).cast("long")

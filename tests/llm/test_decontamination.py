@@ -63,3 +63,10 @@ def test_tables(spark):
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, None), (2, ""), (4, "nothing of the kind here")]
     assert d.find_leaks(docs, benchmark.limit(0)).count() == 0
     assert d.without_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "Is  2 + 2\nfour? Yes."), (2, "12 + 2 four? yes."), (3, "2 + 2 four"), (4, None), (5, "Été ICI")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "2 + 2 Four?"), (2, " "), (3, "été ici"), (4, "2 + 2 four?"), (5, ITEM)], "item_id long, text string")
+    assert sorted(tuple(r) for r in d.find_leaks(docs, benchmark).collect()) == [(1, 1, 0, 14), (1, 4, 0, 14)]
+    assert sorted(r.doc_id for r in d.without_leaks(docs, benchmark).collect()) == [2, 3, 4, 5]
