@@ -23,7 +23,6 @@ from feedlens.sources.tables import read_table
 
 BUCKETS = 1 << 16
 SAMPLE_PER_LANGUAGE = 400  # documents the weights are learned from, about
-MOST_LANGUAGES = 400
 EPOCHS = 4
 SLICE_CHARS = 1 << 18
 UNKNOWN = "und"
@@ -93,7 +92,7 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 def training_sample(labelled: DataFrame, per_language: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
     """(language, buckets, shares) of about ``per_language`` whole documents each, chosen by a hash of all columns."""
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().collect()
     if not counts:
         return []
     share = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], min(1.0, per_language / row["count"]))])
@@ -117,7 +116,9 @@ def training_sample(labelled: DataFrame, per_language: int) -> list[tuple[str, n
 def follow_the_regularised_leader(examples: list[tuple[int, np.ndarray, np.ndarray]], classes: int,
                                   rate: float = 0.5, l1: float = 0.02, l2: float = 0.001) -> np.ndarray:
     """Weights (buckets + 1, classes) of a multinomial logistic regression; the last row is the bias."""
-    z, squares = np.zeros((BUCKETS + 1, classes)), np.zeros((BUCKETS + 1, classes))
+    used = np.unique(np.concatenate([at for _, at, _ in examples]))  # other buckets keep the weight 0
+    z, squares = np.zeros((len(used), classes), np.float32), np.zeros((len(used), classes), np.float32)
+    examples = [(label, np.searchsorted(used, at), values) for label, at, values in examples]
 
     def weights(at) -> np.ndarray:
         shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - l1, 0)
@@ -136,7 +137,9 @@ def follow_the_regularised_leader(examples: list[tuple[int, np.ndarray, np.ndarr
             new_squares = squares[at] + gradient ** 2
             z[at] += gradient - (np.sqrt(new_squares) - np.sqrt(squares[at])) / rate * now
             squares[at] = new_squares
-    return weights(slice(None))
+    learned = np.zeros((BUCKETS + 1, classes), np.float32)
+    learned[used] = weights(slice(None))
+    return learned
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
@@ -149,7 +152,9 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
-    """Learn from (text, lang) rows; rows with NULL in either are left out.  None without any.
+    """Learn every language of (text, lang) rows; rows with NULL in either are left out.  None without any.
+
+    The weights take under a megabyte for each language.
 
     With a doc_id, copies of a text are sampled one by one, else all or none.
     """

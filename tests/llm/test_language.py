@@ -26,6 +26,14 @@ def test_languages_of_new_texts(spark):
     assert found[-4][0] == "xa"
 
 
+def test_every_language_is_learned(spark):
+    # Five hundred languages made up for the test, each written with letters of its own; the last is the rarest.
+    letters = [chr(0x4E00 + i) for i in range(500)]
+    rows = [(letter * (5 + j), f"l{i:03}") for i, letter in enumerate(letters) for j in range(1 if i == 499 else 2)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(model.languages) == 500
+
+
 def test_copies_are_sampled_like_other_documents(spark):
     rows = spark.range(2000).selectExpr("id AS doc_id", "IF(id < 1000, 'same', 'other text ' || id) AS text", "'xa' AS lang")
     sizes = [len(buckets) for _, buckets, _ in language.training_sample(rows, 500)]
