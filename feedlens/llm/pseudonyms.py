@@ -2,10 +2,10 @@
 
 A Feistel network permutes the digits (or letters, octets, day numbers) of each
 identifier under a secret key.  Equal values always get equal pseudonyms, so
-documents stay linked, and different values of a format never collide.  The
-result keeps the format: separators stay, a card number that passes the Luhn
-check still passes it, addresses stay valid and dates stay dates of the same
-century window.
+documents stay linked, and different values of a format never collide.  Card
+numbers count only if they pass the Luhn check, so order numbers and timestamps
+stay.  The result keeps the format: separators stay, card numbers still pass the
+check, addresses stay valid and dates stay dates of the same century window.
 
 Only texts that hold an identifier are rebuilt; nothing is shuffled.
 """
@@ -37,6 +37,9 @@ ANY_PATTERN = "|".join(f"(?:{p})" for p in PATTERNS.values())
 ANY_HINT = r"@|[0-9][0-9A-Fa-f.() /-]{6}"
 DATE_FORMATS = {"iso_date": "yyyy-MM-dd", "day_first_date": "dd.MM.yyyy", "month_first_date": "MM/dd/yyyy"}
 
+# Country calling codes; those that are not listed have three digits.
+COUNTRY_CODE = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 # Windows of whole days that each factor into two parts of similar size:
 # first day, days, larger part.  1800-01-01, 1900-01-01 and 2000-01-01 start them.
 DATE_WINDOWS = (("1800-01-01", 36524, 397), ("1900-01-01", 36524, 397), ("2000-01-01", 36525, 487))
@@ -98,21 +101,20 @@ def _luhn_sum(digits: Column) -> Column:
 
 
 def permuted_card(text: Column, key: str) -> Column:
-    """Card number: digits before the last are permuted; how far the last is from the check digit stays."""
+    """Card number: digits before the last are permuted and the last is made to fit.  Without a valid check digit it stays."""
     digits = _digits(F.regexp_replace(text, r"\D", ""))
 
     def rebuilt(all_digits: Column) -> Column:
         body = F.slice(all_digits, F.lit(1), F.size(all_digits) - 1)
         new = feistel(body, F.transform(body, lambda _: F.lit(10).cast("long")), key, "card")
-        return _named(new, lambda digits: _same_places(text, F.concat(digits, F.array(
-            F.pmod(_luhn_sum(body) + F.element_at(all_digits, -1) - _luhn_sum(digits), F.lit(10).cast("long"))))))
+        return _named(new, lambda digits: _same_places(text, F.concat(digits, F.array(F.pmod(-_luhn_sum(digits), F.lit(10).cast("long"))))))
 
-    return _named(digits, rebuilt)
+    return F.when(F.call_function("luhn_check", F.regexp_replace(text, r"\D", "")), _named(digits, rebuilt)).otherwise(text)
 
 
 def permuted_phone(text: Column, key: str) -> Column:
-    """Phone number: all digits but those of the country code."""
-    prefix = F.regexp_extract(text, r"^\+\d{1,3}(?=[ .(-])", 0)
+    """Phone number: all digits but those of the country code, alike however the number is spaced."""
+    prefix = F.regexp_extract(text, COUNTRY_CODE, 0)
     rest = F.substring(text, F.length(prefix) + 1, F.length(text))
     digits = _digits(F.regexp_replace(rest, r"\D", ""))
     new = feistel(digits, F.transform(digits, lambda _: F.lit(10).cast("long")), key, "phone")

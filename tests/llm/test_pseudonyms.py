@@ -28,7 +28,7 @@ def replaced(spark, texts, key="k"):
 CASES = {
     "pa.68@mail7.example.com": r"[a-z]{2}\.\d\d@mail7\.example\.com",
     "4111 1111 1111 1111": r"\d{4} \d{4} \d{4} \d{4}",
-    "9807915762804490": r"\d{16}",
+    "371449635398431": r"\d{15}",
     "+1 (017) 555-7713": r"\+1 \(\d{3}\) \d{3}-\d{4}",
     "78.105.12.255": r"(\d{1,3}\.){3}\d{1,3}",
     "cb1a9fee807a05366fcb8b6c95c7c565ede51a72": r"[0-9a-f]{40}",
@@ -49,10 +49,24 @@ def test_each_format_is_kept_and_values_stay_linked(spark):
         assert text == f"é {new}, und {new}\n"
 
 
-def test_luhn_validity_is_kept(spark):
-    cards = ["4111111111111111", "5500000000000004", "4111111111111112", "371449635398431"]
-    for old, new in zip(cards, replaced(spark, cards), strict=True):
-        assert luhn(old) == luhn(new) and len(old) == len(new)
+def test_only_valid_card_numbers_are_replaced_and_stay_valid(spark):
+    cards = ["4111111111111111", "5500000000000004", "371449635398431", "4111-1111-1111-1111"]
+    others = ["4111111111111112", "created 1700000000123 ms", "ISBN 9780306406157"]
+    assert not any(luhn(re.sub(r"\D", "", text)) for text in others)
+    new = replaced(spark, cards + others)
+    assert new[len(cards):] == others
+    digits = [re.sub(r"\D", "", text) for text in new[:len(cards)]]
+    assert all(luhn(d) and len(d) == len(re.sub(r"\D", "", old)) and d != re.sub(r"\D", "", old) for d, old in zip(digits, cards, strict=False))
+    assert digits[0] == digits[3]
+
+
+def test_one_phone_number_has_one_pseudonym_however_it_is_written(spark):
+    forms = ["+4915112345678", "+49 151 12345678", "+49-151-1234-5678", "+49 (151) 1234 5678"]
+    new = replaced(spark, forms)
+    assert len({re.sub(r"[^\d+]", "", text) for text in new}) == 1
+    assert all(text.startswith("+49") and text not in forms for text in new)
+    assert [re.sub(r"\d", "0", text) for text in new] == [re.sub(r"\d", "0", text) for text in forms]
+    assert replaced(spark, ["+35312345678"])[0].startswith("+353")
 
 
 def test_dates_are_permuted_one_to_one(spark):
@@ -71,5 +85,5 @@ def test_other_text_and_nulls_stay(spark):
 
 @pytest.mark.parametrize("key", ["a", "b"])
 def test_the_key_decides(spark, key):
-    assert replaced(spark, ["9807915762804490"], key) == replaced(spark, ["9807915762804490"], key)
-    assert replaced(spark, ["9807915762804490"], key) != replaced(spark, ["9807915762804490"], key + "x")
+    assert replaced(spark, ["5500000000000004"], key) == replaced(spark, ["5500000000000004"], key)
+    assert replaced(spark, ["5500000000000004"], key) != replaced(spark, ["5500000000000004"], key + "x")
