@@ -3,8 +3,10 @@
 Every document gets a few statistics, which are transformed so that ordinary
 documents form one cloud per language and source.  A minimum covariance
 determinant estimate finds the centre and spread of that cloud from its densest
-three quarters, so junk cannot stretch the cloud and hide in it.  Documents far
-outside it by Mahalanobis distance are rejected.
+three quarters, so junk cannot stretch the cloud and hide in it.  A source's
+estimate is blended with that of its whole language, which counts as much as
+``PRIOR_DOCS`` documents, so small sources lean on their language.  Documents far
+outside the blended cloud by Mahalanobis distance are rejected.
 
 The spread is regularised: each statistic has a smallest standard deviation
 (``Feature.least``).  Without it a statistic that is 0 for most documents, such
@@ -26,7 +28,9 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 CORE_SHARE = 0.75  # share of a group that the estimate is made from
 CONCENTRATION_STEPS = 3
-LEAST_GROUP = 200  # smaller sources of a language are taken together
+# The inner three quarters of five normal statistics vary less than all of them, by this factor.
+CORE_CORRECTION = 1.412
+PRIOR_DOCS = 200  # weight of a language's estimate in that of each of its sources
 
 
 @dataclass(frozen=True)
@@ -104,21 +108,37 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """Centre (m0, ...) and Cholesky factor (c00, c10, ...) of each group's cloud."""
-    names = [f.name for f in FEATURES]
-    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    moments = rows.groupBy("cloud").agg(
-        *[F.avg(n).alias(f"m{i}") for i, n in enumerate(names)],
-        *[F.covar_pop(names[i], names[j]).alias(f"s{i}{j}") for i, j in pairs])
-    for i, j in pairs:
+NAMES = [f.name for f in FEATURES]
+PAIRS = [(i, j) for i in range(len(NAMES)) for j in range(i + 1)]
+
+
+def _moments(core: DataFrame) -> DataFrame:
+    """Number of core rows (n), centre (m0, ...) and covariance (s00, s10, ...) of each group's cloud."""
+    return core.groupBy("cloud").agg(
+        F.count("*").alias("n"), *[F.avg(n).alias(f"m{i}") for i, n in enumerate(NAMES)],
+        *[(F.covar_pop(NAMES[i], NAMES[j]) * CORE_CORRECTION).alias(f"s{i}{j}") for i, j in PAIRS])
+
+
+def _blended(moments: DataFrame, clouds: DataFrame) -> DataFrame:
+    """Moments of each source (cloud) mixed with those of its language (whole), by size."""
+    whole = moments.select(F.col("cloud").alias("whole"), *[F.col(c).alias(f"of_{c}") for c in moments.columns[2:]])
+    both = moments.join(clouds, "cloud").join(whole, "whole")
+    own = F.col("n") / (F.col("n") + PRIOR_DOCS * CORE_SHARE)
+
+    names = [c for c in moments.columns if c not in ("cloud", "n")]
+    return both.select("cloud", *[(own * F.col(c) + (1 - own) * F.col(f"of_{c}")).alias(c) for c in names])
+
+
+def _factored(moments: DataFrame) -> DataFrame:
+    """Centre (m0, ...) and Cholesky factor (c00, c10, ...) of each cloud, every spread at least ``Feature.least``."""
+    for i, j in PAIRS:
         done = sum((F.col(f"c{i}{k}") * F.col(f"c{j}{k}") for k in range(j)), F.lit(0.0))
         if i == j:
             floor = FEATURES[i].least ** 2
             moments = moments.withColumn(f"c{i}{i}", F.sqrt(F.greatest(F.col(f"s{i}{i}") + floor - done, F.lit(floor / 4))))
         else:
             moments = moments.withColumn(f"c{i}{j}", (F.col(f"s{i}{j}") - done) / F.col(f"c{j}{j}"))
-    return moments.select("cloud", *[f"m{i}" for i in range(len(names))], *[f"c{i}{j}" for i, j in pairs])
+    return moments.select("cloud", *[f"m{i}" for i in range(len(NAMES))], *[f"c{i}{j}" for i, j in PAIRS])
 
 
 def _with_distance(rows: DataFrame, spread: DataFrame) -> DataFrame:
@@ -147,27 +167,23 @@ def outlier_distances(statistics: DataFrame) -> DataFrame:
 
     Concentration steps start from the documents nearest to the medians and
     each keep the nearest three quarters for the next estimate.  Documents that
-    fail the fixed rules are measured but take no part in the estimates; a group
+    fail the fixed rules are measured but take no part in the estimates; a source
     without others gives no distance (NULL).
     """
-    features = statistics.select("*", *[F.expr(f.value).alias(f.name) for f in FEATURES])
-    sizes = features.groupBy("lang", "source").count().select(
-        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.col("count").alias("docs"))
-    own = F.when(F.col("docs") >= LEAST_GROUP, F.struct("lang", "source"))
-    shared = F.struct("lang", F.lit(None).cast("string").alias("source"))
-    rows = features.join(sizes, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")))
-    rows = stored(rows.withColumn("cloud", F.to_json(F.struct(
-        F.coalesce(own, shared).alias("of"), (F.col("docs") >= LEAST_GROUP).alias("own")))).drop("of_lang", "of_source", "docs"),
-        "quality-statistics")
-    sound = rows.where(~F.col("base_failed")).select("cloud", *[f.name for f in FEATURES])
+    own = F.to_json(F.struct(F.lit(True).alias("own"), "lang", "source"))
+    rows = stored(statistics.select("*", *[F.expr(f.value).alias(f.name) for f in FEATURES], own.alias("cloud"),
+                                    F.to_json(F.struct("lang")).alias("whole")), "quality-statistics")
+    # Every document counts for its source and for its language.
+    sound = rows.where(~F.col("base_failed")).select(F.explode(F.array("cloud", "whole")).alias("cloud"), *NAMES)
     medians = stored(sound.groupBy("cloud").agg(
-        *[F.percentile_approx(f.name, 0.5, 1000).alias(f"median_{f.name}") for f in FEATURES]), "quality-medians")
+        *[F.percentile_approx(n, 0.5, 1000).alias(f"median_{n}") for n in NAMES]), "quality-medians")
     start = sum(((F.col(f.name) - F.col(f"median_{f.name}")) / f.least) ** 2 for f in FEATURES)
-    core = _core(sound.join(medians, "cloud"), start).select("cloud", *[f.name for f in FEATURES])
+    core = _core(sound.join(medians, "cloud"), start).select("cloud", *NAMES)
     for _ in range(CONCENTRATION_STEPS):
-        spread = stored(_spread(core), "quality-spread")
+        spread = stored(_factored(_moments(core)), "quality-spread")
         core = _core(_with_distance(sound, spread), F.col("distance")).drop("distance")
-    spread = stored(_spread(core), "quality-spread")
+    clouds = rows.select("cloud", "whole").distinct()
+    spread = stored(_factored(_blended(stored(_moments(core), "quality-moments"), clouds)), "quality-spread")
     missing = rows.join(spread, "cloud", "left_anti").withColumn("distance", F.lit(None).cast("double"))
     return _with_distance(rows, spread).unionByName(missing).select(*statistics.columns, "distance")
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from feedlens.llm import quality
@@ -60,3 +61,47 @@ def test_empty_table_and_texts_without_words(spark):
     assert quality.judge(spark.createDataFrame([], schema)).count() == 0
     rows = quality.judge(spark.createDataFrame([(1, None, None, None), (1, "", None, None)], schema)).collect()
     assert [(r.base_failed, r.kept) for r in rows] == [(True, False)] * 2
+
+
+def plain_distances(values):
+    """Squared distances to the ordinary mean and covariance, every variance raised as the rules do."""
+    spread = np.cov(values.T, bias=True) + np.diag([f.least ** 2 for f in quality.FEATURES])
+    apart = values - values.mean(0)
+    return (apart @ np.linalg.inv(spread) * apart).sum(1)
+
+
+def with_statistics(spark, groups):
+    """Statistics that give exactly these features; groups are (lang, source, features)."""
+    rows = []
+    for lang, source, values in groups:
+        for x0, x1, x2, x3, x4 in values.tolist():
+            words, chars = np.exp(x0) - 1, np.exp(x0 + x1) - 1
+            rows.append((len(rows), lang, source, float(words), float(chars), float(x2 ** 2 * max(chars, 1)), float(np.exp(x3) - 1),
+                         float(x4 ** 2 * max(words, 1)), False))
+    return spark.createDataFrame(rows, "doc_id long, lang string, source string, n_words double, word_chars double, n_symbols double, "
+                                       "n_dup_lines double, n_repeat_words double, base_failed boolean")
+
+
+def ordinary(rng, n, shift=0.0):
+    mixing = np.tril(rng.uniform(0.5, 2.0, (5, 5)))
+    return rng.normal(size=(n, 5)) @ mixing.T + np.array([20, 20, 20, 20, 20]) + shift
+
+
+def test_distances_match_the_ordinary_covariance_of_clean_documents(spark):
+    values = ordinary(np.random.default_rng(1), 6000)
+    got = quality.outlier_distances(with_statistics(spark, [("en", "a", values)])).orderBy("doc_id").toPandas()["distance"].to_numpy()
+    ratio = got / plain_distances(values)
+    assert 0.93 < np.median(ratio) < 1.07
+    assert (got > quality.MOST_DISTANCE).sum() <= 3
+
+
+def test_small_sources_lean_on_their_language_by_size(spark):
+    rng = np.random.default_rng(2)
+    large = ordinary(rng, 10_000)
+    odd = large[:1] + rng.normal(size=(1, 5)) * 0.01 + 20.0
+    alone, few, many = (np.repeat(odd, n, 0) for n in (1, 150, 1500))
+    groups = [("en", "large", large), ("en", "one", alone), ("en", "few", few), ("en", "many", many)]
+    found = quality.outlier_distances(with_statistics(spark, groups)).groupBy("source").avg("distance").collect()
+    distance = {r[0]: r[1] for r in found}
+    assert distance["one"] > distance["few"] > distance["many"]
+    assert distance["one"] > quality.MOST_DISTANCE > distance["many"]
