@@ -4,6 +4,9 @@ passages, replace personal identifiers, and mix the sources.
 Each stage takes the session, the documents so far and the folder of tables, and
 returns the documents it keeps.  ``run`` stores the result of each stage and
 starts the next one from the stored files.
+
+Set ``spark.feedlens.pseudonym.secret`` in the session to a long random key.
+Without it a published key is used, and anyone can undo the pseudonyms.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from feedlens.llm.similarity_join import similar_documents
 from feedlens.llm.storage import stored
 from feedlens.sources.tables import read_table
 
-PSEUDONYM_KEY = "replace this key in production"
+KEY_SETTING = "spark.feedlens.pseudonym.secret"  # settings with "secret" in their name are hidden in Spark's logs
+PUBLISHED_KEY = "replace this key in production"
 
 
 def _without(docs: DataFrame, dropped: DataFrame, purpose: str) -> DataFrame:
@@ -42,8 +46,8 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def private_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, personal identifiers replaced."""
-    return pseudonymise(docs, PSEUDONYM_KEY)
+    """All documents, personal identifiers replaced under the session's key."""
+    return pseudonymise(docs, spark.conf.get(KEY_SETTING, PUBLISHED_KEY))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
