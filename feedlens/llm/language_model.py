@@ -161,28 +161,31 @@ def _dealt(shard_of: np.ndarray, shards: int, contexts: np.ndarray, *columns: np
 
 
 def _answered(asked: DataFrame, shards: int) -> DataFrame:
-    """Build each shard's trie level from all questions and answer them, as one row of ``answers`` per block.
+    """Build each shard's trie level from the training n-grams and look up all questions in it, as one row of ``answers`` per block.
 
     ``found`` has the codes of n-grams, 0 for those not in training, ``ids``
     their positions in the level and ``totals`` their counts.
     """
     def answer(table: pa.Table) -> pa.Table:
         lengths, (successors, bounds) = _column(table, "lengths")[0], _column(table, "successors")
-        contexts, totals = (np.repeat(_column(table, name)[0], lengths) for name in ("contexts", "context_totals"))
-        alone = restore(_column(table, "codes")[0].astype(float))
-        order = np.lexsort((successors, contexts))
-        differs = np.append(True, (np.diff(contexts[order]) != 0) | (np.diff(successors[order]) != 0))[:len(order)]
-        new = np.flatnonzero(differs)
-        counts = np.add.reduceat(_column(table, "counts")[0][order], new, dtype=np.int64) if len(new) else new
-        kept = order[new[counts > 0]]
-        smoothed = (counts[counts > 0] + SMOOTHING * 10 ** alone[kept]) / (totals[kept] + SMOOTHING)
-        found = TrieLevel(contexts[kept], successors[kept], quantise(np.log10(smoothed))).find(contexts, successors)
-        ngram = np.empty(len(order), np.int64)
-        ngram[order] = np.cumsum(differs) - 1
-        ids = np.where(counts > 0, (np.cumsum(counts > 0) - 1) * shards + table.column("shard")[0].as_py(), -1)
+        contexts, ranks = np.unique(_column(table, "contexts")[0], return_inverse=True)
+        ranks, totals = np.repeat(ranks, lengths), np.repeat(_column(table, "context_totals")[0], lengths)
+        counts = _column(table, "counts")[0]
+        trained = np.flatnonzero(counts > 0)
+        ngrams = ranks[trained] << int(successors.max(initial=0)).bit_length() | successors[trained]
+        order = np.argsort(ngrams)
+        new = np.flatnonzero(np.append(True, np.diff(ngrams[order]) != 0)[:len(order)])
+        held = trained[order[new]]
+        counts = np.add.reduceat(counts[trained[order]], new, dtype=np.int64) if len(new) else new
+        alone = 10 ** restore(_column(table, "codes")[0][held].astype(float))
+        smoothed = np.log10((counts + SMOOTHING * alone) / (totals[held] + SMOOTHING))
+        level = TrieLevel(contexts[ranks[held]], successors[held], quantise(smoothed))
+        place = level.find(contexts[ranks], successors)
+        # What is not in the level has position -1, the zero put behind the others.
+        answers = {"found": np.append(level.codes, np.uint8(0))[place], "totals": np.append(counts, 0)[place],
+                   "ids": np.where(place < 0, -1, place * shards + table.column("shard")[0].as_py())}
         return pa.table({"block": table.column("block"), "shard": table.column("shard"), **{
-            name: _arrays([x[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
-            for name, x in (("found", found), ("ids", ids[ngram]), ("totals", counts[ngram]))}})
+            name: _arrays([answers[name][a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]) for name in ("found", "ids", "totals")}})
 
     return (asked.select("block", "shard", *QUESTIONS).groupBy("shard")
             .applyInArrow(answer, "block long, shard long, found binary, ids binary, totals binary"))

@@ -115,18 +115,23 @@ class TrieLevel:
             RisingSequence(views[1 + 2 * i], views[2 + 2 * i], *layout[i]) for i in range(3))
 
     def find(self, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
-        """Codes of the given pairs, 0 for those not in the level."""
-        codes = np.zeros(len(contexts), np.uint8)
+        """Positions of the given pairs, -1 for those not in the level.  A run of equal contexts is looked up once."""
+        places = np.full(len(contexts), -1, np.int64)
         if not len(self.codes) or not len(contexts):
-            return codes
-        at = self.contexts.successor(contexts.astype(np.uint64))
-        known = np.flatnonzero((at < self.contexts.size) & (self.contexts[np.minimum(at, self.contexts.size - 1)] == contexts))
-        first, end = self.starts[at[known]].astype(np.int64), self.starts[at[known] + 1].astype(np.int64)
+            return places
+        new = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1]))
+        runs, lengths = contexts[new].astype(np.uint64), np.diff(np.append(new, len(contexts)))
+        at = self.contexts.successor(runs)
+        held = at < self.contexts.size
+        held[held] = self.contexts[at[held]] == runs[held]
+        first, end = self.starts[at[held]].astype(np.int64), self.starts[at[held] + 1].astype(np.int64)
         # A context's successors are numbered from the last number of the context before.
         base = np.where(first > 0, self.successors[np.maximum(first - 1, 0)] + _ONE, np.uint64(0))
+        known = np.flatnonzero(np.repeat(held, lengths))
+        first, end, base = (np.repeat(x, lengths[held]) for x in (first, end, base))
         wanted = base + successors[known].astype(np.uint64)
         place = self.successors.successor(wanted)
         found = (place >= first) & (place < end)
         found[found] = self.successors[place[found]] == wanted[found]
-        codes[known[found]] = self.codes[place[found]]
-        return codes
+        places[known[found]] = place[found]
+        return places

@@ -24,12 +24,15 @@ def test_trie_level_finds_what_it_holds():
     rng = np.random.default_rng(3)
     pairs = np.unique(rng.integers(0, 300, (4000, 2)), axis=0)
     codes = rng.integers(1, 256, len(pairs)).astype(np.uint8)
-    held = {tuple(p): c for p, c in zip(pairs.tolist(), codes.tolist(), strict=True)}
+    held = {tuple(p): i for i, p in enumerate(pairs.tolist())}
     asked = rng.integers(0, 310, (5000, 2))
-    found = TrieLevel(pairs[:, 0], pairs[:, 1], codes).find(asked[:, 0], asked[:, 1])
-    assert found.tolist() == [held.get(tuple(p), 0) for p in asked.tolist()]
+    level = TrieLevel(pairs[:, 0], pairs[:, 1], codes)
+    for questions in (asked, asked[np.argsort(asked[:, 0])]):
+        found = level.find(questions[:, 0], questions[:, 1])
+        assert found.tolist() == [held.get(tuple(p), -1) for p in questions.tolist()]
+    assert (level.codes == codes).all()
     empty = np.empty(0, np.int64)
-    assert TrieLevel(empty, empty, codes[:0]).find(asked[:, 0], asked[:, 1]).sum() == 0
+    assert TrieLevel(empty, empty, codes[:0]).find(asked[:, 0], asked[:, 1]).max() == -1
 
 
 TEXTS = [None, "", "the cat sat on the mat", "The dog sat on the\tcat", "the cat", "a zebra", "the " * 30_000, "the cat", "on the mat"]
