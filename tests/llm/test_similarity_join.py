@@ -77,3 +77,21 @@ def test_sketches_differ_no_more_than_sets():
         bits = [s.folded(s.sketch(x, s.sketch_words(len(x))), words) for x in (a, b)]
         assert np.array_equal(bits[0], s.sketch(a, words))
         assert np.bitwise_count(bits[0] ^ bits[1]).sum() <= len(np.setxor1d(a, b))
+
+
+def test_large_sets_are_told_apart_beside_small_ones():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 1 << 62, n).astype(np.uint64)) for n in [60] + [9_000] * 12]
+    sets.append(sets[-1][50:])
+    sketches = [s.sketch(x, s.sketch_words(len(x))) for x in sets]
+    links = s.linked_sets(sketches, np.array([len(x) for x in sets]), np.zeros(len(sets), int), 80)
+    assert [(int(i), int(j)) for i, j in links] == [(12, 13)]
+
+
+def test_signatures_of_several_ranges_travel_together(spark, texts, monkeypatch):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = []
+    for least in (24, 2):
+        monkeypatch.setattr(s, "LEAST_SHARDS", least)
+        found.append({tuple(r) for r in s.candidate_groups(docs, 3, 90, 12).collect()})
+    assert found[0] == found[1] and len(found[0]) > 10
