@@ -15,9 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.plans.current_posts import merge_landed, stored_lines
-from feedlens.schemas import FEEDS
 from feedlens.session import list_dir, new_work_dir, path_exists, use_utc
-from feedlens.sources.landed import CLEANERS, parse_json_lines
 from feedlens.sources.tables import read_table
 
 
@@ -47,10 +45,11 @@ def publish_day(lines: DataFrame, day: dt.date, store: str) -> DataFrame:
     if charts and day < max(charts):
         raise ValueError(f"there is already a chart for {max(charts)}, later than {day}")
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    merge_landed(lines.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(start + dt.timedelta(days=1)))), f"{store}/posts")
+    posts = merge_landed(lines.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(start + dt.timedelta(days=1)))), f"{store}/posts")
     newest = stored_lines(spark, f"{store}/posts")
-    pins, places = (CLEANERS[feed](parse_json_lines(newest.where(F.col("feed") == feed), FEEDS[feed]["landed"])) for feed in ("pin", "geo"))
-    chart = category_positions(pins.select("ind", "category").join(places.select("ind", "country"), "ind"))
+    for feed in ("pin", "geo"):
+        posts = posts.join(newest.where(F.col("feed") == feed).select("ind"), "ind", "left_semi")
+    chart = category_positions(posts)
     if charts:
         before = spark.read.parquet(charts[max(charts)]).select(
             F.col("country").alias("_country"), F.col("category").alias("_category"), F.col("position").alias("previous_position"))

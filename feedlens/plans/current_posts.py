@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlens.schemas import FEEDS
 from feedlens.session import list_dir, new_work_dir, path_exists, use_utc
@@ -35,7 +36,8 @@ def newest_lines(lines: DataFrame) -> DataFrame:
     """
     keyed = None
     for feed, spec in FEEDS.items():
-        own = parse_json_lines(lines.where(F.col("topic").endswith(f".{feed}")), spec["landed"], keep=VERSION)
+        key = T.StructType([spec["landed"][spec["key"]]])  # the other fields are not needed to tell posts apart
+        own = parse_json_lines(lines.where(F.col("topic").endswith(f".{feed}")), key, keep=VERSION)
         own = own.select(F.lit(feed).alias("feed"), F.col(spec["key"]).alias("ind"), *VERSION)
         keyed = own if keyed is None else keyed.unionByName(own)
     return _newest(keyed.where("ind IS NOT NULL"))
@@ -78,13 +80,20 @@ def merge_landed(lines: DataFrame, store: str) -> DataFrame:
     """
     spark = lines.sparkSession
     versions = _versions(spark, store)
-    newest = newest_lines(lines)
-    if versions:
-        newest = _newest(spark.read.parquet(f"{store}/{versions[-1]}/lines").unionByName(newest))
     number = int(versions[-1].split("-")[0]) + 1 if versions else 1
     target = f"{store}/{number:08d}-{uuid.uuid4().hex[:8]}"
-    newest.write.parquet(f"{target}/lines")
-    posts_from_lines(spark.read.parquet(f"{target}/lines")).write.parquet(f"{target}/posts")
+    if versions:
+        newest_lines(lines).write.parquet(f"{target}/landed")
+        landed = spark.read.parquet(f"{target}/landed")
+        _newest(stored_lines(spark, store).unionByName(landed)).write.parquet(f"{target}/lines")
+        # Only posts with landed lines are read from their lines again.
+        touched = landed.select("ind").distinct()
+        again = posts_from_lines(spark.read.parquet(f"{target}/lines").join(touched, "ind", "left_semi"))
+        posts = current_posts(spark, store).join(touched, "ind", "left_anti").unionByName(again)
+    else:
+        newest_lines(lines).write.parquet(f"{target}/lines")
+        posts = posts_from_lines(spark.read.parquet(f"{target}/lines"))
+    posts.write.parquet(f"{target}/posts")
     return current_posts(spark, store)
 
 

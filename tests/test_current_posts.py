@@ -2,6 +2,7 @@
 
 import random
 
+from feedlens.plans import current_posts
 from feedlens.plans.current_posts import VERSION, merge_landed, newest_lines, posts_from_lines
 from feedlens.schemas import FEEDS
 from feedlens.session import new_work_dir
@@ -51,3 +52,18 @@ def test_feeds_side_by_side(spark):
     assert (second.ind, second.category, second.coordinates, second.user_name, second.age) == (2, None, None, "A", 30)
     assert first.asDict().keys() == {c for feed in CLEANERS for c in CLEANERS[feed](
         spark.createDataFrame([], FEEDS[feed]["landed"])).columns}
+
+
+def test_a_run_reads_only_posts_with_landed_lines_again(spark, monkeypatch):
+    # Made-up lines: two posts, then a newer line of the second and a place for it.
+    lines = spark.sql("""SELECT 'a.' || feed AS topic, timestamp(day) AS landed_at, 1L AS kafka_offset, 0 AS partition, line FROM VALUES
+        ('pin', '2026-03-01', '{"index":1,"category":"art"}'), ('pin', '2026-03-01', '{"index":2,"category":"art"}'),
+        ('pin', '2026-03-02', '{"index":2,"category":"food"}'), ('geo', '2026-03-02', '{"ind":2,"country":"X"}') AS t (feed, day, line)""")
+    read = []
+    monkeypatch.setattr(current_posts, "posts_from_lines", lambda newest: read.append(
+        {r.ind for r in newest.select("ind").collect()}) or posts_from_lines(newest))
+    store = new_work_dir(spark, "posts-test")
+    for day in ("2026-03-01", "2026-03-02"):
+        posts = merge_landed(lines.where(f"to_date(landed_at) = '{day}'"), store)
+    assert read == [{1, 2}, {2}]
+    assert [(r.ind, r.category, r.country) for r in posts.orderBy("ind").collect()] == [(1, "art", None), (2, "food", "X")]
