@@ -33,7 +33,8 @@ LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 _FILE_NAME = r"(topics/[^/]+/partition=[0-9]+/[^/]+)$"
 _TOPIC = r"topics/([^/]+)/partition=[0-9]+/[^/]+$"
 _PARTITION = r"topics/[^/]+/partition=([0-9]+)/[^/]+$"
-_OBJECT = r"^\s*\{[\s\S]*\}\s*$"
+# (?s). matches line breaks too, and much faster than a character class does.
+_OBJECT = r"(?s)^\s*\{.*\}\s*$"
 
 CLEANERS = {"pin": clean_pin, "geo": clean_geo, "user": clean_user}
 
@@ -75,7 +76,7 @@ def without_bom(line: Column) -> Column:
 STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SYNTAX_ONLY = T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
-_TWO_ENDS = r"\}[\s\S]*\}"
+_TWO_ENDS = r"(?s)\}.*\}"
 
 
 def is_malformed(line: Column, parsed_corrupt: Column | None = None) -> Column:

@@ -5,7 +5,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
+from pyspark.sql import functions as F
+
+from feedlens.operators.cleaning import clean_pin
+from feedlens.schemas import FEEDS
 from feedlens.sources import landed
 from feedlens.streaming.landed_load import load_landed_files
 
@@ -145,3 +150,26 @@ def test_quarantine_reruns_and_streams(spark):
     rows = spark.read.parquet(table).collect()
     assert sorted(r.line for r in rows) == sorted([TRUNCATED, ERROR_PAGE, ARRAY, BARE, TRAILING, TRUNCATED])
     assert {r.topic for r in rows} == {"app.pin", "app.geo"}
+
+
+def test_checking_lines_costs_little_beside_parsing_them(spark):
+    # Made-up posts of about 500 characters, checked in several tasks at once.
+    text = F.concat(F.lit('{"index": '), F.col("id").cast("string"), F.lit(', "follower_count": "12k", "description": "' + "a few words " * 40 + '"}'))
+    lines = spark.range(0, 100_000, 1, 8).select(text.alias("line")).cache()
+    assert lines.count() == 100_000
+
+    def seconds(rows):
+        runs = []
+        for _ in range(2):
+            start = time.monotonic()
+            rows.write.format("noop").mode("overwrite").save()
+            runs.append(time.monotonic() - start)
+        return min(runs)
+
+    schema = FEEDS["pin"]["landed"]
+    parsing = seconds(lines.select(F.from_json("line", schema)))
+    # Other expressions run first, as in a session that has cleaned posts before.
+    seconds(clean_pin(landed.parse_json_lines(lines, schema)))
+    checking = seconds(lines.select(landed.is_malformed(F.col("line"))))
+    lines.unpersist()
+    assert checking < 5 * parsing + 1, (checking, parsing)
