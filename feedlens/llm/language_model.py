@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.ngram_trie import TrieLevel, quantise, restore
 from feedlens.llm.packing import packed as _packed, unpacked as _unpacked
-from feedlens.llm.storage import stored
+from feedlens.llm.storage import short_shuffles, stored, stored_briefly
 from feedlens.llm.text_columns import fold
 from feedlens.llm.words import mix, word_slices
 from feedlens.sources.tables import read_table
@@ -45,8 +45,8 @@ def _array(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
     return _unpacked(batch.column(name)[row].as_py())
 
 
-def _arrays(values: list[np.ndarray]) -> pa.Array:
-    return pa.array([_packed(x) for x in values], pa.binary())
+def _arrays(values: list[np.ndarray], rising: bool = False) -> pa.Array:
+    return pa.array([_packed(x, rising) for x in values], pa.binary())
 
 
 def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +58,7 @@ def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays(
             [pa.array([uuid.uuid4().int >> 65], pa.int64()),
              pa.array([[None if np.isnan(i) else int(i) for i in ids] if ids.dtype.kind == "f" else ids.tolist()], pa.list_(pa.int64())),
-             *(_arrays([x]) for x in (held_out, sizes, words, vocabulary.view(np.int64), counts)),
+             *(_arrays([x]) for x in (held_out, sizes, words)), _arrays([vocabulary.view(np.int64)], rising=True), _arrays([counts]),
              pa.array([np.searchsorted(vocabulary, END)], pa.int64()), pa.array([len(words)], pa.int64())],
             ["block", "doc_id", "held_out", "n_tokens", "words", "vocabulary", "counts", "end", "n_words"])
 
@@ -78,9 +78,9 @@ def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed(parts)
 
 
-def _by_shard(shards: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order that sorts entries by shard, and the bounds of each shard in it."""
-    order = np.argsort(shards, kind="stable")
+def _by_shard(shards: np.ndarray, n: int, contexts: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Order that sorts entries by shard and context, and the bounds of each shard in it."""
+    order = np.argsort(shards << 44 | contexts, kind="stable")
     return order, np.searchsorted(shards[order], np.arange(n + 1))
 
 
@@ -108,7 +108,7 @@ def count_words(blocks: DataFrame, shards: int) -> DataFrame:
                 order, bounds = _by_shard(_word_shards(words, shards), shards)
                 parts = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(shards, block)), pa.array(np.arange(shards)), _arrays([words[p] for p in parts]),
+                    [pa.array(np.full(shards, block)), pa.array(np.arange(shards)), _arrays([words[p] for p in parts], rising=True),
                      _arrays([counts[p] for p in parts])], ["block", "shard", "words", "counts"])
 
     def answer(table: pa.Table) -> pa.Table:
@@ -120,7 +120,7 @@ def count_words(blocks: DataFrame, shards: int) -> DataFrame:
         first = np.arange(len(parts)) == 0
         return pa.table({
             "block": table.column("block"), "shard": table.column("shard"),
-            "ids": _arrays([p * shards + shard for p in parts]), "totals": _arrays([totals[p] for p in parts]),
+            "ids": _arrays([shard << 24 | p for p in parts], rising=True), "totals": _arrays([totals[p] for p in parts]),
             "words_seen": pa.array(np.where(first, (totals > 0).sum(), 0)), "tokens_seen": pa.array(np.where(first, totals.sum(), 0))})
 
     asked = blocks.select("block", "vocabulary", "counts").mapInArrow(ask, "block long, shard long, words binary, counts binary")
@@ -151,8 +151,8 @@ def _triples(at: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _dealt(shard_of: np.ndarray, shards: int, contexts: np.ndarray, *columns: np.ndarray) -> Iterator[list[np.ndarray]]:
-    """For each shard its ``QUESTIONS``, from n-grams sorted by context: context, its count, successor, code and count."""
-    order, bounds = _by_shard(shard_of, shards)
+    """For each shard its ``QUESTIONS``, from n-grams: context, its count, successor, code and count."""
+    order, bounds = _by_shard(shard_of, shards, contexts)
     totals, *others = columns
     for a, b in zip(bounds[:-1], bounds[1:], strict=True):
         part = order[a:b]
@@ -160,11 +160,23 @@ def _dealt(shard_of: np.ndarray, shards: int, contexts: np.ndarray, *columns: np
         yield [contexts[part[first]], totals[part[first]], np.diff(np.append(first, len(part))), *(x[part] for x in others)]
 
 
+def _questions(parts: list[np.ndarray]) -> list[pa.Array]:
+    """``QUESTIONS`` as columns.  Contexts rise, and so do most successors of a context."""
+    return [_arrays([part], rising=name in ("contexts", "successors")) for name, part in zip(QUESTIONS, parts, strict=True)]
+
+
+def _smoothed(counts: np.ndarray, shorter: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Codes of n-grams from their counts, the codes of the n-grams one word shorter and the counts of their contexts."""
+    return quantise(np.log10((counts + SMOOTHING * 10 ** restore(shorter.astype(float))) / (totals + SMOOTHING)))
+
+
 def _answered(asked: DataFrame, shards: int) -> DataFrame:
     """Build each shard's trie level from the training n-grams and look up all questions in it, as one row of ``answers`` per block.
 
     ``found`` has the codes of n-grams, 0 for those not in training, ``ids``
-    their positions in the level and ``totals`` their counts.
+    their positions in the level and ``totals`` twice their counts, plus one for those
+    with a position.  N-grams that only one block asks about have none: all texts that
+    go on from them are in that block.
     """
     def answer(table: pa.Table) -> pa.Table:
         lengths, (successors, bounds) = _column(table, "lengths")[0], _column(table, "successors")
@@ -177,15 +189,15 @@ def _answered(asked: DataFrame, shards: int) -> DataFrame:
         new = np.flatnonzero(np.append(True, np.diff(ngrams[order]) != 0)[:len(order)])
         held = trained[order[new]]
         counts = np.add.reduceat(counts[trained[order]], new, dtype=np.int64) if len(new) else new
-        alone = 10 ** restore(_column(table, "codes")[0][held].astype(float))
-        smoothed = np.log10((counts + SMOOTHING * alone) / (totals[held] + SMOOTHING))
-        level = TrieLevel(contexts[ranks[held]], successors[held], quantise(smoothed))
+        level = TrieLevel(contexts[ranks[held]], successors[held], _smoothed(counts, _column(table, "codes")[0][held], totals[held]))
         place = level.find(contexts[ranks], successors)
         # What is not in the level has position -1, the zero put behind the others.
-        answers = {"found": np.append(level.codes, np.uint8(0))[place], "totals": np.append(counts, 0)[place],
-                   "ids": np.where(place < 0, -1, place * shards + table.column("shard")[0].as_py())}
-        return pa.table({"block": table.column("block"), "shard": table.column("shard"), **{
-            name: _arrays([answers[name][a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]) for name in ("found", "ids", "totals")}})
+        shared = np.append(np.bincount(place[place >= 0], minlength=len(counts)) > 1, False)[place]
+        found, totals = np.append(level.codes, np.uint8(0))[place], np.append(counts, 0)[place] << 1 | shared
+        ids = place * shards + table.column("shard")[0].as_py()
+        parts = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return pa.table({"block": table.column("block"), "shard": table.column("shard"), "found": _arrays([found[p] for p in parts]),
+                         "ids": _arrays([ids[p][shared[p]] for p in parts], rising=True), "totals": _arrays([totals[p] for p in parts])})
 
     return (asked.select("block", "shard", *QUESTIONS).groupBy("shard")
             .applyInArrow(answer, "block long, shard long, found binary, ids binary, totals binary"))
@@ -204,10 +216,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
     ``base_score`` (sum of log10 p(w)) and ``score`` (sum of log10 p(w | two words before)).
     """
-    blocks = stored(docs.select("doc_id", "text", "held_out").mapInArrow(pack_blocks, BLOCKS), "text-blocks")
-    size = blocks.agg(F.sum("n_words")).first()[0] or 0
-    shards = size // SHARD_WORDS + 1
-    counted = stored(count_words(blocks, shards), "word-counts")
+    packed_docs = docs.select("doc_id", "text", "held_out").mapInArrow(pack_blocks, BLOCKS)
+    with short_shuffles(docs.sparkSession), stored_briefly(packed_docs, "packed-texts") as packed:
+        shards = (packed.agg(F.sum("n_words")).first()[0] or 0) // SHARD_WORDS + 1
+        counted = stored(count_words(packed, shards), "word-counts")
+        blocks = stored(packed.drop("vocabulary", "counts"), "text-blocks")
     vocabulary, tokens = (x or 0 for x in counted.agg(F.sum("words_seen"), F.sum("tokens_seen")).first())
     answers = counted.groupBy("block").agg(F.collect_list(F.struct("shard", "ids", "totals")).alias("answers"))
 
@@ -228,19 +241,19 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 for shard, questions in enumerate(dealt):
                     one = shard == 0
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([block]), pa.array([shard], pa.int64()), *(_arrays([x]) for x in (
-                            *questions,
+                        [pa.array([block]), pa.array([shard], pa.int64()), *_questions(questions), *(_arrays([x]) for x in (
                             # The first row also carries what the block needs to score its documents later.
                             np.add.reduceat(base, starts) if one else base[:0],
                             np.add.reduceat((totals > 0)[words], starts, dtype=np.int64) if one else words[:0],
-                            totals if one else totals[:0], ids if one else ids[:0]))],
+                            totals if one else totals[:0])), _arrays([ids if one else ids[:0]], rising=True)],
                         ["block", "shard", *QUESTIONS, "base_score", "n_known", "totals", "ids"])
 
     questions = "block long, shard long, " + ", ".join(f"{name} binary" for name in QUESTIONS)
-    asked = stored(blocks.drop("vocabulary", "counts", "doc_id").join(answers, "block").mapInArrow(
-        ask, questions + ", base_score binary, n_known binary, totals binary, ids binary"), "pair-counts")
-    pair_answers = stored(_answered(asked, shards), "pair-answers")
-    known = asked.where("shard = 0").select("block", "base_score", "n_known", "totals", "ids")
+    pairs_asked = blocks.drop("doc_id").join(answers, "block").mapInArrow(
+        ask, questions + ", base_score binary, n_known binary, totals binary, ids binary")
+    with short_shuffles(docs.sparkSession), stored_briefly(pairs_asked, "pair-counts") as asked:
+        pair_answers = stored(_answered(asked, shards), "pair-answers")
+        known = stored(asked.where("shard = 0").select("block", "base_score", "n_known", "totals", "ids"), "known-words")
 
     def pair_scores(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, ...]:
         """A block's pair at each position, and of each pair the successor's id, log10 p(w | h), id and count."""
@@ -248,31 +261,33 @@ def score_texts(docs: DataFrame) -> DataFrame:
         totals, ids = _array(batch, "totals", row), _array(batch, "ids", row)
         pairs, at = _pairs(words, sizes, batch.column("end")[row].as_py())
         contexts, successors = pairs >> 32, pairs & 0xFFFFFFFF
-        order = _by_shard(_pair_shards(ids[contexts], ids[successors], totals[contexts], tokens, shards), shards)[0]
-        codes, pair_ids, counts = np.empty((3, len(pairs)), np.int64)
-        for values, name in ((codes, "found"), (pair_ids, "ids"), (counts, "totals")):
-            values[order] = _gathered(batch, row, name)
+        order = _by_shard(_pair_shards(ids[contexts], ids[successors], totals[contexts], tokens, shards), shards, ids[contexts])[0]
+        codes, counts, pair_ids = np.empty(len(pairs), np.int64), np.empty(len(pairs), np.int64), np.full(len(pairs), -1)
+        answered = _gathered(batch, row, "totals")
+        codes[order], counts[order] = _gathered(batch, row, "found"), answered >> 1
+        pair_ids[order[answered & 1 == 1]] = _gathered(batch, row, "ids")
         unseen = np.log10((totals[successors] + 1) / (tokens + vocabulary + 1) * SMOOTHING / (totals[contexts] + SMOOTHING))
         return at, ids[successors], np.where(codes > 0, restore(codes.astype(float)), unseen), pair_ids, counts
 
-    def seen_triples(at: np.ndarray, sizes: np.ndarray, successors: np.ndarray, pair_ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Triples, their places, which of them have a context known from training, and the shards of those."""
+    def seen_triples(batch: pa.RecordBatch, row: int, at: np.ndarray, successors: np.ndarray, pair_ids: np.ndarray,
+                     counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Triples, their places and training counts in the block, which of them have a trained context that other blocks share, and the shards of those."""
+        sizes, held_out = _array(batch, "n_tokens", row), _array(batch, "held_out", row).astype(bool)
         triples, triple_at, places = _triples(at, sizes)
-        asked = np.flatnonzero(counts[triples >> 32] > 0)
+        times = np.bincount(triple_at[np.repeat(~held_out, sizes)[places]], minlength=len(triples))
+        asked = np.flatnonzero(pair_ids[triples >> 32] >= 0)
         first, last = triples[asked] >> 32, triples[asked] & 0xFFFFFFFF
-        return triples, triple_at, places, asked, _pair_shards(pair_ids[first], successors[last], counts[first], tokens, shards)
+        return triples, triple_at, places, times, asked, _pair_shards(pair_ids[first], successors[last], counts[first], tokens, shards)
 
     def ask_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in enumerate(batch.column("block").to_pylist()):
-                sizes, held_out = _array(batch, "n_tokens", row), _array(batch, "held_out", row).astype(bool)
                 at, successors, scores, pair_ids, counts = pair_scores(batch, row)
-                triples, triple_at, places, asked, of_triple = seen_triples(at, sizes, successors, pair_ids, counts)
-                times = np.bincount(triple_at[np.repeat(~held_out, sizes)[places]], minlength=len(triples))
+                triples, _, _, times, asked, of_triple = seen_triples(batch, row, at, successors, pair_ids, counts)
                 first, last = triples[asked] >> 32, triples[asked] & 0xFFFFFFFF
                 dealt = _dealt(of_triple, shards, pair_ids[first], counts[first], successors[last], quantise(scores)[last], times[asked])
                 for shard, parts in enumerate(dealt):
-                    yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([shard], pa.int64()), *(_arrays([x]) for x in parts)],
+                    yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([shard], pa.int64()), *_questions(parts)],
                                                      ["block", "shard", *QUESTIONS])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,9 +295,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
             for row in range(len(batch)):
                 sizes = _array(batch, "n_tokens", row)
                 at, successors, shorter, pair_ids, counts = pair_scores(batch, row)
-                triples, triple_at, places, asked, of_triple = seen_triples(at, sizes, successors, pair_ids, counts)
+                triples, triple_at, places, times, asked, of_triple = seen_triples(batch, row, at, successors, pair_ids, counts)
                 codes = np.zeros(len(triples), np.int64)
-                codes[asked[_by_shard(of_triple, shards)[0]]] = _gathered(batch, row, "found", "triple_answers")
+                own = np.flatnonzero((pair_ids[triples >> 32] < 0) & (times > 0))
+                codes[own] = _smoothed(times[own], quantise(shorter)[triples[own] & 0xFFFFFFFF], counts[triples[own] >> 32])
+                codes[asked[_by_shard(of_triple, shards, pair_ids[triples[asked] >> 32])[0]]] = _gathered(batch, row, "found", "triple_answers")
                 first, last = triples >> 32, triples & 0xFFFFFFFF
                 unseen = shorter[last] + np.log10(SMOOTHING / (counts[first] + SMOOTHING))
                 scores = shorter[at]
@@ -293,11 +310,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
                      pa.array(_array(batch, "base_score", row)), pa.array(np.add.reduceat(scores, np.cumsum(sizes) - sizes))],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    with_pairs = blocks.drop("counts", "vocabulary").join(known, "block").join(
+    with_pairs = blocks.join(known, "block").join(
         pair_answers.groupBy("block").agg(F.collect_list(F.struct("shard", "found", "ids", "totals")).alias("answers")), "block")
-    triple_answers = _answered(with_pairs.drop("doc_id").mapInArrow(ask_triples, questions), shards).groupBy("block").agg(
-        F.collect_list(F.struct("shard", "found")).alias("triple_answers"))
-    return with_pairs.join(triple_answers, "block").mapInArrow(
+    # The questions are stored first, so that the files of the joins before them are gone when they are dealt to the shards.
+    with short_shuffles(docs.sparkSession), stored_briefly(with_pairs.drop("doc_id").mapInArrow(ask_triples, questions), "triple-counts") as asked:
+        triple_answers = stored(_answered(asked, shards).select("block", "shard", "found"), "triple-answers")
+    return with_pairs.join(triple_answers.groupBy("block").agg(F.collect_list(F.struct("shard", "found")).alias("triple_answers")), "block").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -120,6 +120,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def delete_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run, if it exists."""
+    hpath, fs = _filesystem(spark, path)
+    fs.delete(hpath, True)
+
+
 def glob_matches(spark: SparkSession, pattern: str) -> bool:
     """Whether a path glob matches at least one file or folder."""
     hpath, fs = _filesystem(spark, pattern)

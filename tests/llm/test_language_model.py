@@ -8,6 +8,8 @@ import pytest
 
 from feedlens.llm import language_model as lm
 from feedlens.llm.ngram_trie import RisingSequence, TrieLevel, quantise, restore
+from feedlens.llm.packing import packed, unpacked
+from feedlens.session import checkpoint_root, list_dir
 
 
 @pytest.mark.parametrize("top", [5, 1000, 1 << 20, 1 << 45])
@@ -75,3 +77,17 @@ def test_no_documents(spark):
 def test_quantised_probabilities():
     values = np.linspace(0, -12, 1000)
     assert np.abs(restore(quantise(values).astype(float)) - values).max() < 0.025
+
+
+def test_tables_of_questions_are_removed(spark):
+    folder = f"{checkpoint_root(spark)}/feedlens"
+    before = set(list_dir(spark, folder))
+    docs = spark.createDataFrame([(1, "a b c", False), (2, "a b d", True)], "doc_id long, text string, held_out boolean")
+    assert lm.score_texts(docs).count() == 2
+    left = {name.rsplit("-", 1)[0] for name in set(list_dir(spark, folder)) - before}
+    assert left == {"text-blocks", "word-counts", "pair-answers", "known-words", "triple-answers"}
+
+
+@pytest.mark.parametrize("values", [[], [5], [3, 9, 9, 2, -7], [-2**63, 2**63 - 1, 0, -1]])
+def test_packed_steps_give_the_numbers_back(values):
+    assert unpacked(packed(np.array(values, np.int64), rising=True)).tolist() == values
