@@ -17,10 +17,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,27 +70,41 @@ class ToxicIndex:
         return at, weights / max(np.linalg.norm(weights), 1e-12)
 
     def add_examples(self, starts: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
-        """Keep the examples' vectors, one after the other, and build the posting lists."""
+        """Keep the examples' vectors, one after the other."""
         self.starts, self.example_terms, self.example_weights = starts, terms.astype(np.int32, copy=False), weights
-        self.build_postings()
 
-    def build_postings(self) -> None:
-        """For each term the examples that have it.  Made anew wherever the index is sent, which halves what is sent."""
+    def add_counts(self, starts: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> None:
+        """The same for examples whose vectors are not made yet.  Only processes that search make them, from far smaller counts."""
+        self.starts, self.example_terms, self.example_counts = starts, terms.astype(np.int32, copy=False), counts
+
+    @cached_property
+    def example_weights(self) -> np.ndarray:
+        """Unit-length TF-IDF weights of the examples' terms."""
+        weights = (1 + np.log(self.example_counts, dtype=np.float64)) * self.idf[self.example_terms]
+        example_of = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+        norms = np.sqrt(np.bincount(example_of, weights ** 2, len(self.starts) - 1))
+        weights /= np.maximum(norms, 1e-12)[example_of]
+        return weights
+
+    @cached_property
+    def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each term the examples that have it and their weights: the terms' bounds, the examples and the weights."""
         order = np.argsort(self.example_terms, kind="stable")
-        self.bounds = np.append(0, np.cumsum(np.bincount(self.example_terms, minlength=len(self.terms))))
-        self.posted = np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), np.diff(self.starts))[order]
-        self.posted_weights = self.example_weights[order].astype(np.float32)
+        bounds = np.append(0, np.cumsum(np.bincount(self.example_terms, minlength=len(self.terms))))
+        posted = np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), np.diff(self.starts))[order]
+        return bounds, posted, self.example_weights[order].astype(np.float32)
 
     @cached_property
     def common(self) -> tuple[np.ndarray, np.ndarray]:
         """Each term's column in the table of common terms, -1 for others, and the table: weights by example and term."""
-        chosen = np.argsort(-np.diff(self.bounds), kind="stable")[:COMMON_TERMS]
+        bounds, posted, posted_weights = self.postings
+        chosen = np.argsort(-np.diff(bounds), kind="stable")[:COMMON_TERMS]
         columns = np.full(len(self.terms), -1)
         columns[chosen] = np.arange(len(chosen))
         table = np.zeros((len(self.starts) - 1, len(chosen)), np.float32)
         for column, term in enumerate(chosen):
-            part = slice(self.bounds[term], self.bounds[term + 1])
-            table[self.posted[part], column] = self.posted_weights[part]
+            part = slice(bounds[term], bounds[term + 1])
+            table[posted[part], column] = posted_weights[part]
         return columns, table
 
     @cached_property
@@ -98,15 +113,14 @@ class ToxicIndex:
         return np.zeros(len(self.terms))
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in self.__dict__.items() if name not in ("common", "blank", "bounds", "posted", "posted_weights")}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self.build_postings()
+        """What is sent: all but the parts that are made from the others."""
+        made = ["common", "blank", "postings", *["example_weights"] * hasattr(self, "example_counts")]
+        return {name: value for name, value in self.__dict__.items() if name not in made}
 
     def rough_cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Cosines of documents with all examples, in single precision."""
         columns, table = self.common
+        bounds, posted, posted_weights = self.postings
         dense = np.zeros((len(vectors), table.shape[1]), np.float32)
         for row, (at, weights) in zip(dense, vectors, strict=True):
             common = columns[at] >= 0
@@ -114,9 +128,9 @@ class ToxicIndex:
         cosines = np.ascontiguousarray((table @ dense.T).T)
         for row, (at, weights) in zip(cosines, vectors, strict=True):
             rare = columns[at] < 0
-            first, lengths = self.bounds[at[rare]], self.bounds[at[rare] + 1] - self.bounds[at[rare]]
+            first, lengths = bounds[at[rare]], bounds[at[rare] + 1] - bounds[at[rare]]
             place = np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
-            row += np.bincount(self.posted[place], np.repeat(weights[rare], lengths) * self.posted_weights[place], len(row))
+            row += np.bincount(posted[place], np.repeat(weights[rare], lengths) * posted_weights[place], len(row))
         return cosines
 
     def nearest(self, at: np.ndarray, weights: np.ndarray, k: int, rough: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -162,7 +176,11 @@ class Examples:
     starts: np.ndarray
     vocabulary: np.ndarray  # sorted hashes of all terms
     terms: np.ndarray  # positions in the vocabulary
-    counts: np.ndarray
+    counts: np.ndarray  # in the smallest type that holds them
+
+    def term_sets(self) -> Iterator[np.ndarray]:
+        """The distinct terms of each document."""
+        return (self.terms[start:end] for start, end in pairwise(self.starts))
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, most: int, most_bytes: int = MOST_BYTES) -> Examples:
@@ -182,22 +200,36 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, most: int, most_bytes:
             yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in ("doc_id", "toxic", "place")), pa.array(packed, pa.binary())],
                                              ["doc_id", "toxic", "place", "terms"])
 
-    rows, fraction = [], 1.0
-    if sizes:
-        drawn = labels.withColumn("place", position / F.element_at(share, F.col("toxic"))).where("place < 1")
-        found = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(drawn), "doc_id")
-                       .select("doc_id", "toxic", "place", "text")
-                       .mapInArrow(vectors, "doc_id long, toxic long, place double, terms binary"), "labelled-examples")
-        fraction = min(1.0, most_bytes / ((found.agg(F.sum(F.octet_length("terms"))).first()[0] or 0) + 1))
-        rows = sorted(found.where(F.col("place") < fraction).select("doc_id", "toxic", "terms").collect())
-    lengths = [len(r["terms"]) // 12 for r in rows]
-    empty = np.empty(0, np.uint64)
-    vocabulary, terms = np.unique(np.concatenate([empty, *(np.frombuffer(r["terms"], np.uint64, n) for r, n in zip(rows, lengths, strict=True))]),
-                                  return_inverse=True)
-    counts = [np.frombuffer(r["terms"], np.uint32, n, 8 * n) for r, n in zip(rows, lengths, strict=True)]
-    return Examples(np.array([r["doc_id"] for r in rows], np.int64), np.array([r["toxic"] for r in rows], np.int64),
-                    np.array([max(1.0, sizes[r["toxic"]] / most) / fraction for r in rows]), np.cumsum([0, *lengths]),
-                    vocabulary, terms.astype(np.int32), np.concatenate([np.empty(0, np.uint32), *counts]))
+    if not sizes:
+        return Examples(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), *numbered_terms(pa.chunked_array([], pa.binary())))
+    drawn = labels.withColumn("place", position / F.element_at(share, F.col("toxic"))).where("place < 1")
+    found = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(drawn), "doc_id")
+                   .select("doc_id", "toxic", "place", "text")
+                   .mapInArrow(vectors, "doc_id long, toxic long, place double, terms binary"), "labelled-examples")
+    fraction = min(1.0, most_bytes / ((found.agg(F.sum(F.octet_length("terms"))).first()[0] or 0) + 1))
+    rows = found.where(F.col("place") < fraction).select("doc_id", "toxic", "terms").orderBy("doc_id", "toxic", "terms").toArrow()
+    ids, toxic = (rows.column(name).to_numpy() for name in ("doc_id", "toxic"))
+    votes = np.array([max(1.0, sizes[label] / most) / fraction for label in toxic.tolist()])
+    return Examples(ids, toxic, votes, *numbered_terms(rows.column("terms")))
+
+
+def numbered_terms(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, vocabulary, terms and counts of ``Examples`` from each document's packed hashes and counts.
+
+    Documents are taken one by one from the Arrow buffers, so that there is no second copy of them all.
+    """
+    starts = np.append(0, np.cumsum(pc.binary_length(packed).to_numpy().astype(np.int64) // 12))
+    hashes, counts = np.empty(starts[-1], np.uint64), np.empty(starts[-1], np.uint32)
+    for (start, end), document in zip(pairwise(starts), packed, strict=True):
+        hashes[start:end] = np.frombuffer(document.as_buffer(), np.uint64, end - start)
+        counts[start:end] = np.frombuffer(document.as_buffer(), np.uint32, end - start, 8 * (end - start))
+    hashes.sort()
+    vocabulary = hashes[np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]]
+    del hashes
+    terms = np.empty(starts[-1], np.int32)
+    for (start, end), document in zip(pairwise(starts), packed, strict=True):
+        terms[start:end] = np.searchsorted(vocabulary, np.frombuffer(document.as_buffer(), np.uint64, end - start))
+    return starts, vocabulary, terms, counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
 def telling_terms(examples: Examples) -> np.ndarray:
@@ -206,8 +238,9 @@ def telling_terms(examples: Examples) -> np.ndarray:
     n_toxic, n_other = np.count_nonzero(is_toxic), np.count_nonzero(~is_toxic)
     if not n_toxic or not n_other:
         return np.zeros(len(examples.vocabulary), bool)
-    in_toxic, in_other = (np.bincount(examples.terms[np.repeat(chosen, np.diff(examples.starts))], minlength=len(examples.vocabulary))
-                          for chosen in (is_toxic, ~is_toxic))
+    in_other, in_toxic = np.zeros((2, len(examples.vocabulary)), np.int64)
+    for toxic, terms in zip(is_toxic, examples.term_sets(), strict=True):
+        (in_toxic if toxic else in_other)[terms] += 1
     a, b = in_toxic / n_toxic, in_other / n_other
     pooled = (in_toxic + in_other) / (n_toxic + n_other)
     error = np.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_other)) + 1e-12
@@ -232,9 +265,10 @@ def term_documents(texts: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], ["term", "docs"])
 
-    rows = texts.mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toPandas()
+    rows = texts.mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+    shared.destroy()
     found = np.zeros(len(terms) + 1, np.int64)
-    found[rows["term"].to_numpy()] = rows["docs"].to_numpy()
+    found[rows.column("term").to_numpy()] = rows.column("docs").to_numpy()
     return found[:-1], int(found[-1])
 
 
@@ -244,15 +278,11 @@ def build_index(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EX
     telling = telling_terms(examples)
     found, n = term_documents(docs.select("text"), examples.vocabulary) if len(telling) else (np.empty(0), 0)
     weights = (np.log((n + 1) / (found + 1)) + 1) * np.where(telling, EMPHASIS, 1.0)
-    lengths = np.diff(examples.starts)
-    example_of = np.repeat(np.arange(len(lengths)), lengths)
-    has_telling = np.bincount(example_of[telling[examples.terms]], minlength=len(lengths)) > 0
-    plain, kept = ~has_telling, lengths > 0
+    plain = np.array([not telling[terms].any() for terms in examples.term_sets()], bool)
     rate = ((examples.labels * examples.votes)[plain].sum() + 0.05) / (examples.votes[plain].sum() + 1)
+    kept = np.diff(examples.starts) > 0
     index = ToxicIndex(examples.vocabulary, weights, examples.labels[kept].astype(float), examples.ids[kept], examples.votes[kept], float(rate))
-    values = (1 + np.log(examples.counts)) * weights[examples.terms]
-    norms = np.sqrt(np.bincount(example_of, values ** 2, len(lengths)))
-    index.add_examples(np.append(0, np.cumsum(lengths[kept])), examples.terms, values / np.maximum(norms, 1e-12)[example_of])
+    index.add_counts(np.append(0, examples.starts[1:][kept]), examples.terms, examples.counts)
     return index
 
 

@@ -1,6 +1,8 @@
 """Nearest examples against brute force, and scores of documents kept out of training."""
 
+import pickle
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -69,6 +71,22 @@ def test_examples_take_bounded_memory(spark):
     assert 800 < examples.votes.sum() < 1200
 
 
+def test_index_takes_little_memory_where_it_is_built(spark):
+    # Numbers as words, made up for the test: 400 documents of 2,000 distinct terms each.
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat_ws(' ', sequence(id * 10, id * 10 + 1999)) AS text", "id % 2 AS toxic")
+    t.build_index(docs.limit(1), docs.limit(1))  # imports what it needs
+    tracemalloc.start()
+    index = t.build_index(docs, docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    n = len(index.example_terms)
+    assert n == 800_000 and peak < 30 * n
+    unused = len(pickle.dumps(index))
+    assert unused < 6 * n
+    assert index.nearest(*index.vector(index.terms[:50], np.ones(50)), 15)[0].size
+    assert len(pickle.dumps(index)) == unused
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     index = t.build_index(docs, docs.selectExpr("doc_id", "text", "CAST(NULL AS INT) AS toxic"))
